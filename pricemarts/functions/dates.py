@@ -20,13 +20,13 @@ def iso_prefix_date(text: Column) -> Column:
     instead of converting the instant to UTC.
     """
     return F.when(text.rlike(ISO_PREFIX),
-                  F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def csv_date(text: Column) -> Column:
     """A landed CSV date: YYYY-MM-DD with optional trailing text, or MM/DD/YYYY."""
-    return (F.when(text.rlike(ISO_PREFIX), F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
-            .when(text.rlike(US_DATE), F.try_to_date(text, F.lit("MM/dd/yyyy"))))
+    return (F.when(text.rlike(ISO_PREFIX), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+            .when(text.rlike(US_DATE), F.try_to_date(text, "MM/dd/yyyy")))
 
 
 def minus_days(day: Column, days: int) -> Column:

@@ -93,8 +93,7 @@ def mart_performance_comparison(fact: DataFrame) -> DataFrame:
 
 def latest_rows(df: DataFrame) -> DataFrame:
     """Rows on the single greatest date of ``df`` (an uncorrelated scalar subquery)."""
-    latest = df.agg(F.max("date").alias("_latest"))
-    return df.join(latest, F.col("date") == F.col("_latest"), "left_semi")
+    return df.where(F.col("date") == df.select(F.max("date")).scalar())
 
 
 def leaderboard_position(df: DataFrame) -> DataFrame:
