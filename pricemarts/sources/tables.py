@@ -68,3 +68,24 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     """Publish a relation under a name for SQL users (the staging view, the marts)."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its job-commit marker exists)."""
+    marker, fs = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(marker))
+
+
+def committed_children(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders of ``folder`` holding a finished Spark write, in name order."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    children = sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
+    return [c for c in children if is_committed(spark, c)]
