@@ -47,7 +47,11 @@ def downloads(vendor: DataFrame, fetch_log: DataFrame) -> DataFrame:
     a real YYYY-MM-DD day, and at least one row survives the empty-bar drop.
     ``parsed`` marks 'ok' downloads whose dates all parse (usable or not).
     """
-    stats = download_stats(vendor)
+    return classify_downloads(download_stats(vendor), fetch_log)
+
+
+def classify_downloads(stats: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Join per-download row statistics to the fetch log and decide usability."""
     log = fetch_log.select("fetch_id", "symbol", F.upper("symbol").alias("ticker"), "start_date",
                            "end_date", "fetched_at", "status")
     joined = log.join(stats, "fetch_id", "left")
@@ -62,6 +66,14 @@ def downloads(vendor: DataFrame, fetch_log: DataFrame) -> DataFrame:
         (parsed & (F.coalesce("kept_rows", F.lit(0)) > 0)).alias("usable"))
 
 
+STAT_COLUMNS = ["rows", "bad_dates", "kept_rows", "adj_rows", "missing_volume_rows"]
+
+
+def combine_stats(stats: DataFrame) -> DataFrame:
+    """Add up partial per-download statistics (for downloads seen in several batches)."""
+    return stats.groupBy("fetch_id").agg(*[F.sum(c).alias(c) for c in STAT_COLUMNS])
+
+
 def standardise_rows(vendor: DataFrame) -> DataFrame:
     """Clean every vendor row: calendar day, upper-cased ticker, 4-place NumPy rounding.
 

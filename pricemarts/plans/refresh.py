@@ -82,12 +82,19 @@ def refresh(spark: SparkSession, stored: DataFrame | None, vendor: DataFrame, fe
 
 
 def replay_winners(vendor: DataFrame, dl: DataFrame) -> DataFrame:
-    """Per (date, ticker): the batch row of the latest usable download holding it.
+    """Per (date, ticker): the batch row of the latest usable download holding it."""
+    return winners_from_bars(S.usable_bars(vendor, dl), dl)
+
+
+def winners_from_bars(bars: DataFrame, dl: DataFrame) -> DataFrame:
+    """Latest usable download wins each key of standardised ``bars``.
 
     ``ingested_at`` is that download's fetched_at read as UTC without zone.
+    The reduction is a grouped max_by, combined map-side, so a key fetched by
+    thousands of downloads (a benchmark symbol) never meets in one place whole.
     """
     usable = dl.where("usable")
-    rows = as_batch(S.usable_bars(vendor, usable), usable).join(
+    rows = as_batch(bars.join(usable.select("fetch_id"), "fetch_id", "left_semi"), usable).join(
         usable.select("fetch_id", "fetched_at"), "fetch_id")
     latest = F.max_by(F.struct("open", "high", "low", "close", "adjusted_close", "volume",
                                F.col("fetched_at").cast("timestamp_ntz").alias("ingested_at")),
