@@ -20,19 +20,26 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ..schemas import PRICE
 
 
-def series():
+# Order of a ticker's rows: by date, and by close within a repeated date. The
+# order of rows that share a date is open, so close breaks the tie; rows that
+# share both are interchangeable in every frame computed here, which makes
+# every value deterministic.
+SERIES_ORDER = ("date", "close")
+
+
+def series(order=SERIES_ORDER):
     """Each ticker's rows in date order."""
-    return Window.partitionBy("ticker").orderBy("date")
+    return Window.partitionBy("ticker").orderBy(*order)
 
 
-def running():
+def running(order=SERIES_ORDER):
     """From the ticker's first row up to the current one."""
-    return series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return series(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def trailing_frame(n: int):
+def trailing_frame(n: int, order=SERIES_ORDER):
     """The current row and up to n - 1 rows before it."""
-    return series().rowsBetween(-(n - 1), Window.currentRow)
+    return series(order).rowsBetween(-(n - 1), Window.currentRow)
 
 
 def with_running_totals(df: DataFrame, value: str, prefix: str) -> DataFrame:
@@ -62,8 +69,8 @@ def frame_rows(n: int) -> Column:
     return F.least(F.row_number().over(series()), F.lit(n)).cast("long")
 
 
-def previous(col: str) -> Column:
-    return F.lag(col).over(series())
+def previous(col: str, order=SERIES_ORDER) -> Column:
+    return F.lag(col).over(series(order))
 
 
 def first_in_series(col: str) -> Column:

@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -39,14 +38,6 @@ class LoadResult:
     counts: DataFrame
 
 
-def prepare(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Parse every file; return (parsed, rejects, quarantined files, submitted rows)."""
-    parsed = C.parse_lines(lines)
-    kept = C.kept_rows(parsed)
-    quarantined = C.quarantined_files(kept)
-    return parsed, C.rejects(parsed), quarantined, C.submitted_rows(kept, quarantined)
-
-
 def load_price_csvs(spark: SparkSession, lines: DataFrame, target: DataFrame | None,
                     now: dt.datetime | None = None, out_dir: str | None = None) -> LoadResult:
     """Load every landed file into a new version of the price table."""
@@ -77,29 +68,38 @@ def _first_committed(spark: SparkSession, folder: str) -> str | None:
 
 
 def load_resumable(spark: SparkSession, lines: DataFrame, target: DataFrame | None, state_dir: str,
-                   now: dt.datetime | None = None, files_per_step: int = 64,
+                   now: dt.datetime | None = None, files_per_step: int | None = None, steps: int = 8,
                    max_steps: int | None = None) -> LoadResult | None:
     """Load in committed steps; a rerun with the same ``state_dir`` resumes.
 
-    ``max_steps`` bounds the steps applied by this call; when it stops the
-    load early the call returns None and a later call continues. Every write
-    goes to a fresh attempt folder and counts only once committed, so an
-    interrupted write is ignored rather than cleaned up.
+    Files are split in name order into ``steps`` steps (or steps of
+    ``files_per_step`` files). The split is recorded on the first run and
+    reused by every restart. ``max_steps`` bounds the steps applied by this
+    call; when it stops the load early the call returns None and a later
+    call continues. Every write goes to a fresh attempt folder and counts only
+    once committed, so an interrupted write is ignored rather than cleaned up.
     """
     now = now or utc_now()
     target = target if target is not None else empty_price_table(spark)
     plan_path = _first_committed(spark, f"{state_dir}/plan")
     if plan_path is None:
+        if files_per_step is None:
+            files = lines.select("file_name").distinct().count()
+            files_per_step = max(1, -(-files // steps))
         plan_path = f"{state_dir}/plan/attempt={uuid.uuid4().hex}"
         tables.write_parquet(step_plan(lines, files_per_step).coalesce(1), plan_path)
     plan = spark.read.parquet(plan_path)
-    steps = plan.agg(F.max("step")).first()[0]
-    steps = -1 if steps is None else steps
-    _, rejected, quarantined, submitted = prepare(lines)
-    submitted = submitted.join(plan, "file_name")
+    last_step = plan.agg(F.max("step")).first()[0]
+    last_step = -1 if last_step is None else last_step
+    run_dir = f"{state_dir}/runs/run={uuid.uuid4().hex}"
+    parsed = tables.write_parquet(C.parse_lines(lines), f"{run_dir}/parsed_lines")
+    kept = C.kept_rows(parsed)
+    quarantined = tables.write_parquet(C.quarantined_files(kept).coalesce(1), f"{run_dir}/quarantined")
+    submitted = tables.write_parquet(C.submitted_rows(kept, quarantined).join(plan, "file_name"),
+                                     f"{run_dir}/submitted", partition_by=["step"])
     applied = 0
     deltas = []
-    for k in range(steps + 1):
+    for k in range(last_step + 1):
         done = _first_committed(spark, f"{state_dir}/deltas/step={k}")
         if done is None:
             if max_steps is not None and applied >= max_steps:
@@ -111,7 +111,7 @@ def load_resumable(spark: SparkSession, lines: DataFrame, target: DataFrame | No
         deltas.append(done)
     root = f"{state_dir}/result/attempt={uuid.uuid4().hex}"
     if deltas:
-        all_deltas = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in deltas])
+        all_deltas = spark.read.parquet(*deltas)
         latest = Window.partitionBy(*KEY).orderBy(F.col("step").desc())
         winners = (all_deltas.withColumn("_r", F.row_number().over(latest))
                    .where(F.col("_r") == 1).drop("_r", "step"))
@@ -119,7 +119,7 @@ def load_resumable(spark: SparkSession, lines: DataFrame, target: DataFrame | No
         winners = stamp(empty_price_table(spark), now)
     table = tables.write_price_table(upsert(target, winners), f"{root}/price_table")
     counts = C.load_counts(submitted.drop("step"))
-    return LoadResult(root, table, rejected, quarantined, counts)
+    return LoadResult(root, table, C.rejects(parsed), quarantined, counts)
 
 
 # ---------------------------------------------------------------------------
@@ -144,7 +144,7 @@ def run_resume_load_after_stop(spark: SparkSession, tables_dir: str) -> DataFram
     lines = tables.csv_lines(spark, tables_dir)
     target = tables.price_history(spark, tables_dir)
     state = new_run_dir(spark, "resumable_load")
-    first = load_resumable(spark, lines, target, state, now=utc_now(), files_per_step=4, max_steps=1)
+    first = load_resumable(spark, lines, target, state, now=utc_now(), steps=4, max_steps=1)
     if first is not None:
         return first.table
-    return load_resumable(spark, lines, target, state, now=utc_now(), files_per_step=4).table
+    return load_resumable(spark, lines, target, state, now=utc_now(), steps=4).table

@@ -139,7 +139,7 @@ def run_stg_stock_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_fact_stock_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .build import build_models
-    return build_models(spark, tables.price_history(spark, tables_dir)).fact
+    return build_models(spark, tables.price_history(spark, tables_dir), only=()).fact
 
 
 def run_mart_moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:

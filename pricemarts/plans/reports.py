@@ -50,7 +50,7 @@ def ticker_coverage(stg: DataFrame) -> DataFrame:
     over a ticker's distinct trading days only.
     """
     per_day = stg.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("n"))
-    gaps = per_day.withColumn("gap", F.datediff("date", W.previous("date")))
+    gaps = per_day.withColumn("gap", F.datediff("date", W.previous("date", order=("date",))))
     return (gaps.groupBy("ticker")
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                  F.sum("n").cast("long").alias("bars"),
@@ -132,7 +132,7 @@ def sma_crossovers(moving_averages: DataFrame, warmup_col: str = "window_30d_row
     """Rows where 'sma_7d > sma_30d' changes truth from the previous row, both warmed up."""
     above = F.coalesce(F.col("sma_7d") > F.col("sma_30d"), F.lit(False))
     marked = moving_averages.select(
-        "date", "ticker", "sma_7d", "sma_30d", (F.col(warmup_col) == full).alias("warm"),
+        "date", "ticker", "close", "sma_7d", "sma_30d", (F.col(warmup_col) == full).alias("warm"),
         above.alias("above"))
     with_prev = (marked.withColumn("prev_warm", W.previous("warm"))
                        .withColumn("prev_above", W.previous("above")))
@@ -145,7 +145,7 @@ def sma_crossovers(moving_averages: DataFrame, warmup_col: str = "window_30d_row
 def volatility_ranking(volatility: DataFrame) -> DataFrame:
     """Tickers ranked by their latest annualised volatility, highest first, nulls last."""
     latest = (volatility.groupBy("ticker")
-              .agg(F.max_by(F.struct("date", "annualised_volatility_pct"), "date").alias("v"))
+              .agg(F.max(F.struct("date", "close", "annualised_volatility_pct")).alias("v"))
               .select("ticker", "v.date", "v.annualised_volatility_pct"))
     ranked = rank_by(latest, F.col("annualised_volatility_pct"), "volatility_rank",
                      descending=True, nulls_first=False)
@@ -154,14 +154,18 @@ def volatility_ranking(volatility: DataFrame) -> DataFrame:
 
 
 def range_outliers(fact: DataFrame, k: int = 2, lookback: int = 30) -> DataFrame:
-    """Bars whose range exceeds k times the exact mean range of the prior ``lookback`` rows."""
-    prior = W.series().rowsBetween(-lookback, -1)
+    """Bars whose range exceeds k times the exact mean range of the prior ``lookback`` rows.
+
+    The test range * n > k * sum is exact in decimals; the mean itself is only
+    rounded for display.
+    """
+    prior = W.series(("date", "close", "intraday_range")).rowsBetween(-lookback, -1)
     frame = fact.select("date", "ticker", "intraday_range",
                         F.sum("intraday_range").over(prior).alias("s"),
                         F.count("intraday_range").over(prior).alias("n"))
     mean = F.col("s") / F.col("n")
-    return (frame.where(F.col("intraday_range").isNotNull() & (F.col("n") > 0)
-                        & (F.col("intraday_range") > F.lit(k) * mean))
+    exceeds = F.col("intraday_range") * F.col("n") > F.lit(k) * F.col("s")
+    return (frame.where(F.col("intraday_range").isNotNull() & (F.col("n") > 0) & exceeds)
             .select("date", "ticker", "intraday_range",
                     F.round(mean, 4).cast("decimal(15,4)").alias("prior_mean_range")))
 

@@ -55,7 +55,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    schema = df.schema
+    if partition_by:
+        fields = [f for f in schema.fields if f.name not in partition_by]
+        fields += [schema[c] for c in partition_by]
+        schema = type(schema)(fields)
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def write_price_table(df: DataFrame, path: str) -> DataFrame:
