@@ -34,19 +34,30 @@ class RefreshResult:
 
 
 def as_batch(bars: DataFrame, dl: DataFrame) -> DataFrame:
-    """Standardised vendor rows as price-table values, one row per distinct bar.
+    """Standardised vendor rows as price-table values, one row per download and key.
 
     adjusted_close copies close when the download has no adj_close at all;
-    rows without a close are dropped; exact repeats count once.
+    rows without a close are dropped; exact repeats count once. Should a
+    download hold two different rows for one (date, ticker), the greatest by
+    (close, open, high, low, adjusted_close, volume), nulls smallest, is kept,
+    so the table stays keyed and the choice never depends on row order.
     """
     flags = dl.select("fetch_id", "has_adj_close")
     rows = bars.join(flags, "fetch_id").where(F.col("close").isNotNull())
-    return rows.select(
+    values = rows.select(
         "fetch_id", "date", "ticker",
         *[to_price(c).alias(c) for c in ("open", "high", "low", "close")],
         F.when(F.col("has_adj_close"), to_price("adjusted_close")).otherwise(to_price("close"))
          .alias("adjusted_close"),
-        F.col("volume").cast("long").alias("volume")).distinct()
+        F.col("volume").cast("long").alias("volume"))
+    best = F.max(F.struct(*BATCH_PREFERENCE)).alias("v")
+    return (values.groupBy("fetch_id", "date", "ticker").agg(best)
+                  .select("fetch_id", "date", "ticker", *[F.col(f"v.{c}").alias(c) for c in VALUE_ORDER]))
+
+
+# Preference among different rows of one download for one key, and output order.
+BATCH_PREFERENCE = ["close", "open", "high", "low", "adjusted_close", "volume"]
+VALUE_ORDER = ["open", "high", "low", "close", "adjusted_close", "volume"]
 
 
 def refresh_batch(vendor: DataFrame, dl: DataFrame, tickers: DataFrame, as_of, years: int) -> DataFrame:

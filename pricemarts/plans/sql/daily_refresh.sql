@@ -32,13 +32,20 @@ WITH rows AS (
 ), window_bars AS (
   SELECT * FROM bars WHERE fetch_id IN (SELECT fetch_id FROM fitting)
     AND date >= DATE '2025-07-01' - 365 * 1 AND date < DATE '2025-07-01'
-), batch AS (
+), candidates AS (
   SELECT DISTINCT b.fetch_id, b.date, b.ticker,
          b.open::DECIMAL(14,4) AS open, b.high::DECIMAL(14,4) AS high, b.low::DECIMAL(14,4) AS low,
          b.close::DECIMAL(14,4) AS close,
          (CASE WHEN d.has_adj_close THEN b.adjusted_close ELSE b.close END)::DECIMAL(14,4) AS adjusted_close,
          trunc(b.volume)::BIGINT AS volume
   FROM window_bars b JOIN downloads d USING (fetch_id) WHERE b.close IS NOT NULL
+), batch AS (
+  SELECT fetch_id, date, ticker, open, high, low, close, adjusted_close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id, date, ticker
+                                 ORDER BY close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+                                          low DESC NULLS LAST, adjusted_close DESC NULLS LAST,
+                                          volume DESC NULLS LAST) AS pick
+    FROM candidates) WHERE pick = 1
 ), merged AS (
   SELECT date, ticker, open, high, low, close, adjusted_close, volume,
          TIMESTAMP '2025-07-01 02:00:00' AS ingested_at FROM batch

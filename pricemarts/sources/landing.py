@@ -33,9 +33,11 @@ def csv_lines(bars: DataFrame, flags: DataFrame) -> DataFrame:
     ``bars`` holds the standardised rows to land (one download per ticker);
     ``flags`` gives per fetch_id whether adj_close is present anywhere
     (``has_adj_close``) and whether some volume is missing (``has_missing_volume``).
-    Numbers are written as the shortest plain decimal (prices keep one fraction
-    digit); volumes are whole numbers, or carry '.0' throughout a file that
-    has a missing volume, as a float column would.
+    Lines are in date order, rows sharing a date by their text, so a file
+    never depends on row order. Numbers are written as the shortest plain
+    decimal (prices keep one fraction digit); volumes are whole numbers, or
+    carry '.0' throughout a file that has a missing volume, as a float column
+    would.
     """
     rows = bars.join(flags.select("fetch_id", "has_adj_close", "has_missing_volume"), "fetch_id")
     volume = F.when(F.col("has_missing_volume"), plain_decimal(F.col("volume"))) \
@@ -48,7 +50,7 @@ def csv_lines(bars: DataFrame, flags: DataFrame) -> DataFrame:
     name = F.concat(file_key(F.col("ticker")), F.lit(".csv"))
     data = rows.select(name.alias("file_name"), "date", line.alias("line"), "has_adj_close")
     numbered = data.withColumn(
-        "line_no", (F.row_number().over(Window.partitionBy("file_name").orderBy("date")) + 1).cast("int"))
+        "line_no", (F.row_number().over(Window.partitionBy("file_name").orderBy("date", "line")) + 1).cast("int"))
     headers = (data.select("file_name", "has_adj_close").distinct()
                .select("file_name", F.lit(1).cast("int").alias("line_no"),
                        F.when(F.col("has_adj_close"),
