@@ -53,7 +53,7 @@ def trailing_sum_count(prefix: str, n: int) -> tuple[Column, Column]:
     s, c = F.col(f"{prefix}_sum"), F.col(f"{prefix}_cnt")
     lag_s = F.lag(s, n).over(series())
     lag_c = F.lag(c, n).over(series())
-    frame_sum = F.when(lag_s.isNull(), s).otherwise(s - lag_s)
+    frame_sum = s - F.coalesce(lag_s, F.lit(0))
     frame_cnt = c - F.coalesce(lag_c, F.lit(0))
     return frame_sum, frame_cnt
 

@@ -63,8 +63,9 @@ def mart_volatility(fact: DataFrame, n: int = 30, periods_per_year: int = 252) -
     with_prev = fact.select("date", "ticker", "close", W.previous("close").alias("prev_close"))
     returns = (with_prev.where(F.col("prev_close").isNotNull())
                         .withColumn("r", pct_change("close", "prev_close", 6).cast("decimal(24,6)")))
-    totals = W.with_running_totals(returns, "r", "r")
-    deviation = F.stddev_samp("r").over(W.trailing_frame(n))
+    totals = (W.with_running_totals(returns, "r", "r")
+              .withColumn("_dev", F.stddev_samp("r").over(W.trailing_frame(n))))
+    deviation = F.col("_dev")
     return totals.select(
         "date", "ticker", "close",
         F.col("r").alias("daily_return_pct"),
