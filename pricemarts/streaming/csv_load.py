@@ -1,24 +1,38 @@
 """Landed CSV lines as a stream, ending with the same table as one batch load.
 
-The load's rules are file-level (a file is read under its own header line and
-quarantined when its kept rows repeat a key) and the later file name wins a
-shared key, so a file's lines must be judged together whatever batches they
-arrive in. Each micro-batch therefore stores its lines durably, and the next
-version of the table is the batch load over every line stored so far, applied
-to the starting table. Rejected rows and quarantined files are written with
-each version. Epoch writes are exactly-once and the checkpoint makes a
-restart resume at the first unfinished batch.
+The load's rules are file-level: a file is read under its own header line and
+quarantined when its kept rows repeat a key, and the greater file name wins a
+shared key. A file's lines may arrive over several micro-batches, header
+last. So each batch stores its lines durably, then re-judges only the files
+that received lines, from all of their stored lines, and records each such
+file's current contribution (its submitted rows, none while quarantined).
+
+The table is maintained incrementally: only keys that a re-judged file
+contributes now or contributed before can change. For those keys the winner
+is recomputed from the current contributions of every file (greatest file
+name wins) and stamped with the batch's time; every other row of the previous
+version is carried over. Epoch writes are exactly-once and the checkpoint
+makes a restart resume at the first unfinished batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..plans.load import load_price_csvs
-from ..schemas import CSV_LINES, PRICE_TABLE, conform
+from ..operators import conform as C
+from ..operators.upsert import stamp, upsert
+from ..schemas import CSV_LINES, KEY, PRICE_TABLE, conform
 from ..session import utc_now
 from . import epochs as E
 
+CONTRIBUTION_SCHEMA = ("file_name string, date date, ticker string, open decimal(14,4), high decimal(14,4), "
+                       "low decimal(14,4), close decimal(14,4), adjusted_close decimal(14,4), volume bigint, "
+                       "epoch bigint")
+JUDGED_SCHEMA = "file_name string, epoch bigint"
+REJECT_SCHEMA = "file_name string, line_no int, reason string, epoch bigint"
+
 
 def read_csv_line_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
@@ -30,23 +44,50 @@ def read_csv_line_stream(spark: SparkSession, source_dir: str, glob: str | None
     return reader.parquet(source_dir)
 
 
-def load_batch(batch: DataFrame, epoch_id: int, start: DataFrame, state_dir: str) -> None:
+def _current(df: DataFrame, judged: DataFrame) -> DataFrame:
+    """Rows from each file's most recent judgement only."""
+    latest = judged.groupBy("file_name").agg(F.max("epoch").alias("epoch"))
+    return df.join(latest, ["file_name", "epoch"], "left_semi")
+
+
+def load_batch(batch: DataFrame, epoch_id: int, start: DataFrame, state_dir: str,
+               now: dt.datetime | None = None) -> None:
     spark = batch.sparkSession
+    now = now or utc_now()
     E.write_epoch(batch, f"{state_dir}/lines", epoch_id)
-    lines = E.read_epochs(spark, f"{state_dir}/lines", CSV_LINES).dropDuplicates(["file_name", "line_no"])
-    load_price_csvs(spark, lines, start, now=utc_now(),
-                    out_dir=f"{E.epoch_path(state_dir + '/versions', epoch_id)}/run={utc_now():%Y%m%dT%H%M%S%f}")
+    files = batch.select("file_name").distinct()
+    lines = (E.read_epochs(spark, f"{state_dir}/lines", CSV_LINES).join(files, "file_name", "left_semi")
+             .dropDuplicates(["file_name", "line_no"]))
+    parsed = C.parse_lines(lines)
+    kept = C.kept_rows(parsed)
+    submitted = C.submitted_rows(kept, C.quarantined_files(kept))
+    epoch = F.lit(epoch_id).cast("long").alias("epoch")
+    E.write_epoch(submitted.select("file_name", *C.TARGET_COLUMNS, epoch), f"{state_dir}/contributions", epoch_id)
+    E.write_epoch(C.rejects(parsed).select("*", epoch), f"{state_dir}/rejects", epoch_id)
+    E.write_epoch(files.select("file_name", epoch), f"{state_dir}/judged", epoch_id)
+
+    judged = E.read_epochs(spark, f"{state_dir}/judged", JUDGED_SCHEMA)
+    contributions = E.read_epochs(spark, f"{state_dir}/contributions", CONTRIBUTION_SCHEMA)
+    affected = (contributions.join(files, "file_name", "left_semi").select(*KEY).distinct())
+    current = _current(contributions, judged).join(affected, KEY, "left_semi")
+    winners = stamp(C.last_file_wins(current), now)
+    previous = E.latest_epoch(spark, f"{state_dir}/table", PRICE_TABLE)
+    previous = previous if previous is not None else conform(start, PRICE_TABLE)
+    originals = start.join(affected, KEY, "left_semi")
+    table = previous.join(affected, KEY, "left_anti").unionByName(upsert(originals, winners))
+    E.write_epoch(table, f"{state_dir}/table", epoch_id)
+
+
+def current_table(spark: SparkSession, start: DataFrame, state_dir: str) -> DataFrame:
+    latest = E.latest_epoch(spark, f"{state_dir}/table", PRICE_TABLE)
+    return latest if latest is not None else conform(start, PRICE_TABLE)
 
 
-def current_version(spark: SparkSession, start: DataFrame, state_dir: str) -> DataFrame:
-    versions = E._children(spark, f"{state_dir}/versions")
-    for epoch_dir in sorted(versions, reverse=True):
-        for run in sorted(E._children(spark, epoch_dir)):
-            table = f"{run}/price_table"
-            from ..sources.tables import is_committed
-            if is_committed(spark, table):
-                return conform(spark.read.parquet(table), PRICE_TABLE)
-    return conform(start, PRICE_TABLE)
+def current_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Rejected lines of every file, from each file's latest judgement."""
+    judged = E.read_epochs(spark, f"{state_dir}/judged", JUDGED_SCHEMA)
+    rejects = E.read_epochs(spark, f"{state_dir}/rejects", REJECT_SCHEMA)
+    return _current(rejects, judged).drop("epoch")
 
 
 def run_csv_load_stream(spark: SparkSession, source: DataFrame, start: DataFrame, state_dir: str) -> DataFrame:
@@ -55,4 +96,4 @@ def run_csv_load_stream(spark: SparkSession, source: DataFrame, start: DataFrame
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_version(spark, start, state_dir)
+    return current_table(spark, start, state_dir)

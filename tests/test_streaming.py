@@ -9,7 +9,6 @@ import pytest
 
 from pricemarts.operators import standardise as S
 from pricemarts.operators.upsert import upsert
-from pricemarts.plans import ingest as I
 from pricemarts.plans import load as L
 from pricemarts.plans import marts as M
 from pricemarts.plans import refresh as RF
@@ -93,6 +92,8 @@ def test_csv_stream_equals_batch_load(spark, sf0001, tmp_path):
     land(table, landing, "csv_lines", [order[k::4] for k in range(4)])
     stored = tables.price_history(spark, sf0001)
     source = csv_load.read_csv_line_stream(spark, landing, glob="csv_lines*.parquet", files_per_batch=1)
-    got = csv_load.run_csv_load_stream(spark, source, stored, str(tmp_path / "state"))
-    want = L.load_price_csvs(spark, tables.csv_lines(spark, sf0001), stored).table
-    same_rows(got.drop("ingested_at"), want.drop("ingested_at"))
+    state = str(tmp_path / "state")
+    got = csv_load.run_csv_load_stream(spark, source, stored, state)
+    batch = L.load_price_csvs(spark, tables.csv_lines(spark, sf0001), stored)
+    same_rows(got.drop("ingested_at"), batch.table.drop("ingested_at"))
+    same_rows(csv_load.current_rejects(spark, state), batch.rejects)
