@@ -28,6 +28,3 @@ def csv_date(text: Column) -> Column:
     return (F.when(text.rlike(ISO_PREFIX), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
             .when(text.rlike(US_DATE), F.try_to_date(text, "MM/dd/yyyy")))
 
-
-def minus_days(day: Column, days: int) -> Column:
-    return F.date_sub(day, days)

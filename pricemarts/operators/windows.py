@@ -64,11 +64,6 @@ def trailing_mean(prefix: str, n: int, places: int) -> Column:
     return F.when(frame_cnt > 0, F.round(frame_sum / frame_cnt, places))
 
 
-def frame_rows(n: int) -> Column:
-    """Rows in the trailing n-row frame, 1 to n (a warm-up marker)."""
-    return F.least(F.row_number().over(series()), F.lit(n)).cast("long")
-
-
 def previous(col: str, order=SERIES_ORDER) -> Column:
     return F.lag(col).over(series(order))
 

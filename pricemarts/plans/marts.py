@@ -18,10 +18,6 @@ from ..operators.ordering import sequential_position
 from ..schemas import PRICE
 from ..sources import tables
 
-STG_COLUMNS = ["date", "ticker", "open", "high", "low", "close", "adjusted_close", "volume",
-               "ingested_at"]
-
-
 def stg_stock_prices(raw: DataFrame) -> DataFrame:
     """Typed staging rows: complete bars only, normalised tickers, filled adjusted close.
 

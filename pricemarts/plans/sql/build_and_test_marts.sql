@@ -8,8 +8,6 @@ WITH stg AS (
   SELECT *, first_value(c) OVER (PARTITION BY ticker ORDER BY date, close
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a
   FROM stg
-), prev AS (
-  SELECT *, lag(c) OVER (PARTITION BY ticker ORDER BY date, close) AS p FROM stg
 ), outside AS (
   SELECT 'raw' AS relation, count(DISTINCT ticker) AS failures FROM price_history
   WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM watchlist WHERE ticker IS NOT NULL)

@@ -38,13 +38,12 @@ def run_stream_merge_vendor_bars(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_stream_moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state, table = _merge(spark, tables_dir)
-    mart = V.current_mart(spark, state.moving_averages, V.MA_SCHEMA)
-    return mart
+    state, _ = _merge(spark, tables_dir)
+    return V.current_mart(spark, state.moving_averages, V.MA_SCHEMA)
 
 
 def run_stream_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state, table = _merge(spark, tables_dir)
+    state, _ = _merge(spark, tables_dir)
     return V.current_mart(spark, state.volatility, V.VOL_SCHEMA)
 
 
