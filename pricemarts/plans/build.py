@@ -3,12 +3,14 @@
 Staging is published as a view. The fact table and the three marts are written
 in full to a fresh folder and published under their names, so a rebuild
 replaces them as a whole and readers never see a partial table. The fact
-table is written once and read by all three marts, which is also where the
-lineage is cut: a lost executor recomputes a mart from the stored fact files.
+table is written once, bucketed by ticker, and read by all three marts: the
+per-ticker windows then run on the stored layout without another shuffle,
+and a lost executor recomputes a mart from the stored fact files.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +44,18 @@ class Models:
 
 
 def build_models(spark: SparkSession, raw: DataFrame, out_dir: str | None = None,
-                 only: tuple[str, ...] | None = None) -> Models:
-    """Publish staging, write the fact table and the requested marts (all by default)."""
+                 only: tuple[str, ...] | None = None, buckets: int | None = None) -> Models:
+    """Publish staging, write the fact table and the requested marts (all by default).
+
+    ``buckets`` sets the fact table's bucket count (by default the session's
+    shuffle partition count); size it so one bucket fits a task comfortably.
+    """
     out_dir = out_dir or new_run_dir(spark, "models")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stg = tables.publish(M.stg_stock_prices(raw), "stg_stock_prices")
-    fact = tables.write_parquet(M.fact_stock_prices(stg), f"{out_dir}/fact_stock_prices",
-                                sort_within=["ticker", "date"])
+    table_name = f"fact_stock_prices_{uuid.uuid4().hex}"
+    fact = tables.write_bucketed(M.fact_stock_prices(stg), f"{out_dir}/fact_stock_prices", table_name,
+                                 by="ticker", buckets=buckets, sort_by=["ticker", "date", "close"])
     tables.publish(fact, "fact_stock_prices")
     built = {}
     for name, builder in MART_BUILDERS.items():

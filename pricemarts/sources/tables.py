@@ -63,6 +63,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+def write_bucketed(df: DataFrame, path: str, name: str, by: str, buckets: int,
+                   sort_by: list[str]) -> DataFrame:
+    """Write ``df`` as an external table bucketed on ``by`` and return a scan of it.
+
+    Scans of a bucketed table keep its hash layout, so later windows or joins
+    on ``by`` need no shuffle. Rows are first hash-partitioned the same way,
+    so each task writes one file per bucket it holds rather than one per task.
+    """
+    (df.repartition(buckets, by).write.mode("errorifexists")
+       .bucketBy(buckets, by).sortBy(*sort_by)
+       .option("path", path).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
 def write_price_table(df: DataFrame, path: str) -> DataFrame:
     """Write a version of the price table, rows clustered by ticker and date."""
     written = write_parquet(df.select(PRICE_TABLE_COLUMNS), path, sort_within=["ticker", "date"])

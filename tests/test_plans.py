@@ -51,3 +51,13 @@ def test_no_python_in_any_model_or_report(spark, sf0001, fact):
         "range_outliers", "approx_return_quantiles", "top_performers_1y", "missing_latest_bars")]
     for df in frames:
         assert not PYTHON_NODES.search(plan(df))
+
+
+def test_marts_on_bucketed_fact_need_no_ticker_shuffle(spark, sf0001):
+    from pricemarts.plans.build import build_models
+    from pricemarts.sources import tables
+    models = build_models(spark, tables.price_history(spark, sf0001), only=())
+    for df in (M.mart_moving_averages(models.fact), M.mart_volatility(models.fact)):
+        p = plan(df)
+        assert "Bucketed: true" in p and "Exchange" not in p
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan(M.mart_performance_comparison(models.fact))) == ["date"]
