@@ -1,4 +1,4 @@
-"""Column contracts of the tables the jobs read and write."""
+"""Column layouts of the tables the jobs read and write."""
 
 from __future__ import annotations
 

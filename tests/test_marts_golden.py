@@ -1,4 +1,4 @@
-"""Hand-computed rows covering ties, calendar gaps, a late start and a zero anchor.
+"""Hand-computed rows covering ties, calendar gaps, a late start and a zero anchor (made up for the test).
 
 AAA has a rounding tie, a zero open and a gap; BBB ties with AAA and misses the
 last date; CCC starts late; ZZZ has a zero first close.
