@@ -18,7 +18,11 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC for all date and timestamp logic, adaptive
 # execution so joins against small per-download or per-ticker tables become
 # broadcasts only when their measured size is small, and skew splitting.
+# Generated methods are kept under HotSpot's 8000-byte compilation limit: the
+# wide decimal projections otherwise produce methods the JIT refuses to compile,
+# which then run interpreted, many times slower.
 JOB_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
