@@ -108,3 +108,10 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
         return []
     children = sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
     return [c for c in children if is_committed(spark, c)]
+
+
+def ensure_price_table(spark: SparkSession, path: str) -> DataFrame:
+    """The price table stored at ``path``, created empty with its fixed schema when absent."""
+    if not is_committed(spark, path):
+        write_parquet(spark.createDataFrame([], PRICE_TABLE), path)
+    return conform(spark.read.schema(PRICE_TABLE).parquet(path), PRICE_TABLE)

@@ -120,3 +120,12 @@ def test_resumed_load_equals_one_load(spark, lines, make_prices, per_step, tmp_p
     stamps = {r.ingested_at for r in final.table.where("ticker != 'ZZZ'").collect()}
     assert stamps <= {NOW, later}
     assert final.table.where("ticker = 'ZZZ'").first().ingested_at == OLD
+
+
+def test_load_into_a_table_created_when_absent(spark, lines, tmp_path):
+    from pricemarts.sources.tables import ensure_price_table
+    path = str(tmp_path / "prices")
+    created = ensure_price_table(spark, path)
+    assert created.count() == 0 and created.schema == ensure_price_table(spark, path).schema
+    loaded = load_price_csvs(spark, lines, created, now=NOW).table
+    assert loaded.count() == 7 and {r.ingested_at for r in loaded.collect()} == {NOW}
