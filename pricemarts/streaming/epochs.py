@@ -10,7 +10,6 @@ restart from the stream checkpoint neither loses nor repeats rows.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,11 +45,14 @@ def _children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_epochs(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Union of every epoch's committed output (empty with ``schema`` when none)."""
+    """Every epoch's committed output as one scan (empty with ``schema`` when none).
+
+    One multi-path scan keeps the plan the same size however many epochs exist.
+    """
     paths = committed_epochs(spark, folder)
     if not paths:
         return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(p) for p in paths])
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def latest_epoch(spark: SparkSession, folder: str, schema) -> DataFrame | None:
