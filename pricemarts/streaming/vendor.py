@@ -9,8 +9,10 @@ of the statistics seen so far, never from one batch.
 The merged price table is maintained incrementally: a batch can change the
 winner only of keys held by downloads that received rows in that batch. Those
 keys are recomputed from every stored candidate of theirs (latest usable
-download wins), and the rest of the previous version is carried over. The
-per-ticker marts are refreshed for the tickers of the changed keys only.
+download wins) and written as that batch's delta; the current table is the
+stored table overlaid with each key's latest delta. The per-ticker marts are
+recomputed for the tickers of the changed keys only, again as deltas. Each
+batch therefore writes in proportion to what it changes, not to the table.
 Every output is an exactly-once epoch write (see ``epochs``), and a restart
 from the stream checkpoint resumes at the first unfinished batch.
 """
@@ -23,16 +25,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.text import normalise_ticker
 from ..operators import standardise as S
-from ..operators.upsert import upsert
 from ..plans import marts as M
 from ..plans.refresh import winners_from_bars
-from ..schemas import KEY, PRICE_TABLE, RAW_VENDOR_BARS, VENDOR_BAR_COLUMNS, VENDOR_BARS, conform
+from ..schemas import (KEY, PRICE_TABLE, PRICE_TABLE_COLUMNS, RAW_VENDOR_BARS, VENDOR_BAR_COLUMNS,
+                       VENDOR_BARS, conform)
 from . import epochs as E
 
 STATS_SCHEMA = "fetch_id bigint, rows bigint, bad_dates bigint, kept_rows bigint, adj_rows bigint, " \
                "missing_volume_rows bigint"
 MA_SCHEMA = ("date date, ticker string, close decimal(14,4), sma_7d decimal(14,4), sma_30d decimal(14,4), "
              "sma_90d decimal(14,4), window_30d_rows bigint")
+DELTA_SCHEMA = ("date date, ticker string, open decimal(14,4), high decimal(14,4), low decimal(14,4), "
+                "close decimal(14,4), adjusted_close decimal(14,4), volume bigint, ingested_at timestamp_ntz, "
+                "present boolean, epoch bigint")
 VOL_SCHEMA = ("date date, ticker string, close decimal(14,4), daily_return_pct decimal(24,6), "
               "volatility_30d_pct double, annualised_volatility_pct double, avg_return_30d_pct decimal(24,6)")
 
@@ -102,7 +107,12 @@ def standardised_so_far(spark: SparkSession, fetch_log: DataFrame, state: Vendor
 
 def merge_batch(batch: DataFrame, epoch_id: int, fetch_log: DataFrame, stored: DataFrame,
                 state: VendorState, refresh_marts: bool = True) -> None:
-    """Store the batch, then write the next version of the merged table (and marts)."""
+    """Store the batch, then record the new winners of the keys it can change (and marts).
+
+    Only the affected keys are written, each with a presence flag: a key whose
+    downloads all became unusable is recorded as absent, so the stored row
+    shows through again.
+    """
     spark = batch.sparkSession
     stats = store_batch(batch, epoch_id, fetch_log, state)
     dl = current_downloads(spark, fetch_log, state)
@@ -110,30 +120,34 @@ def merge_batch(batch: DataFrame, epoch_id: int, fetch_log: DataFrame, stored: D
     touched = candidates.join(stats.select("fetch_id"), "fetch_id", "left_semi")
     affected = touched.select(*KEY).distinct()
     winners = winners_from_bars(candidates.join(affected, KEY, "left_semi"), dl)
-    previous = E.latest_epoch(spark, state.table, PRICE_TABLE)
-    previous = previous if previous is not None else conform(stored, PRICE_TABLE)
-    originals = stored.join(affected, KEY, "left_semi")
-    carried = previous.join(affected, KEY, "left_anti")
-    current = carried.unionByName(upsert(originals, winners))
-    table_path = E.write_epoch(current, state.table, epoch_id)
+    delta = (affected.join(winners, KEY, "left")
+             .select(*PRICE_TABLE_COLUMNS, F.col("ingested_at").isNotNull().alias("present"),
+                     F.lit(epoch_id).cast("long").alias("epoch")))
+    E.write_epoch(delta, state.table, epoch_id)
     if refresh_marts:
-        table = spark.read.schema(PRICE_TABLE).parquet(table_path)
         tickers = affected.select(normalise_ticker(F.col("ticker")).alias("ticker")).distinct()
-        refresh_ticker_marts(table, tickers, epoch_id, state)
+        refresh_ticker_marts(current_table(spark, stored, state), tickers, epoch_id, state)
 
 
 def refresh_ticker_marts(table: DataFrame, tickers: DataFrame, epoch_id: int, state: VendorState) -> None:
-    """Recompute the per-ticker marts of ``tickers`` and carry the other tickers over."""
+    """Recompute the per-ticker marts of ``tickers`` (every ticker the first time).
+
+    The rows go out with the epoch, and so does the list of tickers they
+    cover: a ticker's current rows are those of the last epoch that listed it,
+    so a ticker left without rows cannot keep stale ones.
+    """
     spark = table.sparkSession
-    fact = M.fact_stock_prices(M.stg_stock_prices(table)).join(tickers, "ticker", "left_semi")
-    for folder, schema, builder in ((state.moving_averages, MA_SCHEMA, M.mart_moving_averages),
-                                    (state.volatility, VOL_SCHEMA, M.mart_volatility)):
-        previous = E.latest_epoch(spark, folder, schema)
-        if previous is None:
-            fresh = builder(M.fact_stock_prices(M.stg_stock_prices(table)))
-        else:
-            fresh = previous.join(tickers, "ticker", "left_anti").unionByName(builder(fact))
-        E.write_epoch(fresh, folder, epoch_id)
+    stg = M.stg_stock_prices(table)
+    if not E.committed_epochs(spark, f"{state.moving_averages}/tickers"):
+        tickers = stg.select("ticker").distinct()
+    else:
+        stg = stg.join(tickers, "ticker", "left_semi")
+    fact = M.fact_stock_prices(stg)
+    epoch = F.lit(epoch_id).cast("long").alias("epoch")
+    for folder, builder in ((state.moving_averages, M.mart_moving_averages),
+                            (state.volatility, M.mart_volatility)):
+        E.write_epoch(builder(fact).select("*", epoch), f"{folder}/rows", epoch_id)
+        E.write_epoch(tickers.select("ticker", epoch), f"{folder}/tickers", epoch_id)
 
 
 def run_standardise_stream(spark: SparkSession, source: DataFrame, fetch_log: DataFrame,
@@ -159,10 +173,22 @@ def run_merge_stream(spark: SparkSession, source: DataFrame, fetch_log: DataFram
 
 
 def current_table(spark: SparkSession, stored: DataFrame, state: VendorState) -> DataFrame:
-    latest = E.latest_epoch(spark, state.table, PRICE_TABLE)
-    return latest if latest is not None else conform(stored, PRICE_TABLE)
+    """Stored rows overlaid with each key's latest recorded winner."""
+    deltas = E.read_epochs(spark, state.table, DELTA_SCHEMA)
+    values = [c for c in PRICE_TABLE_COLUMNS if c not in KEY] + ["present"]
+    latest = (deltas.groupBy(*KEY).agg(F.max_by(F.struct(*values), "epoch").alias("d"))
+                    .select(*KEY, *[F.col(f"d.{c}").alias(c) for c in values]))
+    stored = conform(stored, PRICE_TABLE)
+    untouched = stored.join(latest.select(*KEY), KEY, "left_anti")
+    restored = stored.join(latest.where(~F.col("present")).select(*KEY), KEY, "left_semi")
+    present = latest.where(F.col("present"))
+    return conform(untouched.unionByName(restored).unionByName(conform(present, PRICE_TABLE)), PRICE_TABLE)
 
 
 def current_mart(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    latest = E.latest_epoch(spark, folder, schema)
-    return latest if latest is not None else spark.createDataFrame([], schema)
+    """Each ticker's rows from the last epoch that recomputed it."""
+    marks = E.read_epochs(spark, f"{folder}/tickers", "ticker string, epoch bigint")
+    latest = marks.groupBy("ticker").agg(F.max("epoch").alias("epoch"))
+    rows = E.read_epochs(spark, f"{folder}/rows", f"{schema}, epoch bigint")
+    columns = [c for c in rows.columns if c != "epoch"]
+    return rows.join(latest, ["ticker", "epoch"], "left_semi").select(*columns)
