@@ -10,8 +10,9 @@ file's current contribution (its submitted rows, none while quarantined).
 The table is maintained incrementally: only keys that a re-judged file
 contributes now or contributed before can change. For those keys the winner
 is recomputed from the current contributions of every file (greatest file
-name wins) and stamped with the batch's time; every other row of the previous
-version is carried over. Epoch writes are exactly-once and the checkpoint
+name wins), stamped with the batch's time and written as the batch's delta;
+the current table is the starting table overlaid with each key's latest
+delta. Epoch writes are exactly-once and the checkpoint
 makes a restart resume at the first unfinished batch.
 """
 
@@ -22,8 +23,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import conform as C
-from ..operators.upsert import stamp, upsert
-from ..schemas import CSV_LINES, KEY, PRICE_TABLE, conform
+from ..operators.upsert import stamp
+from ..schemas import CSV_LINES, KEY, PRICE_TABLE_COLUMNS
 from ..session import utc_now
 from . import epochs as E
 
@@ -71,16 +72,14 @@ def load_batch(batch: DataFrame, epoch_id: int, start: DataFrame, state_dir: str
     affected = (contributions.join(files, "file_name", "left_semi").select(*KEY).distinct())
     current = _current(contributions, judged).join(affected, KEY, "left_semi")
     winners = stamp(C.last_file_wins(current), now)
-    previous = E.latest_epoch(spark, f"{state_dir}/table", PRICE_TABLE)
-    previous = previous if previous is not None else conform(start, PRICE_TABLE)
-    originals = start.join(affected, KEY, "left_semi")
-    table = previous.join(affected, KEY, "left_anti").unionByName(upsert(originals, winners))
-    E.write_epoch(table, f"{state_dir}/table", epoch_id)
+    delta = (affected.join(winners, KEY, "left")
+             .select(*PRICE_TABLE_COLUMNS, F.col("ingested_at").isNotNull().alias("present"), epoch))
+    E.write_epoch(delta, f"{state_dir}/table", epoch_id)
 
 
 def current_table(spark: SparkSession, start: DataFrame, state_dir: str) -> DataFrame:
-    latest = E.latest_epoch(spark, f"{state_dir}/table", PRICE_TABLE)
-    return latest if latest is not None else conform(start, PRICE_TABLE)
+    """The starting table overlaid with each key's latest recorded winner."""
+    return E.overlay(start, E.read_epochs(spark, f"{state_dir}/table", E.DELTA_SCHEMA))
 
 
 def current_rejects(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -11,10 +11,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..schemas import KEY, PRICE_TABLE, PRICE_TABLE_COLUMNS, conform
 from ..sources import tables
 
+# A batch's changes to a keyed price table: the key's new row, or present = false
+# when the key no longer has a winner and the stored row shows through again.
+DELTA_SCHEMA = ("date date, ticker string, open decimal(14,4), high decimal(14,4), low decimal(14,4), "
+                "close decimal(14,4), adjusted_close decimal(14,4), volume bigint, ingested_at timestamp_ntz, "
+                "present boolean, epoch bigint")
+
 
 def epoch_path(folder: str, epoch_id: int) -> str:
     return f"{folder}/epoch={epoch_id:012d}"
@@ -59,3 +66,15 @@ def latest_epoch(spark: SparkSession, folder: str, schema) -> DataFrame | None:
     """The most recent epoch's committed output, or None before the first epoch."""
     paths = committed_epochs(spark, folder)
     return spark.read.schema(schema).parquet(paths[-1]) if paths else None
+
+
+def overlay(stored: DataFrame, deltas: DataFrame) -> DataFrame:
+    """``stored`` with each key's latest delta applied (``present`` false restores the stored row)."""
+    values = [c for c in PRICE_TABLE_COLUMNS if c not in KEY] + ["present"]
+    latest = (deltas.groupBy(*KEY).agg(F.max_by(F.struct(*values), "epoch").alias("d"))
+                    .select(*KEY, *[F.col(f"d.{c}").alias(c) for c in values]))
+    stored = conform(stored, PRICE_TABLE)
+    untouched = stored.join(latest.select(*KEY), KEY, "left_anti")
+    restored = stored.join(latest.where(~F.col("present")).select(*KEY), KEY, "left_semi")
+    present = conform(latest.where(F.col("present")), PRICE_TABLE)
+    return conform(untouched.unionByName(restored).unionByName(present), PRICE_TABLE)

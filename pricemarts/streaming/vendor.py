@@ -27,17 +27,13 @@ from ..functions.text import normalise_ticker
 from ..operators import standardise as S
 from ..plans import marts as M
 from ..plans.refresh import winners_from_bars
-from ..schemas import (KEY, PRICE_TABLE, PRICE_TABLE_COLUMNS, RAW_VENDOR_BARS, VENDOR_BAR_COLUMNS,
-                       VENDOR_BARS, conform)
+from ..schemas import KEY, PRICE_TABLE_COLUMNS, RAW_VENDOR_BARS, VENDOR_BAR_COLUMNS, VENDOR_BARS
 from . import epochs as E
 
 STATS_SCHEMA = "fetch_id bigint, rows bigint, bad_dates bigint, kept_rows bigint, adj_rows bigint, " \
                "missing_volume_rows bigint"
 MA_SCHEMA = ("date date, ticker string, close decimal(14,4), sma_7d decimal(14,4), sma_30d decimal(14,4), "
              "sma_90d decimal(14,4), window_30d_rows bigint")
-DELTA_SCHEMA = ("date date, ticker string, open decimal(14,4), high decimal(14,4), low decimal(14,4), "
-                "close decimal(14,4), adjusted_close decimal(14,4), volume bigint, ingested_at timestamp_ntz, "
-                "present boolean, epoch bigint")
 VOL_SCHEMA = ("date date, ticker string, close decimal(14,4), daily_return_pct decimal(24,6), "
               "volatility_30d_pct double, annualised_volatility_pct double, avg_return_30d_pct decimal(24,6)")
 
@@ -174,15 +170,7 @@ def run_merge_stream(spark: SparkSession, source: DataFrame, fetch_log: DataFram
 
 def current_table(spark: SparkSession, stored: DataFrame, state: VendorState) -> DataFrame:
     """Stored rows overlaid with each key's latest recorded winner."""
-    deltas = E.read_epochs(spark, state.table, DELTA_SCHEMA)
-    values = [c for c in PRICE_TABLE_COLUMNS if c not in KEY] + ["present"]
-    latest = (deltas.groupBy(*KEY).agg(F.max_by(F.struct(*values), "epoch").alias("d"))
-                    .select(*KEY, *[F.col(f"d.{c}").alias(c) for c in values]))
-    stored = conform(stored, PRICE_TABLE)
-    untouched = stored.join(latest.select(*KEY), KEY, "left_anti")
-    restored = stored.join(latest.where(~F.col("present")).select(*KEY), KEY, "left_semi")
-    present = latest.where(F.col("present"))
-    return conform(untouched.unionByName(restored).unionByName(conform(present, PRICE_TABLE)), PRICE_TABLE)
+    return E.overlay(stored, E.read_epochs(spark, state.table, E.DELTA_SCHEMA))
 
 
 def current_mart(spark: SparkSession, folder: str, schema: str) -> DataFrame:
