@@ -26,6 +26,11 @@ from .build import build_and_test
 from .ingest import DEFAULT_AS_OF, land_and_export, require_rows, window_bars
 
 
+# Preference among different rows of one download for one key, and output order.
+BATCH_PREFERENCE = ["close", "open", "high", "low", "adjusted_close", "volume"]
+VALUE_ORDER = ["open", "high", "low", "close", "adjusted_close", "volume"]
+
+
 @dataclass
 class RefreshResult:
     root: str
@@ -55,11 +60,6 @@ def as_batch(bars: DataFrame, dl: DataFrame) -> DataFrame:
                   .select("fetch_id", "date", "ticker", *[F.col(f"v.{c}").alias(c) for c in VALUE_ORDER]))
 
 
-# Preference among different rows of one download for one key, and output order.
-BATCH_PREFERENCE = ["close", "open", "high", "low", "adjusted_close", "volume"]
-VALUE_ORDER = ["open", "high", "low", "close", "adjusted_close", "volume"]
-
-
 def refresh_batch(vendor: DataFrame, dl: DataFrame, tickers: DataFrame, as_of, years: int) -> DataFrame:
     """The batch a refresh merges: listed tickers' latest fitting downloads, windowed."""
     return as_batch(window_bars(vendor, dl, tickers, as_of, years), dl).drop("fetch_id")
@@ -116,7 +116,13 @@ def winners_from_bars(bars: DataFrame, dl: DataFrame) -> DataFrame:
 
 def replay(spark: SparkSession, stored: DataFrame, vendor: DataFrame, fetch_log: DataFrame,
            out_dir: str | None = None) -> DataFrame:
-    """Stored history after applying every usable download in time order."""
+    """Stored history after applying every usable download in time order.
+
+    The result is written once to a new folder, so a stopped run leaves no
+    partial table and a rerun computes the same result from the same inputs.
+    The merging stream in ``pricemarts.streaming.vendor`` is the incremental
+    form, which continues from its checkpoint after a restart.
+    """
     root = out_dir or new_run_dir(spark, "replay")
     dl = tables.write_parquet(S.downloads(vendor, fetch_log).coalesce(1), f"{root}/downloads")
     return tables.write_price_table(upsert(stored, replay_winners(vendor, dl)), f"{root}/price_table")
