@@ -31,13 +31,21 @@ JOB_CONF = {
 }
 
 
+# Settings fixed when a session starts. A long-lived session runs many distinct
+# plans whose generated classes are costly to compile; a larger cache keeps
+# them instead of recompiling after eviction.
+SESSION_CONF = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "pricemarts",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **(extra_conf or {})}.items():
+    for key, value in {**SESSION_CONF, **JOB_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
