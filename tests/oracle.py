@@ -9,12 +9,14 @@ from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "pricemarts" / "plans" / "sql"
+PACKAGE = Path(__file__).resolve().parent.parent / "pricemarts"
 TABLES = ["price_history", "vendor_bars", "fetch_log", "csv_lines", "watchlist"]
 
 
 def oracle_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The SQL statement of a query's result, kept beside the query's code."""
+    (path,) = PACKAGE.glob(f"*/sql/{name}.sql")
+    return path.read_text()
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
