@@ -6,12 +6,20 @@ sort keys, number rows inside each partition, and add the row count of all
 earlier partitions. Only one count per partition crosses the network to build
 the offsets, a table whose size is bounded by the partition count and which is
 therefore safe to broadcast.
+
+The numbered rows are written once before the offsets are counted. Range
+bounds come from sampling the input, so two separate evaluations could
+partition rows differently; deriving both the counts and the positions from
+the stored row numbers keeps them consistent, including after a task retry.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..session import new_run_dir
+from ..sources.tables import write_parquet
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -24,10 +32,11 @@ def sequential_position(df: DataFrame, order: list[Column], name: str = "positio
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(partitions, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_row_id", F.monotonically_increasing_id()))
-    ranged = (ranged.withColumn("_part", F.shiftright("_row_id", _LOCAL_BITS))
+    numbered = (df.repartitionByRange(partitions, *order)
+                  .sortWithinPartitions(*order)
+                  .withColumn("_row_id", F.monotonically_increasing_id()))
+    numbered = write_parquet(numbered, new_run_dir(spark, "ordering"))
+    ranged = (numbered.withColumn("_part", F.shiftright("_row_id", _LOCAL_BITS))
                     .withColumn("_local", F.col("_row_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
