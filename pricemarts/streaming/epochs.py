@@ -27,10 +27,13 @@ def epoch_path(folder: str, epoch_id: int) -> str:
     return f"{folder}/epoch={epoch_id:012d}"
 
 
-def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> str:
+def write_epoch(df: DataFrame, folder: str, epoch_id: int, partition_by: list[str] | None = None) -> str:
     """Write one epoch's output to a fresh attempt folder and return its path."""
     path = f"{epoch_path(folder, epoch_id)}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

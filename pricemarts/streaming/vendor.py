@@ -34,6 +34,13 @@ STATS_SCHEMA = "fetch_id bigint, rows bigint, bad_dates bigint, kept_rows bigint
                "missing_volume_rows bigint"
 MA_SCHEMA = ("date date, ticker string, close decimal(14,4), sma_7d decimal(14,4), sma_30d decimal(14,4), "
              "sma_90d decimal(14,4), window_30d_rows bigint")
+# Stored candidate rows carry a hash bucket of the ticker and are written in
+# bucket ranges, sorted; Parquet's min/max statistics then let a batch skip
+# the files and row groups of buckets whose tickers it did not touch.
+CANDIDATE_BUCKETS = 64
+CANDIDATE_FILES = 8
+CANDIDATE_SCHEMA = ("fetch_id bigint, ticker string, date date, open double, high double, low double, "
+                    "close double, adjusted_close double, volume double, bucket int")
 VOL_SCHEMA = ("date date, ticker string, close decimal(14,4), daily_return_pct decimal(24,6), "
               "volatility_30d_pct double, annualised_volatility_pct double, avg_return_30d_pct decimal(24,6)")
 
@@ -83,12 +90,25 @@ def store_batch(batch: DataFrame, epoch_id: int, fetch_log: DataFrame, state: Ve
     """Store a batch's candidate rows and partial download statistics; return the statistics."""
     ok_ids = fetch_log.where(F.col("status") == "ok").select("fetch_id")
     rows = (S.standardise_rows(batch).where(F.col("date").isNotNull())
-            .join(ok_ids, "fetch_id", "left_semi").select(VENDOR_BAR_COLUMNS))
+            .join(ok_ids, "fetch_id", "left_semi").select(*VENDOR_BAR_COLUMNS, bucket_of(F.col("ticker"))))
     stats_path = E.write_epoch(S.download_stats(batch), state.stats, epoch_id)
-    E.write_epoch(rows, state.candidates, epoch_id)
+    E.write_epoch(rows.repartitionByRange(CANDIDATE_FILES, "bucket").sortWithinPartitions("bucket"),
+                  state.candidates, epoch_id)
     return batch.sparkSession.read.parquet(stats_path)
 
 
+def bucket_of(ticker) -> F.Column:
+    return F.pmod(F.xxhash64(ticker), F.lit(CANDIDATE_BUCKETS)).cast("int").alias("bucket")
+
+
+def candidates_of(spark: SparkSession, state: VendorState, buckets: list[int] | None = None) -> DataFrame:
+    """Stored candidate rows, optionally only those of some buckets (skipped at the scan)."""
+    rows = E.read_epochs(spark, state.candidates, CANDIDATE_SCHEMA)
+    if buckets is not None:
+        rows = rows.where(F.col("bucket").isin(buckets))
+    return rows.drop("bucket")
+
+
 def current_downloads(spark: SparkSession, fetch_log: DataFrame, state: VendorState) -> DataFrame:
     stats = S.combine_stats(E.read_epochs(spark, state.stats, STATS_SCHEMA))
     return S.classify_downloads(stats, fetch_log)
@@ -97,7 +117,7 @@ def current_downloads(spark: SparkSession, fetch_log: DataFrame, state: VendorSt
 def standardised_so_far(spark: SparkSession, fetch_log: DataFrame, state: VendorState) -> DataFrame:
     """Standardised rows of every download that is usable given all rows seen so far."""
     dl = current_downloads(spark, fetch_log, state)
-    rows = E.read_epochs(spark, state.candidates, VENDOR_BARS)
+    rows = candidates_of(spark, state)
     return rows.join(dl.where("usable").select("fetch_id"), "fetch_id", "left_semi")
 
 
@@ -112,7 +132,8 @@ def merge_batch(batch: DataFrame, epoch_id: int, fetch_log: DataFrame, stored: D
     spark = batch.sparkSession
     stats = store_batch(batch, epoch_id, fetch_log, state)
     dl = current_downloads(spark, fetch_log, state)
-    candidates = E.read_epochs(spark, state.candidates, VENDOR_BARS)
+    buckets = [r.bucket for r in batch.select(bucket_of(F.upper("symbol"))).distinct().collect()]
+    candidates = candidates_of(spark, state, buckets)
     touched = candidates.join(stats.select("fetch_id"), "fetch_id", "left_semi")
     affected = touched.select(*KEY).distinct()
     winners = winners_from_bars(candidates.join(affected, KEY, "left_semi"), dl)
