@@ -3,9 +3,11 @@
 The load's rules are file-level: a file is read under its own header line and
 quarantined when its kept rows repeat a key, and the greater file name wins a
 shared key. A file's lines may arrive over several micro-batches, header
-last. So each batch stores its lines durably, then re-judges only the files
-that received lines, from all of their stored lines, and records each such
-file's current contribution (its submitted rows, none while quarantined).
+last. So each batch stores its lines durably (with a hash bucket of the file
+name, so reading a file's lines back skips other buckets), then re-judges
+only the files that received lines, from all of their stored lines, and
+records each such file's current contribution (its submitted rows, none
+while quarantined).
 
 The table is maintained incrementally: only keys that a re-judged file
 contributes now or contributed before can change. For those keys the winner
@@ -32,6 +34,8 @@ CONTRIBUTION_SCHEMA = ("file_name string, date date, ticker string, open decimal
                        "low decimal(14,4), close decimal(14,4), adjusted_close decimal(14,4), volume bigint, "
                        "epoch bigint")
 JUDGED_SCHEMA = "file_name string, epoch bigint"
+LINE_BUCKETS = 64
+STORED_LINES = "file_name string, line_no int, line string, bucket int"
 REJECT_SCHEMA = "file_name string, line_no int, reason string, epoch bigint"
 
 
@@ -55,9 +59,12 @@ def load_batch(batch: DataFrame, epoch_id: int, start: DataFrame, state_dir: str
                now: dt.datetime | None = None) -> None:
     spark = batch.sparkSession
     now = now or utc_now()
-    E.write_epoch(batch, f"{state_dir}/lines", epoch_id)
+    bucket = E.hash_bucket(F.col("file_name"), LINE_BUCKETS)
+    E.write_bucketed_epoch(batch.select("*", bucket), f"{state_dir}/lines", epoch_id)
     files = batch.select("file_name").distinct()
-    lines = (E.read_epochs(spark, f"{state_dir}/lines", CSV_LINES).join(files, "file_name", "left_semi")
+    buckets = [r.bucket for r in batch.select(bucket).distinct().collect()]
+    lines = (E.read_epochs(spark, f"{state_dir}/lines", STORED_LINES).where(F.col("bucket").isin(buckets))
+             .select(*CSV_LINES.fieldNames()).join(files, "file_name", "left_semi")
              .dropDuplicates(["file_name", "line_no"]))
     parsed = C.parse_lines(lines)
     kept = C.kept_rows(parsed)

@@ -23,6 +23,20 @@ DELTA_SCHEMA = ("date date, ticker string, open decimal(14,4), high decimal(14,4
                 "present boolean, epoch bigint")
 
 
+def hash_bucket(col, buckets: int) -> F.Column:
+    """A stable bucket number of ``col`` in [0, buckets), stored with rows to skip by bucket."""
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def write_bucketed_epoch(df: DataFrame, folder: str, epoch_id: int, files: int = 8) -> str:
+    """Write an epoch's rows (with a ``bucket`` column) in sorted bucket ranges.
+
+    Each file then covers a narrow range of buckets, so a later filter on
+    ``bucket`` skips files and row groups through Parquet statistics.
+    """
+    return write_epoch(df.repartitionByRange(files, "bucket").sortWithinPartitions("bucket"), folder, epoch_id)
+
+
 def epoch_path(folder: str, epoch_id: int) -> str:
     return f"{folder}/epoch={epoch_id:012d}"
 

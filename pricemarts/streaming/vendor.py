@@ -38,7 +38,6 @@ MA_SCHEMA = ("date date, ticker string, close decimal(14,4), sma_7d decimal(14,4
 # bucket ranges, sorted; Parquet's min/max statistics then let a batch skip
 # the files and row groups of buckets whose tickers it did not touch.
 CANDIDATE_BUCKETS = 64
-CANDIDATE_FILES = 8
 CANDIDATE_SCHEMA = ("fetch_id bigint, ticker string, date date, open double, high double, low double, "
                     "close double, adjusted_close double, volume double, bucket int")
 VOL_SCHEMA = ("date date, ticker string, close decimal(14,4), daily_return_pct decimal(24,6), "
@@ -92,13 +91,12 @@ def store_batch(batch: DataFrame, epoch_id: int, fetch_log: DataFrame, state: Ve
     rows = (S.standardise_rows(batch).where(F.col("date").isNotNull())
             .join(ok_ids, "fetch_id", "left_semi").select(*VENDOR_BAR_COLUMNS, bucket_of(F.col("ticker"))))
     stats_path = E.write_epoch(S.download_stats(batch), state.stats, epoch_id)
-    E.write_epoch(rows.repartitionByRange(CANDIDATE_FILES, "bucket").sortWithinPartitions("bucket"),
-                  state.candidates, epoch_id)
+    E.write_bucketed_epoch(rows, state.candidates, epoch_id)
     return batch.sparkSession.read.parquet(stats_path)
 
 
 def bucket_of(ticker) -> F.Column:
-    return F.pmod(F.xxhash64(ticker), F.lit(CANDIDATE_BUCKETS)).cast("int").alias("bucket")
+    return E.hash_bucket(ticker, CANDIDATE_BUCKETS)
 
 
 def candidates_of(spark: SparkSession, state: VendorState, buckets: list[int] | None = None) -> DataFrame:
