@@ -5,7 +5,8 @@ from pricemarts.session import JOB_CONF, new_run_dir, shared_root
 
 def test_outputs_go_below_the_checkpoint_folder(spark):
     root = shared_root(spark)
-    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == named.rstrip("/")
     first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert first != second and first.startswith(f"{root}/pricemarts/job/")
 
