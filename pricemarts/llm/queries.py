@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language, main_text, personal, sentencepieces, toxicity
+from . import language, main_text, near_copies, personal, sentencepieces, toxicity
 
 #: The vocabulary used when a job names none.
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -75,3 +75,8 @@ def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every web page."""
     return (read_table(spark, sf_dir, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and the one document of it to keep."""
+    return near_copies.near_copies(read_table(spark, sf_dir, "documents"))

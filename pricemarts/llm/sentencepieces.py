@@ -82,7 +82,7 @@ class Encoder:
         self.ends.make_automaton()
         self.parts = re.compile(vocabulary.parts)
         self.mark = array("i", [vocabulary.byte_ids[b] for b in MARK.encode()]).tobytes()
-        self.memo = Memo(lambda part: array("i", self.search(part)).tobytes(), 400_000)
+        self.memo = Memo(lambda part: array("i", self.search(part)).tobytes(), 150_000)
 
     def __call__(self, text: str) -> bytes:
         self.memo.trim()
@@ -146,16 +146,19 @@ class Encoder:
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Array of piece ids of a text."""
     @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            coded = [None if t is None else encoder(t) for t in texts.to_pylist()]
-            ends = np.cumsum([0] + [len(c or b"") // 4 for c in coded])
-            offsets = pa.array(ends, pa.int32(), mask=np.array([c is None for c in coded] + [False]))
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(c or b"" for c in coded))])
+            ids, ends = bytearray(), [0]  # one growing buffer, as the ids take several times the texts' memory
+            for t in texts:
+                ids += encoder(t.as_py() or "")
+                ends.append(len(ids) // 4)
+            missing = np.append(texts.is_null().to_numpy(zero_copy_only=False), False)
+            offsets = pa.array(np.array(ends, np.int32), mask=missing)
+            values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
             yield pa.ListArray.from_arrays(offsets, values)
 
-    return ids(text)
+    return coded(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -166,7 +169,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for coded in batches:
-            values, offsets = coded.values.to_numpy(zero_copy_only=False), coded.offsets.to_numpy()
+            values, offsets = coded.values.to_numpy(zero_copy_only=False), coded.offsets.to_numpy(zero_copy_only=False)
             yield pa.array([b"".join(map(table.__getitem__, values[a:b].tolist())).decode("utf-8", "replace")[1:] if ok else None
                             for a, b, ok in zip(offsets, offsets[1:], coded.is_valid().to_pylist())], pa.string())
 
