@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language, main_text, near_copies, personal, sentencepieces, toxicity
+from . import chat, language, main_text, near_copies, personal, sentencepieces, top_scores, toxicity
 
 #: The vocabulary used when a job names none.
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -80,3 +80,21 @@ def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and the one document of it to keep."""
     return near_copies.near_copies(read_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector, on a grid of 1/64."""
+    vectors = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), top_scores.whole_numbers(F.col("embedding"), 64).alias("v"))
+    return top_scores.top_scores(vectors.where("id % 20 = 0"), vectors, 20).withColumnRenamed("id", "vec_id")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) and describe what the output holds."""
+    made = chat.format_conversations(chat.linear_replies(turns, "conv_id", ["turn", "role", "text"]))
+    read = made.withColumn("turns", chat.read_back(F.col("formatted"))).withColumn("learned", chat.masked_text(F.col("formatted"), F.col("loss_mask")))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return read.select(
+        F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        digest(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), digest(F.col("learned")).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"), "formatted", "loss_mask")
