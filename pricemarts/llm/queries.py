@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat, language, main_text, near_copies, personal, sentencepieces, top_scores, toxicity
+from . import benchmarks, chat, credentials, language, main_text, near_copies, personal, sentencepieces, top_scores, toxicity
 
 #: The vocabulary used when a job names none.
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -98,3 +98,18 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         digest(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")).alias("turns_sha256"),
         F.char_length("learned").cast("long").alias("loss_chars"), digest(F.col("learned")).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"), "formatted", "loss_mask")
+
+
+def find_credentials(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document, and how many of them only few sources have."""
+    scanned = credentials.scan(read_table(spark, sf_dir, "documents"), owner="source")
+    count = lambda kind: F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("found", lambda f: f["kind"].isin(*credentials.BASE_KINDS))
+    live = F.size(F.array_except(F.array_distinct("found.fingerprint"), F.col("copied"))).cast("long")
+    return scanned.select("doc_id", *map(count, credentials.BASE_KINDS), F.sha2(_joined(base).cast("binary"), 256).alias("base_sha256"),
+                          _joined(F.col("found")).alias("spans"), live.alias("n_live"), F.size("copied").cast("long").alias("n_copied"))
+
+
+def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and its place."""
+    return benchmarks.leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
