@@ -40,8 +40,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     live = stage(scanned.select("doc_id", F.array_except(F.array_distinct("found.fingerprint"), F.col("copied")).alias("live"))
                  .where("size(live) > 0").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("live"))).alias("live")), "live-credentials")
     live = live.select(F.col("doc_id").alias("_owner_of_live"), F.col("live").alias("_live"))
-    text = F.when(F.col("_live").isNotNull(), credentials.redact(F.col("text"), F.col("_live"))).otherwise(F.col("text"))
-    changed = docs.join(small_side(live), docs["doc_id"] == F.col("_owner_of_live"), "left").withColumn("text", text)
+    changed = credentials.redact(docs.join(small_side(live), docs["doc_id"] == F.col("_owner_of_live"), "left"), "_live")
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.col("_live").isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
     return changed.select(docs.columns)

@@ -102,10 +102,15 @@ def scan(docs: DataFrame, owner: str) -> DataFrame:
             .withColumn("copied", F.coalesce("copied", F.array().cast("array<string>"))))
 
 
-def redact(text: Column, live: Column) -> Column:
-    """The text with each credential whose fingerprint is in ``live`` replaced by its kind in brackets."""
+def redact(docs: DataFrame, live: str) -> DataFrame:
+    """Replace each credential in ``text`` whose fingerprint is in the column ``live`` by its kind in brackets.
+
+    Rows where ``live`` is null keep their text as it is.
+    """
     for kind, (pattern, _, _) in PATTERNS.items():
-        matches = _matches(text, kind)
-        pieces = F.zip_with(F.split(text, pattern, -1), F.transform(matches, _hidden(live, kind)), lambda gap, m: F.concat(gap, F.coalesce(m, F.lit(""))))
-        text = F.when(F.size(matches) > 0, F.array_join(pieces, "")).otherwise(text)
-    return text
+        matches = F.when(F.col(live).isNotNull(), _matches(F.col("text"), kind))
+        pieces = F.zip_with(F.split("text", pattern, -1), F.transform("_matches", _hidden(F.col(live), kind)),
+                            lambda gap, match: F.concat(gap, F.coalesce(match, F.lit(""))))
+        # One column a step: nested in one expression, every text would be searched again for each use of it.
+        docs = docs.withColumn("_matches", matches).withColumn("text", F.when(F.size("_matches") > 0, F.array_join(pieces, "")).otherwise(F.col("text")))
+    return docs.drop("_matches")
