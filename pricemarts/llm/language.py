@@ -84,7 +84,8 @@ class LanguageModel:
 def _log_frequencies(table: dict, languages: list[str]) -> np.ndarray:
     """Smoothed log share of each entry in each language, less its mean over the languages."""
     counts = np.array([[dict(pairs).get(x, 0) for x in languages] for pairs in table["by_language"]], float)
-    logs = np.log((counts.reshape(-1, len(languages)) + 0.5) / (counts.sum(axis=0) + 0.5))
+    smooth = counts.reshape(-1, len(languages)) + 0.5
+    logs = np.log(smooth / smooth.sum(axis=0))
     return logs - logs.mean(axis=1, keepdims=True)
 
 

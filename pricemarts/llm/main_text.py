@@ -146,12 +146,11 @@ def main_text(html: str | None) -> str:
     return " ".join(text for _, _, text in kept)
 
 
-@F.pandas_udf("string")
-def _main_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for pages in batches:
-        yield pd.Series([main_text(page) for page in pages], dtype=object)
-
-
 def extract(html: Column) -> Column:
     """The main text of a page's markup."""
-    return _main_text(html)
+    @F.pandas_udf("string")
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for pages in batches:
+            yield pd.Series([main_text(page) for page in pages], dtype=object)
+
+    return texts(html)

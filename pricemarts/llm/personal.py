@@ -103,12 +103,11 @@ def find(text: str | None) -> list[tuple[str, int, int, float]]:
     return found
 
 
-@F.pandas_udf("array<struct<kind:string,start:int,end:int,score:double>>")
-def _find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in batches:
-        yield pd.Series([[dict(zip(("kind", "start", "end", "score"), f)) for f in find(t)] for t in texts], dtype=object)
-
-
 def personal_data(text: Column) -> Column:
     """Array of findings in a text."""
-    return _find(text)
+    @F.pandas_udf("array<struct<kind:string,start:int,end:int,score:double>>")
+    def findings(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([[dict(zip(("kind", "start", "end", "score"), f)) for f in find(t)] for t in texts], dtype=object)
+
+    return findings(text)
