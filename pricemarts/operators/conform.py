@@ -79,9 +79,9 @@ def reject_reason() -> Column:
     for c in PRICE_TEXT:
         cond = F.coalesce(F.abs(F.col(f"n_{c}")) >= F.lit(float(OVERFLOW)), F.lit(False))
         overflow = cond if overflow is None else overflow | cond
-    vol = F.col("n_volume")
+    vol = F.col("v_volume")  # the exact decimal: large doubles have no fraction to test
     fractional = F.coalesce(vol != F.floor(vol), F.lit(False))
-    return (F.when(F.col("t_date").isNotNull() & F.col("d_date").isNull(), F.lit("bad_date"))
+    return (F.when((F.trim("t_date") != "") & F.col("d_date").isNull(), F.lit("bad_date"))
              .when(F.length(F.col("t_ticker")) > 10, F.lit("ticker_too_long"))
              .when(overflow, F.lit("price_overflow"))
              .when(fractional, F.lit("fractional_volume")))
@@ -130,5 +130,6 @@ def last_file_wins(rows: DataFrame) -> DataFrame:
 
 def load_counts(submitted: DataFrame) -> DataFrame:
     """Rows submitted per file, plus a total row whose file_name is null."""
-    return (submitted.rollup("file_name").agg(F.count(F.lit(1)).cast("long").alias("rows_submitted"))
-            .select("file_name", "rows_submitted"))
+    count = F.count(F.lit(1)).cast("long").alias("rows_submitted")
+    total = submitted.agg(count).select(F.lit(None).cast("string").alias("file_name"), "rows_submitted")  # also without any file
+    return submitted.groupBy("file_name").agg(count).unionByName(total)

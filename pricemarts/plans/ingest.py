@@ -41,9 +41,12 @@ def require_rows(df: DataFrame, what: str) -> None:
 
 
 def latest_download_bars(bars: DataFrame, dl: DataFrame) -> DataFrame:
-    """Rows of each ticker's latest usable download."""
-    latest = S.latest_download_per_ticker(dl.where("usable")).select("fetch_id")
-    return bars.join(latest, "fetch_id", "left_semi")
+    """Rows of each ticker's latest usable download.
+
+    A download can hold rows of another symbol; those belong to that symbol's own latest download.
+    """
+    latest = S.latest_download_per_ticker(dl.where("usable")).select("fetch_id", "ticker")
+    return bars.join(latest, ["fetch_id", "ticker"], "left_semi").select(bars.columns)
 
 
 def ingest_summary(bars: DataFrame) -> DataFrame:
@@ -98,13 +101,14 @@ def split_mismatches(stg: DataFrame, latest_bars: DataFrame, max_factor: int = 5
 
     A pair matches factor f (2..max_factor) when stored / downloaded lies
     within ``tolerance`` of f. The windows of neighbouring factors do not
-    overlap, so the nearest whole number is the only candidate.
+    overlap, so the nearest factor is the only candidate.
     """
     stored = stg.select("ticker", "date", F.col("close").cast("double").alias("stored"))
     fresh = latest_bars.select("ticker", "date", F.col("close").alias("fresh"))
     pairs = stored.join(fresh, ["ticker", "date"]).where((F.col("stored") > 0) & (F.col("fresh") > 0))
     ratio = F.col("stored") / F.col("fresh")
-    factor = F.round(ratio).cast("int")
+    pairs = pairs.where(ratio.between(1, max_factor + 1))  # also keeps the cast below within its range
+    factor = F.least(F.round(ratio), F.lit(max_factor)).cast("int")
     matched = pairs.select("ticker", "date", factor.alias("factor"), ratio.alias("ratio")).where(
         (F.col("factor") >= 2) & (F.col("factor") <= max_factor)
         & (F.abs(F.col("ratio") - F.col("factor")) <= F.lit(tolerance) * F.col("factor")))
@@ -117,8 +121,9 @@ def window_bars(vendor: DataFrame, dl: DataFrame, tickers: DataFrame, as_of, yea
     """For each listed ticker, its latest fitting download cut to the requested window."""
     listed = tickers.select(F.col(tickers.columns[0]).alias("ticker")).distinct()
     fitting = S.fitting_downloads(dl, as_of, years).join(listed, "ticker", "left_semi")
-    chosen = S.latest_download_per_ticker(fitting).select("fetch_id")
-    rows = S.standardise_rows(vendor.join(chosen, "fetch_id", "left_semi"))
+    chosen = S.latest_download_per_ticker(fitting).select("fetch_id", "ticker")
+    rows = S.standardise_rows(vendor)
+    rows = rows.join(chosen, ["fetch_id", "ticker"], "left_semi").select(rows.columns)
     return S.in_window(rows, as_of, years)
 
 
@@ -135,7 +140,7 @@ def ingest(spark: SparkSession, vendor: DataFrame, fetch_log: DataFrame,
            out_dir: str | None = None, landing_dir: str | None = None) -> IngestResult:
     """Standardise every usable download, land CSVs, export series, report counts."""
     root = out_dir or new_run_dir(spark, "ingest")
-    dl = tables.write_parquet(S.downloads(vendor, fetch_log).coalesce(1), f"{root}/downloads")
+    dl = tables.write_parquet(S.downloads(vendor, fetch_log), f"{root}/downloads")
     require_rows(dl.where("usable"), "usable download")
     bars = tables.write_parquet(S.usable_bars(vendor, dl), f"{root}/bars", sort_within=["ticker", "date"])
     latest = latest_download_bars(bars, dl)
@@ -150,7 +155,7 @@ def ingest_window(spark: SparkSession, vendor: DataFrame, fetch_log: DataFrame,
                   landing_dir: str | None = None) -> IngestResult:
     """The ingest command for a ticker list and history length."""
     root = out_dir or new_run_dir(spark, "ingest_window")
-    dl = tables.write_parquet(S.downloads(vendor, fetch_log).coalesce(1), f"{root}/downloads")
+    dl = tables.write_parquet(S.downloads(vendor, fetch_log), f"{root}/downloads")
     bars = tables.write_parquet(window_bars(vendor, dl, tickers, as_of, years), f"{root}/bars",
                                 sort_within=["ticker", "date"])
     require_rows(bars, "listed ticker with a fitting download")
@@ -185,7 +190,7 @@ def run_ticker_series_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_land_ticker_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:
     vendor, dl = _downloads(spark, tables_dir)
     root = new_run_dir(spark, "land_csv")
-    dl = tables.write_parquet(dl.coalesce(1), f"{root}/downloads")
+    dl = tables.write_parquet(dl, f"{root}/downloads")
     latest = tables.write_parquet(latest_download_bars(S.usable_bars(vendor, dl), dl), f"{root}/bars")
     lines = landing.csv_lines(latest, dl)
     landing.land_csv_lines(lines, f"{root}/landed_csv")

@@ -47,9 +47,9 @@ def load_price_csvs(spark: SparkSession, lines: DataFrame, target: DataFrame | N
     parsed = tables.write_parquet(C.parse_lines(lines), f"{root}/parsed_lines")
     kept = C.kept_rows(parsed)
     rejected = tables.write_parquet(C.rejects(parsed), f"{root}/rejects")
-    quarantined = tables.write_parquet(C.quarantined_files(kept).coalesce(1), f"{root}/quarantined")
+    quarantined = tables.write_parquet(C.quarantined_files(kept), f"{root}/quarantined")
     submitted = C.submitted_rows(kept, quarantined)
-    counts = tables.write_parquet(C.load_counts(submitted).coalesce(1), f"{root}/load_counts")
+    counts = tables.write_parquet(C.load_counts(submitted), f"{root}/load_counts")
     batch = stamp(C.last_file_wins(submitted), now)
     table = tables.write_price_table(upsert(target, batch), f"{root}/price_table")
     return LoadResult(root, table, rejected, quarantined, counts)
@@ -87,14 +87,14 @@ def load_resumable(spark: SparkSession, lines: DataFrame, target: DataFrame | No
             files = lines.select("file_name").distinct().count()
             files_per_step = max(1, -(-files // steps))
         plan_path = f"{state_dir}/plan/attempt={uuid.uuid4().hex}"
-        tables.write_parquet(step_plan(lines, files_per_step).coalesce(1), plan_path)
+        tables.write_parquet(step_plan(lines, files_per_step), plan_path)
     plan = spark.read.parquet(plan_path)
     last_step = plan.agg(F.max("step")).first()[0]
     last_step = -1 if last_step is None else last_step
     run_dir = f"{state_dir}/runs/run={uuid.uuid4().hex}"
     parsed = tables.write_parquet(C.parse_lines(lines), f"{run_dir}/parsed_lines")
     kept = C.kept_rows(parsed)
-    quarantined = tables.write_parquet(C.quarantined_files(kept).coalesce(1), f"{run_dir}/quarantined")
+    quarantined = tables.write_parquet(C.quarantined_files(kept), f"{run_dir}/quarantined")
     submitted = tables.write_parquet(C.submitted_rows(kept, quarantined).join(plan, "file_name"),
                                      f"{run_dir}/submitted", partition_by=["step"])
     applied = 0

@@ -76,7 +76,7 @@ def refresh(spark: SparkSession, stored: DataFrame | None, vendor: DataFrame, fe
     root = out_dir or new_run_dir(spark, "refresh")
     now = now or utc_now()
     stored = stored if stored is not None else empty_price_table(spark)
-    dl = tables.write_parquet(S.downloads(vendor, fetch_log).coalesce(1), f"{root}/downloads")
+    dl = tables.write_parquet(S.downloads(vendor, fetch_log), f"{root}/downloads")
     listed = watchlist.select("ticker")
     bars = tables.write_parquet(window_bars(vendor, dl, listed, as_of, years), f"{root}/bars",
                                 sort_within=["ticker", "date"])
@@ -124,7 +124,7 @@ def replay(spark: SparkSession, stored: DataFrame, vendor: DataFrame, fetch_log:
     form, which continues from its checkpoint after a restart.
     """
     root = out_dir or new_run_dir(spark, "replay")
-    dl = tables.write_parquet(S.downloads(vendor, fetch_log).coalesce(1), f"{root}/downloads")
+    dl = tables.write_parquet(S.downloads(vendor, fetch_log), f"{root}/downloads")
     return tables.write_price_table(upsert(stored, replay_winners(vendor, dl)), f"{root}/price_table")
 
 

@@ -90,8 +90,8 @@ def _in_trailing_range(df: DataFrame, months) -> DataFrame:
     """
     if months == ALL or months is None:
         return df
-    latest = df.select(F.max("date")).scalar()
-    return df.where(F.col("date") >= F.add_months(latest, -int(months)))
+    first = df.select(F.add_months(F.max("date"), -int(months))).scalar()  # a plain value, so the scan can skip older rows
+    return df.where(F.col("date") >= first)
 
 
 def trailing_series(fact: DataFrame, months=12, tickers=None) -> DataFrame:

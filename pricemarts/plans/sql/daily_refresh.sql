@@ -30,7 +30,7 @@ WITH rows AS (
     AND ticker IN (SELECT ticker FROM watchlist)
   GROUP BY ticker
 ), window_bars AS (
-  SELECT * FROM bars WHERE fetch_id IN (SELECT fetch_id FROM fitting)
+  SELECT * FROM bars WHERE (fetch_id, ticker) IN (SELECT (fetch_id, ticker) FROM fitting)
     AND date >= DATE '2025-07-01' - 365 * 1 AND date < DATE '2025-07-01'
 ), candidates AS (
   SELECT DISTINCT b.fetch_id, b.date, b.ticker,

@@ -27,7 +27,7 @@ WITH rows AS (
 ), latest AS (
   SELECT ticker, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM downloads GROUP BY ticker
 ), latest_bars AS (
-  SELECT * FROM bars WHERE fetch_id IN (SELECT fetch_id FROM latest)
+  SELECT * FROM bars WHERE (fetch_id, ticker) IN (SELECT (fetch_id, ticker) FROM latest)
 ), lines AS (
   SELECT replace(b.ticker, '-', '_') || '.csv' AS file_name, b.date, d.has_adj_close,
          concat_ws(',', strftime(b.date, '%Y-%m-%d'),

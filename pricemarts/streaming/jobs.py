@@ -20,7 +20,7 @@ from . import csv_load, status, vendor as V
 
 def _merge(spark: SparkSession, tables_dir: str, refresh_marts: bool = True):
     state = V.VendorState(new_run_dir(spark, "vendor_stream"))
-    source = V.read_vendor_stream(spark, tables_dir, glob="vendor_bars*.parquet")
+    source = V.read_vendor_stream(spark, f"{tables_dir}/vendor_bars*.parquet")
     stored = tables.price_history(spark, tables_dir)
     table = V.run_merge_stream(spark, source, tables.fetch_log(spark, tables_dir), stored, state,
                                refresh_marts)
@@ -29,7 +29,7 @@ def _merge(spark: SparkSession, tables_dir: str, refresh_marts: bool = True):
 
 def run_stream_standardise_vendor_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = V.VendorState(new_run_dir(spark, "vendor_stream"))
-    source = V.read_vendor_stream(spark, tables_dir, glob="vendor_bars*.parquet")
+    source = V.read_vendor_stream(spark, f"{tables_dir}/vendor_bars*.parquet")
     return V.run_standardise_stream(spark, source, tables.fetch_log(spark, tables_dir), state)
 
 
@@ -64,11 +64,11 @@ def run_stream_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_stream_fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    source = status.read_fetch_log_stream(spark, tables_dir, glob="fetch_log*.parquet")
+    source = status.read_fetch_log_stream(spark, f"{tables_dir}/fetch_log*.parquet")
     return status.run_fetch_status_stream(spark, source, new_run_dir(spark, "fetch_status_stream"))
 
 
 def run_stream_load_price_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    source = csv_load.read_csv_line_stream(spark, tables_dir, glob="csv_lines*.parquet")
+    source = csv_load.read_csv_line_stream(spark, f"{tables_dir}/csv_lines*.parquet")
     return csv_load.run_csv_load_stream(spark, source, tables.price_history(spark, tables_dir),
                                         new_run_dir(spark, "csv_stream"))

@@ -96,3 +96,18 @@ def test_database_round_trip(spark, make_prices):
     back = jdbc.sync_prices(prices, embedded_database_url(spark, "test_db"), "PRICES", partitions=2)
     assert back.exceptAll(prices).count() == 0 and prices.exceptAll(back).count() == 0
     assert not any(isinstance(v, float) and math.isnan(v) for r in back.collect() for v in r)
+
+
+def test_a_download_gives_rows_of_its_own_ticker_only(spark, data_root):
+    """A download of one symbol can hold a row of another; the merged table must keep one row per key."""
+    from pricemarts.plans import refresh
+    rows = refresh.run_daily_refresh(spark, f"{data_root}/odd")
+    assert rows.groupBy("date", "ticker").count().where("count > 1").count() == 0
+
+
+def test_split_factors_at_the_edges(spark):
+    import datetime as dt
+    day = dt.date(2024, 1, 2)
+    stored = spark.createDataFrame([("A", day, 50.5), ("B", day, 9e10), ("C", day, 2.0), ("D", day, 51.0)], "ticker string, date date, close double")
+    fresh = stored.withColumn("close", stored["close"] * 0 + 1)
+    assert {(r.ticker, r.factor) for r in I.split_mismatches(stored, fresh).collect()} == {("A", 50), ("C", 2)}

@@ -97,3 +97,10 @@ def test_csv_stream_equals_batch_load(spark, sf0001, tmp_path):
     batch = L.load_price_csvs(spark, tables.csv_lines(spark, sf0001), stored)
     same_rows(got.drop("ingested_at"), batch.table.drop("ingested_at"))
     same_rows(csv_load.current_rejects(spark, state), batch.rejects)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    from pricemarts.streaming import jobs
+    for name in ("vendor_bars", "fetch_log"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.run_stream_standardise_vendor_bars(spark, str(tmp_path)).count() == jobs.run_stream_standardise_vendor_bars(spark, sf0001).count() > 0
