@@ -121,11 +121,12 @@ def submitted_rows(kept: DataFrame, quarantined: DataFrame) -> DataFrame:
     return kept.join(quarantined, "file_name", "left_anti")
 
 
-def last_file_wins(rows: DataFrame) -> DataFrame:
-    """One row per (date, ticker): the row of the greatest file_name holding the key."""
-    winner = F.max_by(F.struct(*TARGET_COLUMNS), F.col("file_name"))
+def last_file_wins(rows: DataFrame, *more: str) -> DataFrame:
+    """One row per (date, ticker): the row of the greatest file_name holding the key, with its ``more`` columns."""
+    columns = [*TARGET_COLUMNS, *more]
+    winner = F.max_by(F.struct(*columns), F.col("file_name"))
     return (rows.groupBy("date", "ticker").agg(winner.alias("w"))
-                .select(*[F.col(f"w.{c}").alias(c) for c in TARGET_COLUMNS]))
+                .select(*[F.col(f"w.{c}").alias(c) for c in columns]))
 
 
 def load_counts(submitted: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ while quarantined).
 The table is maintained incrementally: only keys that a re-judged file
 contributes now or contributed before can change. For those keys the winner
 is recomputed from the current contributions of every file (greatest file
-name wins), stamped with the batch's time and written as the batch's delta;
-the current table is the starting table overlaid with each key's latest
-delta. Epoch writes are exactly-once and the checkpoint
+name wins) and written as the batch's delta; the current table is the starting
+table overlaid with each key's latest delta. A winner carries the time of the
+batch that made it win, and keeps it while its file and values stay the same.
+All outputs of a batch count together once it has finished, and the checkpoint
 makes a restart resume at the first unfinished batch.
 """
 
@@ -25,8 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import conform as C
-from ..operators.upsert import stamp
-from ..schemas import CSV_LINES, KEY, PRICE_TABLE_COLUMNS
+from ..schemas import BAR_VALUE_COLUMNS, CSV_LINES, KEY, PRICE_TABLE_COLUMNS
 from ..session import utc_now
 from . import epochs as E
 
@@ -37,6 +37,7 @@ JUDGED_SCHEMA = "file_name string, epoch bigint"
 LINE_BUCKETS = 64
 STORED_LINES = "file_name string, line_no int, line string, bucket int"
 REJECT_SCHEMA = "file_name string, line_no int, reason string, epoch bigint"
+TABLE_SCHEMA = f"{E.DELTA_SCHEMA}, file_name string"
 
 
 def read_csv_line_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -55,50 +56,54 @@ def _current(df: DataFrame, judged: DataFrame) -> DataFrame:
     return df.join(latest, ["file_name", "epoch"], "left_semi")
 
 
-def load_batch(batch: DataFrame, epoch_id: int, start: DataFrame, state_dir: str,
-               now: dt.datetime | None = None) -> None:
-    spark = batch.sparkSession
-    now = now or utc_now()
-    bucket = E.hash_bucket(F.col("file_name"), LINE_BUCKETS)
-    E.write_bucketed_epoch(batch.select("*", bucket), f"{state_dir}/lines", epoch_id)
-    files = batch.select("file_name").distinct()
-    buckets = [r.bucket for r in batch.select(bucket).distinct().collect()]
-    lines = (E.read_epochs(spark, f"{state_dir}/lines", STORED_LINES).where(F.col("bucket").isin(buckets))
+def load_batch(batch: DataFrame, batch_id: int, state_dir: str, now: dt.datetime | None = None) -> None:
+    """Judge the files that received lines anew and record the winners of the keys this can change."""
+    epoch = E.Epoch(batch.sparkSession, state_dir, batch_id)
+    if epoch.finished:
+        return
+    received = epoch.write("lines", E.clustered(batch.select("*", E.hash_bucket(F.col("file_name"), LINE_BUCKETS)),
+                                                "bucket", "file_name", "line_no"))
+    number = F.lit(batch_id).cast("long").alias("epoch")
+    files = epoch.write("judged", received.select("file_name").distinct().select("file_name", number)).select("file_name")
+    buckets = [r.bucket for r in received.select("bucket").distinct().collect()]
+    lines = (epoch.read("lines", STORED_LINES).where(F.col("bucket").isin(buckets))
              .select(*CSV_LINES.fieldNames()).join(files, "file_name", "left_semi")
              .dropDuplicates(["file_name", "line_no"]))
     parsed = C.parse_lines(lines)
     kept = C.kept_rows(parsed)
     submitted = C.submitted_rows(kept, C.quarantined_files(kept))
-    epoch = F.lit(epoch_id).cast("long").alias("epoch")
-    E.write_epoch(submitted.select("file_name", *C.TARGET_COLUMNS, epoch), f"{state_dir}/contributions", epoch_id)
-    E.write_epoch(C.rejects(parsed).select("*", epoch), f"{state_dir}/rejects", epoch_id)
-    E.write_epoch(files.select("file_name", epoch), f"{state_dir}/judged", epoch_id)
-
-    judged = E.read_epochs(spark, f"{state_dir}/judged", JUDGED_SCHEMA)
-    contributions = E.read_epochs(spark, f"{state_dir}/contributions", CONTRIBUTION_SCHEMA)
-    affected = (contributions.join(files, "file_name", "left_semi").select(*KEY).distinct())
-    current = _current(contributions, judged).join(affected, KEY, "left_semi")
-    winners = stamp(C.last_file_wins(current), now)
-    delta = (affected.join(winners, KEY, "left")
-             .select(*PRICE_TABLE_COLUMNS, F.col("ingested_at").isNotNull().alias("present"), epoch))
-    E.write_epoch(delta, f"{state_dir}/table", epoch_id)
+    epoch.write("contributions", submitted.select("file_name", *C.TARGET_COLUMNS, number))
+    epoch.write("rejects", C.rejects(parsed).select("*", number))
+
+    contributions = epoch.read("contributions", CONTRIBUTION_SCHEMA)
+    affected = contributions.join(files, "file_name", "left_semi").select(*KEY).distinct()
+    current = _current(contributions, epoch.read("judged", JUDGED_SCHEMA)).join(affected, KEY, "left_semi")
+    compared = [*BAR_VALUE_COLUMNS, "file_name"]
+    before = (epoch.read("table", TABLE_SCHEMA).groupBy(*KEY)
+              .agg(F.max_by(F.struct("ingested_at", *compared), "epoch").alias("before")))
+    same = F.forall(F.array(*[F.col(c).eqNullSafe(F.col(f"before.{c}")) for c in compared]), lambda equal: equal)
+    present = F.col("file_name").isNotNull()
+    applied = F.when(same, F.col("before.ingested_at")).otherwise(F.lit(now or utc_now()).cast("timestamp_ntz"))
+    rows = affected.join(C.last_file_wins(current, "file_name"), KEY, "left").join(before, KEY, "left")
+    delta = rows.withColumn("ingested_at", F.when(present, applied))
+    epoch.write("table", delta.select(*PRICE_TABLE_COLUMNS, present.alias("present"), number, "file_name"))
+    epoch.finish()
 
 
 def current_table(spark: SparkSession, start: DataFrame, state_dir: str) -> DataFrame:
     """The starting table overlaid with each key's latest recorded winner."""
-    return E.overlay(start, E.read_epochs(spark, f"{state_dir}/table", E.DELTA_SCHEMA))
+    return E.overlay(start, E.read_output(spark, state_dir, "table", E.DELTA_SCHEMA))
 
 
 def current_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rejected lines of every file, from each file's latest judgement."""
-    judged = E.read_epochs(spark, f"{state_dir}/judged", JUDGED_SCHEMA)
-    rejects = E.read_epochs(spark, f"{state_dir}/rejects", REJECT_SCHEMA)
-    return _current(rejects, judged).drop("epoch")
+    judged = E.read_output(spark, state_dir, "judged", JUDGED_SCHEMA)
+    return _current(E.read_output(spark, state_dir, "rejects", REJECT_SCHEMA), judged).drop("epoch")
 
 
 def run_csv_load_stream(spark: SparkSession, source: DataFrame, start: DataFrame, state_dir: str) -> DataFrame:
     query = (source.writeStream
-             .foreachBatch(lambda df, eid: load_batch(df, eid, start, state_dir))
+             .foreachBatch(lambda df, batch_id: load_batch(df, batch_id, state_dir))
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -1,15 +1,21 @@
-"""Exactly-once epoch outputs for ``foreachBatch`` streams.
-
-Each micro-batch writes its output to ``<folder>/epoch=<id>/attempt=<uuid>``.
-An attempt counts once its write has committed; if an epoch is replayed after
-a failure, a second attempt may commit too, and readers take only the first
-committed attempt of each epoch. Nothing is ever deleted or overwritten, so a
-restart from the stream checkpoint neither loses nor repeats rows.
+"""Exactly-once outputs of ``foreachBatch`` streams.
+
+An epoch is one step of a stream's stored state, usually one micro-batch. All
+outputs of one try at it go below ``<root>/epochs/<number>/<attempt>``, and a
+marker in ``<root>/finished``, written last, makes them count together. A stop
+at any write leaves an attempt without a marker: readers ignore it, and the
+replayed batch makes a new one. The replay of a finished epoch does nothing.
+Nothing is ever deleted or overwritten, so a restart from the stream checkpoint
+neither loses nor repeats rows.
+
+The marker's name tells the epoch, the attempt and its outputs, so one listing
+of one folder finds all that counts.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -28,61 +34,76 @@ def hash_bucket(col, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def write_bucketed_epoch(df: DataFrame, folder: str, epoch_id: int, files: int = 8) -> str:
-    """Write an epoch's rows (with a ``bucket`` column) in sorted bucket ranges.
+def clustered(df: DataFrame, *by: str) -> DataFrame:
+    """Rows in sorted ranges of ``by``, the bucket first.
 
     Each file then covers a narrow range of buckets, so a later filter on
-    ``bucket`` skips files and row groups through Parquet statistics.
+    ``bucket`` skips files and row groups through Parquet statistics. The finer
+    columns split a bucket with many rows over several tasks.
     """
-    return write_epoch(df.repartitionByRange(files, "bucket").sortWithinPartitions("bucket"), folder, epoch_id)
+    return df.repartitionByRange(*by).sortWithinPartitions(*by)
 
 
-def epoch_path(folder: str, epoch_id: int) -> str:
-    return f"{folder}/epoch={epoch_id:012d}"
+@dataclass(frozen=True)
+class Finished:
+    """An epoch whose outputs count."""
+    number: int
+    path: str
+    outputs: frozenset[str]
 
 
-def write_epoch(df: DataFrame, folder: str, epoch_id: int, partition_by: list[str] | None = None) -> str:
-    """Write one epoch's output to a fresh attempt folder and return its path."""
-    path = f"{epoch_path(folder, epoch_id)}/attempt={uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def finished(spark: SparkSession, root: str) -> list[Finished]:
+    """All finished epochs, oldest first."""
+    folder, fs = tables._fs(spark, f"{root}/finished")
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        number, attempt, *outputs = status.getPath().getName().split("-")
+        found.append(Finished(int(number), f"{root}/epochs/{number}/{attempt}", frozenset(outputs)))
+    return sorted(found, key=lambda e: e.number)
 
 
-def committed_epochs(spark: SparkSession, folder: str) -> list[str]:
-    """The first committed attempt of every epoch, in epoch order."""
-    out = []
-    for epoch_dir in sorted(_children(spark, folder)):
-        attempts = tables.committed_children(spark, epoch_dir)
-        if attempts:
-            out.append(attempts[0])
-    return out
+def read_paths(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """One scan over many folders, which keeps the plan the same size however many epochs exist."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _children(spark: SparkSession, folder: str) -> list[str]:
-    hpath, fs = tables._fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return [str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory()]
+def read_output(spark: SparkSession, root: str, output: str, schema: str, last: bool = False) -> DataFrame:
+    """An output of every finished epoch, or of the last one only (empty when there is none)."""
+    paths = [f"{e.path}/{output}" for e in finished(spark, root) if output in e.outputs]
+    return read_paths(spark, paths[-1:] if last else paths, schema)
 
 
-def read_epochs(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Every epoch's committed output as one scan (empty with ``schema`` when none).
+class Epoch:
+    """One try at an epoch: it sees the outputs of earlier epochs and its own."""
 
-    One multi-path scan keeps the plan the same size however many epochs exist.
-    """
-    paths = committed_epochs(spark, folder)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    def __init__(self, spark: SparkSession, root: str, number: int):
+        self.spark, self.root, self.number = spark, root, number
+        done = finished(spark, root)
+        self.earlier = [e for e in done if e.number < number]
+        self.finished = any(e.number == number for e in done)
+        self.attempt = uuid.uuid4().hex
+        self.path = f"{root}/epochs/{number:018d}/{self.attempt}"
+        self.outputs: list[str] = []
+
+    def write(self, output: str, df: DataFrame) -> DataFrame:
+        """Store an output and return a scan of it."""
+        written = tables.write_parquet(df, f"{self.path}/{output}")
+        self.outputs.append(output)
+        return written
+
+    def read(self, output: str, schema: str) -> DataFrame:
+        paths = [f"{e.path}/{output}" for e in self.earlier if output in e.outputs]
+        return read_paths(self.spark, paths + [f"{self.path}/{output}"] * (output in self.outputs), schema)
 
+    def has_earlier(self, output: str) -> bool:
+        return any(output in e.outputs for e in self.earlier)
 
-def latest_epoch(spark: SparkSession, folder: str, schema) -> DataFrame | None:
-    """The most recent epoch's committed output, or None before the first epoch."""
-    paths = committed_epochs(spark, folder)
-    return spark.read.schema(schema).parquet(paths[-1]) if paths else None
+    def finish(self) -> None:
+        """Make all outputs count."""
+        marker, fs = tables._fs(self.spark, f"{self.root}/finished/{'-'.join([f'{self.number:018d}', self.attempt, *self.outputs])}")
+        fs.create(marker, False).close()
 
 
 def overlay(stored: DataFrame, deltas: DataFrame) -> DataFrame:

@@ -39,12 +39,12 @@ def run_stream_merge_vendor_bars(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_stream_moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, _ = _merge(spark, tables_dir)
-    return V.current_mart(spark, state.moving_averages, V.MA_SCHEMA)
+    return V.current_mart(spark, state, "mart_moving_averages")
 
 
 def run_stream_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, _ = _merge(spark, tables_dir)
-    return V.current_mart(spark, state.volatility, V.VOL_SCHEMA)
+    return V.current_mart(spark, state, "mart_volatility")
 
 
 def run_stream_top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def run_stream_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame
     stg = M.stg_stock_prices(table)
     fact = M.fact_stock_prices(stg)
     relations = {"raw": table, "stg_stock_prices": stg, "fact_stock_prices": fact,
-                 "mart_moving_averages": V.current_mart(spark, state.moving_averages, V.MA_SCHEMA),
-                 "mart_volatility": V.current_mart(spark, state.volatility, V.VOL_SCHEMA),
+                 "mart_moving_averages": V.current_mart(spark, state, "mart_moving_averages"),
+                 "mart_volatility": V.current_mart(spark, state, "mart_volatility"),
                  "mart_performance_comparison": M.mart_performance_comparison(fact)}
     return run_checks(relations, tables.watchlist(spark, tables_dir).select("ticker"))
 

@@ -34,11 +34,14 @@ def fetch_tally(log: DataFrame) -> DataFrame:
 
 def run_fetch_status_stream(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
     """Keep the tally current over everything available; return the latest tally."""
-    out = f"{state_dir}/fetch_status"
-    query = (fetch_tally(source).writeStream.outputMode("complete")
-             .foreachBatch(lambda df, eid: E.write_epoch(df, out, eid))
+    def keep(tally: DataFrame, batch_id: int) -> None:
+        epoch = E.Epoch(tally.sparkSession, state_dir, batch_id)
+        if not epoch.finished:
+            epoch.write("tally", tally)
+            epoch.finish()
+
+    query = (fetch_tally(source).writeStream.outputMode("complete").foreachBatch(keep)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = E.latest_epoch(spark, out, STATUS_SCHEMA)
-    return latest if latest is not None else spark.createDataFrame([], STATUS_SCHEMA)
+    return E.read_output(spark, state_dir, "tally", STATUS_SCHEMA, last=True)

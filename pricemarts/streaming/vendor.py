@@ -1,20 +1,20 @@
 """Vendor bars as a stream: standardisation and a continuously merged price table.
 
-Whether a download is usable depends on all of its rows, and its rows may
-arrive over several micro-batches, late, or out of order. So each batch
-stores two durable outputs: the standardised candidate rows of 'ok' downloads
-and partial per-download statistics. Usability is always decided from the sum
-of the statistics seen so far, never from one batch.
-
-The merged price table is maintained incrementally: a batch can change the
-winner only of keys held by downloads that received rows in that batch. Those
-keys are recomputed from every stored candidate of theirs (latest usable
-download wins) and written as that batch's delta; the current table is the
-stored table overlaid with each key's latest delta. The per-ticker marts are
-recomputed for the tickers of the changed keys only, again as deltas. Each
-batch therefore writes in proportion to what it changes, not to the table.
-Every output is an exactly-once epoch write (see ``epochs``), and a restart
-from the stream checkpoint resumes at the first unfinished batch.
+Whether a download is usable depends on all of its rows and on its entry in the
+fetch log. Rows may arrive over several micro-batches, late, or before the
+entry. So each batch stores the standardised rows of every download, whatever
+the log says, and partial per-download statistics. Usability is always decided
+from the sum of the statistics and the log as it is then, never from one batch.
+
+The merged price table is maintained incrementally: a step can change the
+winner only of keys held by downloads that received rows or whose usability
+changed. Those keys are recomputed from every stored candidate of theirs
+(latest usable download wins) and written as the step's delta; the current
+table is the stored table overlaid with each key's latest delta. The per-ticker
+marts are recomputed for the tickers of the changed keys only, again as deltas.
+Each step therefore writes in proportion to what it changes, not to the table.
+All outputs of a step count together once it has finished (see ``epochs``), and
+a restart from the stream checkpoint resumes at the first unfinished batch.
 """
 
 from __future__ import annotations
@@ -27,21 +27,30 @@ from ..functions.text import normalise_ticker
 from ..operators import standardise as S
 from ..plans import marts as M
 from ..plans.refresh import winners_from_bars
-from ..schemas import KEY, PRICE_TABLE_COLUMNS, RAW_VENDOR_BARS, VENDOR_BAR_COLUMNS, VENDOR_BARS
+from ..schemas import KEY, PRICE_TABLE_COLUMNS, RAW_VENDOR_BARS, VENDOR_BAR_COLUMNS
 from . import epochs as E
 
 STATS_SCHEMA = "fetch_id bigint, rows bigint, bad_dates bigint, kept_rows bigint, adj_rows bigint, " \
                "missing_volume_rows bigint"
-MA_SCHEMA = ("date date, ticker string, close decimal(14,4), sma_7d decimal(14,4), sma_30d decimal(14,4), "
-             "sma_90d decimal(14,4), window_30d_rows bigint")
 # Stored candidate rows carry a hash bucket of the ticker and are written in
 # bucket ranges, sorted; Parquet's min/max statistics then let a batch skip
 # the files and row groups of buckets whose tickers it did not touch.
 CANDIDATE_BUCKETS = 64
 CANDIDATE_SCHEMA = ("fetch_id bigint, ticker string, date date, open double, high double, low double, "
                     "close double, adjusted_close double, volume double, bucket int")
-VOL_SCHEMA = ("date date, ticker string, close decimal(14,4), daily_return_pct decimal(24,6), "
-              "volatility_30d_pct double, annualised_volatility_pct double, avg_return_30d_pct decimal(24,6)")
+# Which buckets hold rows of a download, and how each download was last judged.
+HELD_SCHEMA = "fetch_id bigint, bucket int"
+JUDGED_SCHEMA = "fetch_id bigint, usable boolean, epoch bigint"
+MARTS = {
+    "mart_moving_averages": (M.mart_moving_averages,
+                             "date date, ticker string, close decimal(14,4), sma_7d decimal(14,4), sma_30d decimal(14,4), "
+                             "sma_90d decimal(14,4), window_30d_rows bigint"),
+    "mart_volatility": (M.mart_volatility,
+                        "date date, ticker string, close decimal(14,4), daily_return_pct decimal(24,6), "
+                        "volatility_30d_pct double, annualised_volatility_pct double, avg_return_30d_pct decimal(24,6)"),
+}
+# Batches are numbered in these steps, which leaves room for steps between them.
+BATCH_STEP = 1_000_000
 
 
 def read_vendor_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -57,119 +66,114 @@ def read_vendor_stream(spark: SparkSession, source_dir: str, glob: str | None =
 
 @dataclass
 class VendorState:
-    """Folders of one stream's durable state."""
+    """Folder of one stream's durable state."""
     root: str
 
-    @property
-    def candidates(self) -> str:
-        return f"{self.root}/candidates"
-
-    @property
-    def stats(self) -> str:
-        return f"{self.root}/download_stats"
-
-    @property
-    def table(self) -> str:
-        return f"{self.root}/price_table"
-
-    @property
-    def moving_averages(self) -> str:
-        return f"{self.root}/mart_moving_averages"
-
-    @property
-    def volatility(self) -> str:
-        return f"{self.root}/mart_volatility"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
 
-def store_batch(batch: DataFrame, epoch_id: int, fetch_log: DataFrame, state: VendorState) -> DataFrame:
-    """Store a batch's candidate rows and partial download statistics; return the statistics."""
-    ok_ids = fetch_log.where(F.col("status") == "ok").select("fetch_id")
-    rows = (S.standardise_rows(batch).where(F.col("date").isNotNull())
-            .join(ok_ids, "fetch_id", "left_semi").select(*VENDOR_BAR_COLUMNS, bucket_of(F.col("ticker"))))
-    stats_path = E.write_epoch(S.download_stats(batch), state.stats, epoch_id)
-    E.write_bucketed_epoch(rows, state.candidates, epoch_id)
-    return batch.sparkSession.read.parquet(stats_path)
+def store_rows(batch: DataFrame, epoch: E.Epoch) -> DataFrame:
+    """Store a batch's standardised rows and partial download statistics; return the statistics."""
+    bucket = E.hash_bucket(F.col("ticker"), CANDIDATE_BUCKETS)
+    rows = S.standardise_rows(batch).where(F.col("date").isNotNull()).select(*VENDOR_BAR_COLUMNS, bucket)
+    written = epoch.write("candidates", E.clustered(rows, "bucket", "ticker", "date"))
+    epoch.write("held", written.select("fetch_id", "bucket").distinct())
+    return epoch.write("stats", S.download_stats(batch))
 
 
-def bucket_of(ticker) -> F.Column:
-    return E.hash_bucket(ticker, CANDIDATE_BUCKETS)
-
-
-def candidates_of(spark: SparkSession, state: VendorState, buckets: list[int] | None = None) -> DataFrame:
-    """Stored candidate rows, optionally only those of some buckets (skipped at the scan)."""
-    rows = E.read_epochs(spark, state.candidates, CANDIDATE_SCHEMA)
-    if buckets is not None:
-        rows = rows.where(F.col("bucket").isin(buckets))
-    return rows.drop("bucket")
-
-
-def current_downloads(spark: SparkSession, fetch_log: DataFrame, state: VendorState) -> DataFrame:
-    stats = S.combine_stats(E.read_epochs(spark, state.stats, STATS_SCHEMA))
-    return S.classify_downloads(stats, fetch_log)
+def store_batch(batch: DataFrame, batch_id: int, state: VendorState) -> None:
+    epoch = E.Epoch(batch.sparkSession, state.root, batch_id * BATCH_STEP)
+    if not epoch.finished:
+        store_rows(batch, epoch)
+        epoch.finish()
 
 
 def standardised_so_far(spark: SparkSession, fetch_log: DataFrame, state: VendorState) -> DataFrame:
     """Standardised rows of every download that is usable given all rows seen so far."""
-    dl = current_downloads(spark, fetch_log, state)
-    rows = candidates_of(spark, state)
-    return rows.join(dl.where("usable").select("fetch_id"), "fetch_id", "left_semi")
+    stats = S.combine_stats(E.read_output(spark, state.root, "stats", STATS_SCHEMA))
+    usable = S.classify_downloads(stats, fetch_log).where("usable").select("fetch_id")
+    rows = E.read_output(spark, state.root, "candidates", CANDIDATE_SCHEMA).drop("bucket")
+    return rows.join(usable, "fetch_id", "left_semi")
 
 
-def merge_batch(batch: DataFrame, epoch_id: int, fetch_log: DataFrame, stored: DataFrame,
+def merge_batch(batch: DataFrame, batch_id: int, fetch_log: DataFrame, stored: DataFrame,
                 state: VendorState, refresh_marts: bool = True) -> None:
-    """Store the batch, then record the new winners of the keys it can change (and marts).
-
-    Only the affected keys are written, each with a presence flag: a key whose
+    """Store the batch, then record the new winners of the keys it can change (and marts)."""
+    epoch = E.Epoch(batch.sparkSession, state.root, batch_id * BATCH_STEP)
+    if not epoch.finished:
+        stats = store_rows(batch, epoch)
+        record_changes(epoch, stats.select("fetch_id"), fetch_log, stored, refresh_marts)
+        epoch.finish()
+
+
+def catch_up(spark: SparkSession, fetch_log: DataFrame, stored: DataFrame, state: VendorState,
+             refresh_marts: bool = True) -> None:
+    """Record what changed in the fetch log alone, such as entries that came after their rows."""
+    done = E.finished(spark, state.root)
+    if done:
+        epoch = E.Epoch(spark, state.root, done[-1].number + 1)
+        nothing = spark.createDataFrame([], "fetch_id bigint")
+        if record_changes(epoch, nothing, fetch_log, stored, refresh_marts):
+            epoch.finish()
+
+
+def record_changes(epoch: E.Epoch, received: DataFrame, fetch_log: DataFrame, stored: DataFrame,
+                   refresh_marts: bool) -> bool:
+    """Write the winners of all keys of downloads that received rows or are judged anew.
+
+    Only these keys are written, each with a presence flag: a key whose
     downloads all became unusable is recorded as absent, so the stored row
-    shows through again.
+    shows through again. Returns False if there is no such download.
     """
-    spark = batch.sparkSession
-    stats = store_batch(batch, epoch_id, fetch_log, state)
-    dl = current_downloads(spark, fetch_log, state)
-    buckets = [r.bucket for r in batch.select(bucket_of(F.upper("symbol"))).distinct().collect()]
-    candidates = candidates_of(spark, state, buckets)
-    touched = candidates.join(stats.select("fetch_id"), "fetch_id", "left_semi")
-    affected = touched.select(*KEY).distinct()
+    number = F.lit(epoch.number).cast("long").alias("epoch")
+    dl = S.classify_downloads(S.combine_stats(epoch.read("stats", STATS_SCHEMA)), fetch_log)
+    before = epoch.read("judged", JUDGED_SCHEMA).groupBy("fetch_id").agg(F.max_by("usable", "epoch").alias("was_usable"))
+    judged = (dl.select("fetch_id", "usable").join(before, "fetch_id", "left")
+              .join(received.withColumn("received", F.lit(True)), "fetch_id", "left")
+              .where(F.col("received").isNotNull() | (F.col("usable") != F.coalesce("was_usable", F.lit(False)))))
+    touched = epoch.write("judged", judged.select("fetch_id", "usable", number))
+    if touched.isEmpty():
+        return False
+    held = epoch.read("held", HELD_SCHEMA).join(touched, "fetch_id", "left_semi")
+    buckets = [r.bucket for r in held.select("bucket").distinct().collect()]
+    candidates = epoch.read("candidates", CANDIDATE_SCHEMA).where(F.col("bucket").isin(buckets)).drop("bucket")
+    affected = candidates.join(touched, "fetch_id", "left_semi").select(*KEY).distinct()
     winners = winners_from_bars(candidates.join(affected, KEY, "left_semi"), dl)
     delta = (affected.join(winners, KEY, "left")
-             .select(*PRICE_TABLE_COLUMNS, F.col("ingested_at").isNotNull().alias("present"),
-                     F.lit(epoch_id).cast("long").alias("epoch")))
-    E.write_epoch(delta, state.table, epoch_id)
+             .select(*PRICE_TABLE_COLUMNS, F.col("ingested_at").isNotNull().alias("present"), number))
+    changed = epoch.write("table", delta)
     if refresh_marts:
-        tickers = affected.select(normalise_ticker(F.col("ticker")).alias("ticker")).distinct()
-        refresh_ticker_marts(current_table(spark, stored, state), tickers, epoch_id, state)
+        table = E.overlay(stored, epoch.read("table", E.DELTA_SCHEMA))
+        refresh_ticker_marts(table, changed.select(normalise_ticker(F.col("ticker")).alias("ticker")).distinct(), epoch)
+    return True
 
 
-def refresh_ticker_marts(table: DataFrame, tickers: DataFrame, epoch_id: int, state: VendorState) -> None:
+def refresh_ticker_marts(table: DataFrame, tickers: DataFrame, epoch: E.Epoch) -> None:
     """Recompute the per-ticker marts of ``tickers`` (every ticker the first time).
 
-    The rows go out with the epoch, and so does the list of tickers they
-    cover: a ticker's current rows are those of the last epoch that listed it,
-    so a ticker left without rows cannot keep stale ones.
+    The list of tickers goes out with the rows: a ticker's current rows are
+    those of the last epoch that listed it, so a ticker left without rows
+    cannot keep stale ones.
     """
-    spark = table.sparkSession
     stg = M.stg_stock_prices(table)
-    if not E.committed_epochs(spark, f"{state.moving_averages}/tickers"):
-        tickers = stg.select("ticker").distinct()
-    else:
+    if epoch.has_earlier("mart_tickers"):
         stg = stg.join(tickers, "ticker", "left_semi")
+    else:
+        tickers = stg.select("ticker").distinct()
     fact = M.fact_stock_prices(stg)
-    epoch = F.lit(epoch_id).cast("long").alias("epoch")
-    for folder, builder in ((state.moving_averages, M.mart_moving_averages),
-                            (state.volatility, M.mart_volatility)):
-        E.write_epoch(builder(fact).select("*", epoch), f"{folder}/rows", epoch_id)
-        E.write_epoch(tickers.select("ticker", epoch), f"{folder}/tickers", epoch_id)
+    number = F.lit(epoch.number).cast("long").alias("epoch")
+    for name, (builder, _) in MARTS.items():
+        epoch.write(name, builder(fact).select("*", number))
+    epoch.write("mart_tickers", tickers.select("ticker", number))
 
 
 def run_standardise_stream(spark: SparkSession, source: DataFrame, fetch_log: DataFrame,
                            state: VendorState) -> DataFrame:
     """Run the standardising stream over everything available; return the rows so far."""
     query = (source.writeStream
-             .foreachBatch(lambda df, eid: store_batch(df, eid, fetch_log, state))
+             .foreachBatch(lambda df, batch_id: store_batch(df, batch_id, state))
              .option("checkpointLocation", state.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -180,22 +184,22 @@ def run_merge_stream(spark: SparkSession, source: DataFrame, fetch_log: DataFram
                      state: VendorState, refresh_marts: bool = True) -> DataFrame:
     """Run the merging stream over everything available; return the current table."""
     query = (source.writeStream
-             .foreachBatch(lambda df, eid: merge_batch(df, eid, fetch_log, stored, state, refresh_marts))
+             .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, fetch_log, stored, state, refresh_marts))
              .option("checkpointLocation", state.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    catch_up(spark, fetch_log, stored, state, refresh_marts)
     return current_table(spark, stored, state)
 
 
 def current_table(spark: SparkSession, stored: DataFrame, state: VendorState) -> DataFrame:
     """Stored rows overlaid with each key's latest recorded winner."""
-    return E.overlay(stored, E.read_epochs(spark, state.table, E.DELTA_SCHEMA))
+    return E.overlay(stored, E.read_output(spark, state.root, "table", E.DELTA_SCHEMA))
 
 
-def current_mart(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def current_mart(spark: SparkSession, state: VendorState, name: str) -> DataFrame:
     """Each ticker's rows from the last epoch that recomputed it."""
-    marks = E.read_epochs(spark, f"{folder}/tickers", "ticker string, epoch bigint")
+    marks = E.read_output(spark, state.root, "mart_tickers", "ticker string, epoch bigint")
     latest = marks.groupBy("ticker").agg(F.max("epoch").alias("epoch"))
-    rows = E.read_epochs(spark, f"{folder}/rows", f"{schema}, epoch bigint")
-    columns = [c for c in rows.columns if c != "epoch"]
-    return rows.join(latest, ["ticker", "epoch"], "left_semi").select(*columns)
+    rows = E.read_output(spark, state.root, name, f"{MARTS[name][1]}, epoch bigint")
+    return rows.join(latest, ["ticker", "epoch"], "left_semi").select([c for c in rows.columns if c != "epoch"])

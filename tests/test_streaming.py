@@ -1,5 +1,6 @@
 """Streams end where the batch jobs end, whatever the arrival order and restarts."""
 
+import datetime as dt
 import os
 import time
 
@@ -12,6 +13,7 @@ from pricemarts.operators.upsert import upsert
 from pricemarts.plans import load as L
 from pricemarts.plans import marts as M
 from pricemarts.plans import refresh as RF
+from pricemarts.schemas import CSV_LINES
 from pricemarts.sources import tables
 from pricemarts.streaming import csv_load, status
 from pricemarts.streaming import vendor as V
@@ -71,8 +73,8 @@ def test_merge_stream_with_restart_equals_replay(spark, sf0001, vendor_files, tm
     want = upsert(stored, RF.replay_winners(vendor, S.downloads(vendor, log)))
     same_rows(got, want)
     fact = M.fact_stock_prices(M.stg_stock_prices(want))
-    same_rows(V.current_mart(spark, state.moving_averages, V.MA_SCHEMA), M.mart_moving_averages(fact))
-    same_rows(V.current_mart(spark, state.volatility, V.VOL_SCHEMA), M.mart_volatility(fact))
+    same_rows(V.current_mart(spark, state, "mart_moving_averages"), M.mart_moving_averages(fact))
+    same_rows(V.current_mart(spark, state, "mart_volatility"), M.mart_volatility(fact))
 
 
 def test_fetch_status_stream(spark, sf0001, tmp_path):
@@ -104,3 +106,53 @@ def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     for name in ("vendor_bars", "fetch_log"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     assert jobs.run_stream_standardise_vendor_bars(spark, str(tmp_path)).count() == jobs.run_stream_standardise_vendor_bars(spark, sf0001).count() > 0
+
+
+def test_bars_that_land_before_their_log_entry(spark, sf0001, tmp_path):
+    table = pq.read_table(f"{sf0001}/vendor_bars.parquet")
+    land(table, str(tmp_path / "bars"), "vendor_bars", [list(range(table.num_rows))])
+    log, stored = tables.fetch_log(spark, sf0001), tables.price_history(spark, sf0001)
+    late = log.where("status = 'ok'").orderBy("fetched_at").first().fetch_id
+    state = V.VendorState(str(tmp_path / "state"))
+    run = lambda known: V.run_merge_stream(spark, V.read_vendor_stream(spark, str(tmp_path / "bars")), known, stored, state)
+    run(log.where(f"fetch_id != {late}"))
+    got = run(log)  # no new bars, only the entry
+    vendor = tables.vendor_bars(spark, sf0001)
+    same_rows(got, upsert(stored, RF.replay_winners(vendor, S.downloads(vendor, log))))
+    same_rows(V.standardised_so_far(spark, log, state), S.usable_bars(vendor, S.downloads(vendor, log)))
+
+
+@pytest.mark.parametrize("stop_at", ["table", "mart_tickers"])
+def test_a_stop_inside_the_first_batch_loses_nothing(spark, sf0001, tmp_path, monkeypatch, stop_at):
+    log, stored = tables.fetch_log(spark, sf0001), tables.price_history(spark, sf0001)
+    vendor = tables.vendor_bars(spark, sf0001).where("upper(symbol) < 'M'")
+    state = V.VendorState(str(tmp_path / "state"))
+    write = V.E.Epoch.write
+
+    def stopping(self, output, df):
+        if output == stop_at:
+            raise RuntimeError("stopped for the test")
+        return write(self, output, df)
+
+    monkeypatch.setattr(V.E.Epoch, "write", stopping)
+    with pytest.raises(RuntimeError):
+        V.merge_batch(vendor, 0, log, stored, state)
+    monkeypatch.setattr(V.E.Epoch, "write", write)
+    V.merge_batch(vendor, 0, log, stored, state)
+    V.merge_batch(vendor, 0, log, stored, state)  # a replay of a finished batch
+    want = upsert(stored, RF.replay_winners(vendor, S.downloads(vendor, log)))
+    same_rows(V.current_table(spark, stored, state), want)
+    same_rows(V.current_mart(spark, state, "mart_volatility"), M.mart_volatility(M.fact_stock_prices(M.stg_stock_prices(want))))
+
+
+def test_csv_stream_keeps_the_time_of_unchanged_winners(spark, make_prices, tmp_path):
+    """File contents are made up for the test."""
+    lines = lambda name, close: spark.createDataFrame([(name, 1, "date,ticker,close"), (name, 2, f"2024-01-02,AAA,{close}")], CSV_LINES)
+    first, second, third = (dt.datetime(2025, 7, d) for d in (1, 2, 3))
+    state, start = str(tmp_path), make_prices([("ZZZ", "2024-01-02", 5, 5, 5, 5)])
+    stamps = []
+    for k, (batch, now) in enumerate([(lines("m.csv", 3), first), (lines("a.csv", 4), second), (lines("z.csv", 3), third)]):
+        csv_load.load_batch(batch, k, state, now)
+        row = csv_load.current_table(spark, start, state).where("ticker = 'AAA'").first()
+        stamps.append((int(row.close), row.ingested_at))
+    assert stamps == [(3, first), (3, first), (3, third)]
