@@ -9,8 +9,9 @@ written to a new location, never over the table it reads.
 The resumable variant splits the files, in name order, into steps. Each step's
 winning rows are written as a committed delta; a stopped load restarts after
 its last committed delta. The merged table is written once, after all deltas
-exist, so no partly loaded table is ever exposed. Because later steps hold
-later file names, "highest step wins" is the same rule as "last file wins".
+exist, so no partly loaded table is ever exposed. Files that landed since the
+first run get steps of their own. Deltas keep the file name, so the greatest
+one wins a shared key whatever the order of steps.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import conform as C
 from ..operators.ordering import sequential_position
 from ..operators.upsert import stamp, upsert
-from ..schemas import KEY, empty_price_table
+from ..schemas import BAR_VALUE_COLUMNS, KEY, empty_price_table
 from ..session import new_run_dir, utc_now
 from ..sources import tables
 
@@ -62,6 +63,23 @@ def step_plan(lines: DataFrame, files_per_step: int) -> DataFrame:
     return ordered.select("file_name", F.floor((F.col("_n") - 1) / files_per_step).cast("int").alias("step"))
 
 
+def _plan(spark: SparkSession, lines: DataFrame, state_dir: str, files_per_step: int | None, steps: int) -> DataFrame:
+    """The recorded steps of all files; files without one are added behind the last step."""
+    files, first = lines.select("file_name").distinct(), 0
+    recorded = tables.committed_children(spark, f"{state_dir}/plan")
+    if recorded:
+        known = spark.read.parquet(*recorded)
+        files = files.join(known, "file_name", "left_anti")
+        first = known.agg(F.coalesce(F.max("step") + 1, F.lit(0))).first()[0]
+    count = files.count()
+    if count or not recorded:
+        path = f"{state_dir}/plan/attempt={uuid.uuid4().hex}"
+        added = step_plan(files, files_per_step or max(1, -(-count // steps)))
+        tables.write_parquet(added.withColumn("step", F.col("step") + first), path)
+        recorded.append(path)
+    return spark.read.parquet(*recorded)
+
+
 def _first_committed(spark: SparkSession, folder: str) -> str | None:
     done = tables.committed_children(spark, folder)
     return done[0] if done else None
@@ -73,22 +91,15 @@ def load_resumable(spark: SparkSession, lines: DataFrame, target: DataFrame | No
     """Load in committed steps; a rerun with the same ``state_dir`` resumes.
 
     Files are split in name order into ``steps`` steps (or steps of
-    ``files_per_step`` files). The split is recorded on the first run and
-    reused by every restart. ``max_steps`` bounds the steps applied by this
+    ``files_per_step`` files). The split is recorded and reused by every
+    restart; files that landed since get further steps. ``max_steps`` bounds the steps applied by this
     call; when it stops the load early the call returns None and a later
     call continues. Every write goes to a fresh attempt folder and counts only
     once committed, so an interrupted write is ignored rather than cleaned up.
     """
     now = now or utc_now()
     target = target if target is not None else empty_price_table(spark)
-    plan_path = _first_committed(spark, f"{state_dir}/plan")
-    if plan_path is None:
-        if files_per_step is None:
-            files = lines.select("file_name").distinct().count()
-            files_per_step = max(1, -(-files // steps))
-        plan_path = f"{state_dir}/plan/attempt={uuid.uuid4().hex}"
-        tables.write_parquet(step_plan(lines, files_per_step), plan_path)
-    plan = spark.read.parquet(plan_path)
+    plan = _plan(spark, lines, state_dir, files_per_step, steps)
     last_step = plan.agg(F.max("step")).first()[0]
     last_step = -1 if last_step is None else last_step
     run_dir = f"{state_dir}/runs/run={uuid.uuid4().hex}"
@@ -105,16 +116,14 @@ def load_resumable(spark: SparkSession, lines: DataFrame, target: DataFrame | No
             if max_steps is not None and applied >= max_steps:
                 return None
             done = f"{state_dir}/deltas/step={k}/attempt={uuid.uuid4().hex}"
-            batch = stamp(C.last_file_wins(submitted.where(F.col("step") == k)), now)
-            tables.write_parquet(batch.withColumn("step", F.lit(k)), done)
+            batch = C.last_file_wins(submitted.where(F.col("step") == k), "file_name")
+            tables.write_parquet(batch.withColumn("ingested_at", F.lit(now).cast("timestamp_ntz")), done)
             applied += 1
         deltas.append(done)
     root = f"{state_dir}/result/attempt={uuid.uuid4().hex}"
     if deltas:
-        all_deltas = spark.read.parquet(*deltas)
-        latest = Window.partitionBy(*KEY).orderBy(F.col("step").desc())
-        winners = (all_deltas.withColumn("_r", F.row_number().over(latest))
-                   .where(F.col("_r") == 1).drop("_r", "step"))
+        winner = F.max_by(F.struct(*BAR_VALUE_COLUMNS, "ingested_at"), "file_name")
+        winners = spark.read.parquet(*deltas).groupBy(*KEY).agg(winner.alias("w")).select(*KEY, "w.*")
     else:
         winners = stamp(empty_price_table(spark), now)
     table = tables.write_price_table(upsert(target, winners), f"{root}/price_table")

@@ -122,6 +122,15 @@ def test_resumed_load_equals_one_load(spark, lines, make_prices, per_step, tmp_p
     assert final.table.where("ticker = 'ZZZ'").first().ingested_at == OLD
 
 
+def test_resumed_load_takes_in_files_that_landed_since(spark, lines, make_prices, tmp_path):
+    stored = make_prices([("ZZZ", "2024-01-02", 5, 5, 5, 5)])
+    early = lines.where("file_name in ('b.csv', 'd.csv')")  # a.csv comes later but loses its shared key to b.csv
+    assert load_resumable(spark, early, stored, str(tmp_path), now=NOW, files_per_step=1, max_steps=1) is None
+    got = load_resumable(spark, lines, stored, str(tmp_path), now=NOW, files_per_step=1).table
+    whole = load_price_csvs(spark, lines, stored, now=NOW).table
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
 def test_load_into_a_table_created_when_absent(spark, lines, tmp_path):
     from pricemarts.sources.tables import ensure_price_table
     path = str(tmp_path / "prices")
