@@ -15,6 +15,14 @@ def file_key(ticker: Column) -> Column:
     return F.translate(ticker, "-", "_")
 
 
+def unique_file_key(ticker: Column) -> Column:
+    """Like ``file_key``, but no two tickers share a stem: '_', '/' and '%' themselves are escaped."""
+    escaped = ticker
+    for character, code in (("%", "%25"), ("_", "%5F"), ("/", "%2F")):
+        escaped = F.replace(escaped, F.lit(character), F.lit(code))
+    return file_key(escaped)
+
+
 def header_name(name: Column) -> Column:
     """Header cell to column name: trim, lower-case, spaces and hyphens to '_'."""
     return F.translate(F.lower(F.trim(name)), " -", "__")

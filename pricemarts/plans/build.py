@@ -1,8 +1,8 @@
 """Build and check the modelled layer from a version of the price table.
 
 Staging is published as a view. The fact table and the three marts are written
-in full to a fresh folder and published under their names, so a rebuild
-replaces them as a whole and readers never see a partial table. The fact
+in full to a fresh folder, then the catalog's tables of their names point to it, so a
+rebuild replaces them as a whole and readers never see a partial table. The fact
 table is written once, bucketed by ticker, and read by all three marts: the
 per-ticker windows then run on the stored layout without another shuffle,
 and a lost executor recomputes a mart from the stored fact files.
@@ -10,7 +10,6 @@ and a lost executor recomputes a mart from the stored fact files.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,17 +52,10 @@ def build_models(spark: SparkSession, raw: DataFrame, out_dir: str | None = None
     out_dir = out_dir or new_run_dir(spark, "models")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stg = tables.publish(M.stg_stock_prices(raw), "stg_stock_prices")
-    table_name = f"fact_stock_prices_{uuid.uuid4().hex}"
-    fact = tables.write_bucketed(M.fact_stock_prices(stg), f"{out_dir}/fact_stock_prices", table_name,
-                                 by="ticker", buckets=buckets, sort_by=["ticker", "date", "close"])
-    tables.publish(fact, "fact_stock_prices")
-    built = {}
-    for name, builder in MART_BUILDERS.items():
-        if only is not None and name not in only:
-            continue
-        built[name] = tables.publish(
-            tables.write_parquet(builder(fact), f"{out_dir}/{name}", sort_within=["ticker", "date"]),
-            name)
+    fact = tables.replace_table(M.fact_stock_prices(stg), f"{out_dir}/fact_stock_prices", "fact_stock_prices",
+                                sort_by=["ticker", "date", "close"], bucket_by="ticker", buckets=buckets)
+    built = {name: tables.replace_table(builder(fact), f"{out_dir}/{name}", name, sort_by=["ticker", "date"])
+             for name, builder in MART_BUILDERS.items() if only is None or name in only}
     return Models(out_dir, stg, fact, built.get("mart_moving_averages"),
                   built.get("mart_volatility"), built.get("mart_performance_comparison"))
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.text import unique_file_key
 from ..operators import standardise as S
 from ..session import new_run_dir
 from ..sources import landing, tables
@@ -130,7 +131,7 @@ def window_bars(vendor: DataFrame, dl: DataFrame, tickers: DataFrame, as_of, yea
 def land_and_export(spark: SparkSession, bars: DataFrame, dl: DataFrame, root: str,
                     landing_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Land one CSV per ticker and write the series export for ``bars`` (one download each)."""
-    lines = landing.csv_lines(bars, dl)
+    lines = landing.csv_lines(bars, dl, unique_file_key(F.col("ticker")))
     landing.land_csv_lines(lines, landing_dir or f"{root}/landed_csv")
     series = landing.write_series_json(landing.ticker_series(bars), f"{root}/series_json")
     return lines, series

@@ -40,13 +40,20 @@ class LoadResult:
 
 
 def load_price_csvs(spark: SparkSession, lines: DataFrame, target: DataFrame | None,
-                    now: dt.datetime | None = None, out_dir: str | None = None) -> LoadResult:
-    """Load every landed file into a new version of the price table."""
+                    now: dt.datetime | None = None, out_dir: str | None = None,
+                    repeats_count_once: bool = False) -> LoadResult:
+    """Load every landed file into a new version of the price table.
+
+    With ``repeats_count_once`` equal rows of a file are one row, so that only
+    differing rows of one key quarantine it.
+    """
     root = out_dir or new_run_dir(spark, "load")
     now = now or utc_now()
     target = target if target is not None else empty_price_table(spark)
     parsed = tables.write_parquet(C.parse_lines(lines), f"{root}/parsed_lines")
     kept = C.kept_rows(parsed)
+    if repeats_count_once:
+        kept = kept.drop("line_no").distinct()
     rejected = tables.write_parquet(C.rejects(parsed), f"{root}/rejects")
     quarantined = tables.write_parquet(C.quarantined_files(kept), f"{root}/quarantined")
     submitted = C.submitted_rows(kept, quarantined)

@@ -22,8 +22,10 @@ from ..operators.upsert import changes, stamp, upsert
 from ..schemas import KEY, empty_price_table
 from ..session import new_run_dir, utc_now
 from ..sources import tables
+from ..sources.landing import read_csv_folder
 from .build import build_and_test
-from .ingest import DEFAULT_AS_OF, land_and_export, require_rows, window_bars
+from .ingest import DEFAULT_AS_OF, ingest_window, land_and_export, require_rows, window_bars
+from .load import load_price_csvs
 
 
 # Preference among different rows of one download for one key, and output order.
@@ -84,21 +86,41 @@ def refresh(spark: SparkSession, stored: DataFrame | None, vendor: DataFrame, fe
     land_and_export(spark, bars, dl, root)
     batch = stamp(as_batch(bars, dl).drop("fetch_id"), now)
     table = tables.write_price_table(upsert(stored, batch), f"{root}/price_table")
-    models, report = build_and_test(spark, table, watchlist, out_dir=f"{root}/models", strict=False)
-    if strict:
-        failed = failed_checks(report)
-        if failed:
-            raise DataQualityError(failed)
+    return _publish(spark, root, table, f"{root}/price_table", watchlist, strict)
+
+
+def _publish(spark: SparkSession, root: str, table: DataFrame, path: str, watchlist: DataFrame, strict: bool) -> RefreshResult:
+    """Make a new price table the current one, rebuild every model and run the checks."""
+    tables.name_table(spark, path, tables.PRICES)
+    _, report = build_and_test(spark, table, watchlist, out_dir=f"{root}/models", strict=False)
+    failed = failed_checks(report) if strict else []
+    if failed:
+        raise DataQualityError(failed)
     return RefreshResult(root, table, report)
 
 
-def replay_winners(vendor: DataFrame, dl: DataFrame) -> DataFrame:
+def refresh_from_landed_csvs(spark: SparkSession, stored: DataFrame | None, vendor: DataFrame, fetch_log: DataFrame,
+                             watchlist: DataFrame, as_of=DEFAULT_AS_OF, years: int = 1, now: dt.datetime | None = None,
+                             landing_dir: str | None = None, out_dir: str | None = None, strict: bool = True) -> RefreshResult:
+    """Land the downloads as CSV files, load the files of that folder, rebuild and check every model.
+
+    Files that other runs left in ``landing_dir`` are loaded too, which repeats
+    nothing. With ``strict`` a failed check raises after the tables are published.
+    """
+    root = out_dir or new_run_dir(spark, "landed_refresh")
+    landing_dir = landing_dir or f"{root}/landed_csv"
+    ingest_window(spark, vendor, fetch_log, watchlist.select("ticker"), years, as_of, f"{root}/ingest", landing_dir)
+    loaded = load_price_csvs(spark, read_csv_folder(spark, landing_dir), stored, now, f"{root}/load", repeats_count_once=True)
+    return _publish(spark, root, loaded.table, f"{loaded.root}/price_table", watchlist, strict)
+
+
+def replay_winners(vendor: DataFrame, dl: DataFrame, *more: str) -> DataFrame:
     """Per (date, ticker): the batch row of the latest usable download holding it."""
-    return winners_from_bars(S.usable_bars(vendor, dl), dl)
+    return winners_from_bars(S.usable_bars(vendor, dl), dl, *more)
 
 
-def winners_from_bars(bars: DataFrame, dl: DataFrame) -> DataFrame:
-    """Latest usable download wins each key of standardised ``bars``.
+def winners_from_bars(bars: DataFrame, dl: DataFrame, *more: str) -> DataFrame:
+    """Latest usable download wins each key of standardised ``bars``; ``more`` adds ``fetch_id``.
 
     ``ingested_at`` is that download's fetched_at read as UTC without zone.
     The reduction is a grouped max_by, combined map-side, so a key fetched by
@@ -108,24 +130,40 @@ def winners_from_bars(bars: DataFrame, dl: DataFrame) -> DataFrame:
     rows = as_batch(bars.join(usable.select("fetch_id"), "fetch_id", "left_semi"), usable).join(
         usable.select("fetch_id", "fetched_at"), "fetch_id")
     latest = F.max_by(F.struct("open", "high", "low", "close", "adjusted_close", "volume",
-                               F.col("fetched_at").cast("timestamp_ntz").alias("ingested_at")),
+                               F.col("fetched_at").cast("timestamp_ntz").alias("ingested_at"), *more),
                       F.struct("fetched_at", "fetch_id"))
     return (rows.groupBy(*KEY).agg(latest.alias("w"))
                 .select(*KEY, "w.*"))
 
 
 def replay(spark: SparkSession, stored: DataFrame, vendor: DataFrame, fetch_log: DataFrame,
-           out_dir: str | None = None) -> DataFrame:
+           out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
     """Stored history after applying every usable download in time order.
 
-    The result is written once to a new folder, so a stopped run leaves no
-    partial table and a rerun computes the same result from the same inputs.
-    The merging stream in ``pricemarts.streaming.vendor`` is the incremental
-    form, which continues from its checkpoint after a restart.
+    ``state_dir`` keeps which downloads were applied and the row that won each
+    key. A later call with the same folder reads only the downloads that are
+    not among them; one that landed late still yields to newer ones. The two
+    parts of a state count once the second is written, so a stopped run is
+    repeated from the state before it.
     """
     root = out_dir or new_run_dir(spark, "replay")
+    state_dir = state_dir or f"{root}/state"
     dl = tables.write_parquet(S.downloads(vendor, fetch_log), f"{root}/downloads")
-    return tables.write_price_table(upsert(stored, replay_winners(vendor, dl)), f"{root}/price_table")
+    before = tables.committed_children(spark, f"{state_dir}/winners")
+    version = new_run_dir(spark, "state").rsplit("/", 1)[1]
+    usable = dl.where("usable").select("fetch_id")
+    if before:
+        applied = spark.read.parquet(f"{state_dir}/applied/{before[-1].rsplit('/', 1)[1]}")
+        dl = dl.join(applied, "fetch_id", "left_anti")
+    winners = replay_winners(vendor, dl, "fetch_id")
+    if before:
+        row = F.struct(*[c for c in winners.columns if c not in KEY])
+        winners = (winners.unionByName(spark.read.parquet(before[-1])).groupBy(*KEY)
+                   .agg(F.max_by(row, F.struct("ingested_at", "fetch_id")).alias("w")).select(*KEY, "w.*"))
+        usable = usable.union(applied).distinct()
+    tables.write_parquet(usable, f"{state_dir}/applied/{version}")
+    winners = tables.write_parquet(winners, f"{state_dir}/winners/{version}")
+    return tables.write_price_table(upsert(stored, winners), f"{root}/price_table")
 
 
 # ---------------------------------------------------------------------------
@@ -142,6 +180,12 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                    as_of=DEFAULT_AS_OF, years=1, now=_run_now(DEFAULT_AS_OF), strict=False).table
 
 
+def run_refresh_from_landed_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh_from_landed_csvs(spark, tables.price_history(spark, tables_dir), tables.vendor_bars(spark, tables_dir),
+                                    tables.fetch_log(spark, tables_dir), tables.watchlist(spark, tables_dir),
+                                    now=_run_now(DEFAULT_AS_OF), strict=False).table
+
+
 def run_full_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh(spark, None, tables.vendor_bars(spark, tables_dir), tables.fetch_log(spark, tables_dir),
                    tables.watchlist(spark, tables_dir), as_of=DEFAULT_AS_OF, years=5,

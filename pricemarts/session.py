@@ -5,7 +5,7 @@ price table, published marts, streaming checkpoints) below one shared folder.
 That folder is the cluster's ``spark.checkpoint.dir`` when it is set, since a
 cluster names it for exactly this purpose: storage every executor can reach and
 that survives the loss of any one of them. Without it the session's warehouse
-folder is used. Nothing here ever picks a machine-local temporary folder.
+folder is used, unless that is local to each machine of a cluster.
 """
 
 from __future__ import annotations
@@ -57,12 +57,20 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: spark.checkpoint.dir, else the warehouse."""
+    """The shared folder for job outputs: spark.checkpoint.dir, else the warehouse.
+
+    On a cluster a warehouse on a local file system raises an error, as other
+    machines would not see the files; a mounted share can be named explicitly.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        scheme = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri().getScheme()
+        if scheme == "file" and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"Set spark.checkpoint.dir to a folder that all machines share; the warehouse {root} is local")
     return root.rstrip("/")
 
 

@@ -1,17 +1,19 @@
-"""Sinks of the ingest job: per-ticker CSV files and the dashboard series export.
+"""Per-ticker CSV files and the dashboard series export: what ingest hands on.
 
 The CSV hand-over is built as (file_name, line_no, line) rows: line 1 is the
-header, then one line per bar in date order. Landing writes the lines as text
-partitioned by file name, so each ticker's file is one folder holding one
-part file, and a dynamic partition overwrite replaces exactly the tickers of
-this run while leaving other tickers' files in place.
+header, then one line per bar in date order. Landing writes each file's lines
+as one text file under its own name and replaces only the files of this run.
+A folder of such files reads back as the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from ..functions.text import file_key, plain_decimal, whole_number
+from ..session import new_run_dir
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
 
@@ -27,28 +29,28 @@ def _cell(c) -> F.Column:
     return F.coalesce(c, F.lit(""))
 
 
-def csv_lines(bars: DataFrame, flags: DataFrame) -> DataFrame:
+def csv_lines(bars: DataFrame, flags: DataFrame, stem: Column | None = None) -> DataFrame:
     """CSV lines for each ticker's bars.
 
     ``bars`` holds the standardised rows to land (one download per ticker);
     ``flags`` gives per fetch_id whether adj_close is present anywhere
-    (``has_adj_close``) and whether some volume is missing (``has_missing_volume``).
-    Lines are in date order, rows sharing a date by their text, so a file
-    never depends on row order. Numbers are written as the shortest plain
-    decimal (prices keep one fraction digit); volumes are whole numbers, or
-    carry '.0' throughout a file that has a missing volume, as a float column
-    would.
+    (``has_adj_close``). ``stem`` names a ticker's file, by default the ticker
+    with '_' for '-'. Lines are in date order, rows sharing a date by their
+    text, so a file never depends on row order. Numbers are written as the
+    shortest plain decimal (prices keep one fraction digit); volumes are whole
+    numbers, or carry '.0' throughout a file that has a missing volume, as a
+    float column would.
     """
-    rows = bars.join(flags.select("fetch_id", "has_adj_close", "has_missing_volume"), "fetch_id")
-    volume = F.when(F.col("has_missing_volume"), plain_decimal(F.col("volume"))) \
-              .otherwise(whole_number(F.col("volume")))
+    name = F.concat(file_key(F.col("ticker")) if stem is None else stem, F.lit(".csv"))
+    rows = (bars.join(flags.select("fetch_id", "has_adj_close"), "fetch_id").withColumn("file_name", name)
+            .withColumn("lacks_volume", F.max(F.col("volume").isNull()).over(Window.partitionBy("file_name"))))
+    volume = F.when(F.col("lacks_volume"), plain_decimal(F.col("volume"))).otherwise(whole_number(F.col("volume")))
     head = [F.date_format("date", "yyyy-MM-dd")] + [_cell(plain_decimal(F.col(c))) for c in PRICE_FIELDS]
     tail = [_cell(volume), _cell(F.col("ticker"))]
     line = F.when(F.col("has_adj_close"),
                   F.concat_ws(",", *head, _cell(plain_decimal(F.col("adjusted_close"))), *tail)) \
             .otherwise(F.concat_ws(",", *head, *tail))
-    name = F.concat(file_key(F.col("ticker")), F.lit(".csv"))
-    data = rows.select(name.alias("file_name"), "date", line.alias("line"), "has_adj_close")
+    data = rows.select("file_name", "date", line.alias("line"), "has_adj_close")
     numbered = data.withColumn(
         "line_no", (F.row_number().over(Window.partitionBy("file_name").orderBy("date", "line")) + 1).cast("int"))
     headers = (data.select("file_name", "has_adj_close").distinct()
@@ -60,15 +62,45 @@ def csv_lines(bars: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def land_csv_lines(lines: DataFrame, landing_dir: str) -> None:
-    """Write each file's lines in order as one text file per file name.
+    """Write each file's lines in order as one text file named ``file_name``.
 
-    Only the files present in ``lines`` are replaced.
+    Spark writes the files beside each other in a new folder; each is then
+    moved to its name, over an earlier file of that name. Other files stay. A
+    stopped run leaves whole files only, and a rerun replaces them all. The
+    moves are one metadata call a file.
+    """
+    spark = lines.sparkSession
+    written = new_run_dir(spark, "landing")
+    # One row a file, as a partitioned write may order the rows of a partition anew.
+    texts = lines.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("rows"))
+    (texts.select("file_name", F.array_join("rows.line", "\n").alias("text"))
+          .write.mode("errorifexists").option("maxRecordsPerFile", 0)
+          .partitionBy("file_name").text(written))
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop, conf = jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    target = hadoop.Path(landing_dir)
+    target.getFileSystem(conf).mkdirs(target)
+    files = hadoop.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    rename = getattr(hadoop, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    source = hadoop.Path(written)
+    for part in source.getFileSystem(conf).globStatus(hadoop.Path(source, "file_name=*/part-*")):
+        path = part.getPath()
+        name = unquote(path.getParent().getName().removeprefix("file_name="))
+        files.rename(path, hadoop.Path(target, name), options)
+
+
+def read_csv_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The lines of every CSV file in a folder as ``file_name``, ``line_no`` (from 1) and ``line``.
+
+    A file is read as a whole, which numbers its lines; it holds one ticker's bars.
     """
-    (lines.repartition("file_name")
-          .sortWithinPartitions("file_name", "line_no")
-          .select("file_name", "line")
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("file_name").text(landing_dir))
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))  # Spark gives it as part of a URI
+    whole = (spark.read.option("pathGlobFilter", "*.csv").text(landing_dir, wholetext=True)
+             .select(name.alias("file_name"), F.regexp_replace("value", r"\n\z", "").alias("value")))
+    return (whole.select("file_name", F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+            .select("file_name", (F.col("line_no") + 1).cast("int").alias("line_no"), "line"))
 
 
 def ticker_series(bars: DataFrame) -> DataFrame:

@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import (CSV_LINES, FETCH_LOG, PRICE_TABLE, PRICE_TABLE_COLUMNS, RAW_VENDOR_BARS,
-                       conform)
+                       conform, empty_price_table)
+
+#: The catalog's name of the current version of the price table.
+PRICES = "stock_prices"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,17 +66,22 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def write_bucketed(df: DataFrame, path: str, name: str, by: str, buckets: int,
-                   sort_by: list[str]) -> DataFrame:
-    """Write ``df`` as an external table bucketed on ``by`` and return a scan of it.
+def replace_table(df: DataFrame, path: str, name: str, sort_by: list[str], bucket_by: str | None = None,
+                  buckets: int = 0) -> DataFrame:
+    """Write ``df`` to a new folder, let the catalog's table ``name`` point to it, and return a scan.
 
-    Scans of a bucketed table keep its hash layout, so later windows or joins
-    on ``by`` need no shuffle. Rows are first hash-partitioned the same way,
-    so each task writes one file per bucket it holds rather than one per task.
+    Whoever reads the table by name, in this or a later session on the same
+    catalog, gets the new content as a whole; the files of the version before
+    stay for readers that still use them. Scans of a table bucketed by a column
+    keep its hash layout, so later windows or joins on it need no shuffle. Rows
+    are first partitioned the same way, so each task writes one file per bucket.
     """
-    (df.repartition(buckets, by).write.mode("errorifexists")
-       .bucketBy(buckets, by).sortBy(*sort_by)
-       .option("path", path).saveAsTable(name))
+    if bucket_by:
+        writer = df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(*sort_by)
+    else:
+        writer = df.sortWithinPartitions(*sort_by).write
+    df.sparkSession.catalog.dropTempView(name)  # a view of that name would hide the table
+    writer.mode("overwrite").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -83,8 +91,19 @@ def write_price_table(df: DataFrame, path: str) -> DataFrame:
     return conform(written, PRICE_TABLE)
 
 
+def name_table(spark: SparkSession, path: str, name: str) -> None:
+    """Let the catalog's table ``name`` point to the Parquet files at ``path``; files it pointed to before stay."""
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path, "parquet")
+
+
+def current_prices(spark: SparkSession) -> DataFrame:
+    """The price table as the last refresh left it, or an empty one before the first."""
+    return conform(spark.table(PRICES), PRICE_TABLE) if spark.catalog.tableExists(PRICES) else empty_price_table(spark)
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
-    """Publish a relation under a name for SQL users (the staging view, the marts)."""
+    """Publish a relation under a name for this session's SQL users (the staging view)."""
     df.createOrReplaceTempView(name)
     return df
 
