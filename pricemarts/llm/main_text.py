@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
                    r"|</?[A-Za-z][^<>]*\Z|([^<]+|<)", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+CLASS = re.compile(r"(?<![^\s\"'])class\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 RAW = frozenset("script style noscript template textarea title iframe object svg math select".split())
@@ -48,6 +49,8 @@ NOISE = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "social sponsor sponsored subscribe widget toolbar contentinfo complementary search".split())
 PUNCTUATION = re.compile(r"[,.;:!?、。，]")
 THRESHOLD = 0.1
+#: Share of the article's usual block length that the blocks of a content path have at least.
+OWN_LENGTH = 0.5
 SMOOTHING = np.array([0.1, 0.2, 0.4, 0.2, 0.1])
 
 
@@ -62,7 +65,7 @@ def _is_noise(tag: str, attributes: str, within_article: bool) -> bool:
 
 def blocks(html: str) -> list[tuple[tuple[int, ...], str, str]]:
     """Text blocks in page order: numbers of the elements around each, its tag path, its text."""
-    open_tags: list[tuple[str, int, bool]] = []  # name, number, whether its text is left out
+    open_tags: list[tuple[str, int, bool, str]] = []  # name, number, whether its text is left out, name with classes
     found: list[tuple[tuple[int, ...], str, str]] = []
     text: list[str] = []
     number, raw = 0, ""
@@ -72,7 +75,7 @@ def blocks(html: str) -> list[tuple[tuple[int, ...], str, str]]:
         text.clear()
         if joined:
             around = [t for t in open_tags if t[0] not in INLINE]
-            found.append((tuple(n for _, n, _ in around), "/".join(name for name, _, _ in around), joined))
+            found.append((tuple(t[1] for t in around), "/".join(t[3] for t in around), joined))
 
     for token in TOKEN.finditer(html):
         cdata, slash, name, attributes, words = token.groups()
@@ -107,7 +110,9 @@ def blocks(html: str) -> list[tuple[tuple[int, ...], str, str]]:
                 break
         number += 1
         hidden = bool(open_tags and open_tags[-1][2]) or _is_noise(name, attributes, any(t[0] in ("article", "main") for t in open_tags))
-        open_tags.append((name, number, hidden))
+        classes = CLASS.search(attributes) if attributes else None
+        label = f"{name}.{re.sub('[/.]', '_', classes[1] or classes[2] or classes[3] or '')}" if classes else name
+        open_tags.append((name, number, hidden, label))
         if name in RAW and not attributes.endswith("/"):
             raw = name
     end_block()
@@ -133,17 +138,35 @@ def main_text(html: str | None) -> str:
     for (_, path, _), r in zip(found, ratio):
         by_path[path] = max(by_path[path], r)
     cut = THRESHOLD * (max(by_path.values()) + np.std(list(by_path.values())))
-    # The smallest element around most of the selected text bounds the article.
-    held, total = defaultdict(int), 0
-    for around, path, text in found:
-        if by_path[path] >= cut:
-            total += len(text)
+    # Smoothing lifts what stands beside the article, so a path also needs long blocks of its own.
+    typical = max((length[p], length[p] / count[p]) for p, r in by_path.items() if r >= cut)[1]
+    content = {p for p, r in by_path.items() if r >= cut and length[p] / count[p] >= OWN_LENGTH * typical}
+    return " ".join(found[i][2] for i in _with_surroundings(found, content))
+
+
+def _with_surroundings(found: list[tuple[tuple[int, ...], str, str]], content: set[str]) -> list[int]:
+    """Places of the blocks on content paths and of those that belong to them, such as headings and short paragraphs."""
+    marked = {path: [(k, name == "article") for k, name in enumerate(re.findall(r"(?:^|/)([^/.]+)", path)) if name in ("article", "main")]
+              for path in {path for _, path, _ in found}}
+    homes, loose, held = set(), [], defaultdict(int)
+    for i, (around, path, text) in enumerate(found):
+        if path in content and marked[path]:
+            homes.add(around[marked[path][-1][0]])
+        elif path in content:
+            loose.append(i)
             for depth, element in enumerate(around[:-1] or around):
                 held[depth, element] += len(text)
-    article = max((k for k, n in held.items() if 2 * n > total), default=None)
-    tagged = [f for f in found if "article" in f[1].split("/")] or [f for f in found if "main" in f[1].split("/")]
-    kept = tagged or [f for f in found if article is None or len(f[0]) > article[0] and f[0][article[0]] == article[1]]
-    return " ".join(text for _, _, text in kept)
+    # Content outside article and main elements is bounded by the smallest element around most of it.
+    total = sum(len(found[i][2]) for i in loose)
+    bound = max((k for k, n in held.items() if 2 * n > total), default=(0, 0))[1]
+    above = next((around[:around.index(bound)] for around, _, _ in found if bound in around), ())
+    homes |= {bound} | {found[i][0][-2] for i in loose if len(found[i][0]) > 1 and found[i][0][-2] not in above}
+
+    def belongs(around: tuple[int, ...], path: str) -> bool:
+        articles = [around[k] for k, is_article in marked[path] if is_article]
+        return not homes.isdisjoint(articles or around)  # an article without content is a teaser, wherever it stands
+
+    return [i for i, (around, path, _) in enumerate(found) if path in content or belongs(around, path)]
 
 
 def extract(html: Column) -> Column:
