@@ -9,8 +9,9 @@ article, and the element that holds most of their text gives it its bounds, so
 that short paragraphs and headings beside long ones are kept.
 
 Elements that never hold article text are left out beforehand: scripts, styles,
-forms, navigation, page headers and footers, asides, and blocks whose class, id
-or role says so (adverts, notices, comments and so on).
+forms, navigation, page headers and footers, asides, and hidden blocks or those
+whose class, id or role says so (adverts, notices, comments and so on). Hidden
+or named blocks, forms and headers stay if they hold most of the page's text.
 
 Defined results: a null or empty page, or one without text, gives an empty
 text. Broken markup is read as browsers do: unclosed elements end with their
@@ -31,22 +32,24 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
                    r"|</?[A-Za-z][^<>]*\Z|([^<]+|<)", re.S)
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-CLASS = re.compile(r"(?<![^\s\"'])class\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+HIDDEN_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 RAW = frozenset("script style noscript template textarea title iframe object svg math select".split())
-ASIDE = frozenset("head nav footer aside form button menu dialog".split()) | RAW
+ASIDE = frozenset("head nav footer aside button menu".split()) | RAW
+#: Left out like the above, but some pages wrap everything in one.
+WRAPPERS = frozenset(["form", "dialog"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: A new element of the first kind ends an open one of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 NOT_IN_PARAGRAPH = frozenset("p div article section main header footer nav aside ul ol dl table pre form h1 h2 h3 h4 h5 h6 blockquote hr figure".split())
 SCOPES = frozenset("html body div article section main ul ol dl table td th blockquote".split())
-#: Words in a class, id or role that mark what does not belong to an article.
+#: Classes, ids and roles that mark what does not belong to an article, alone or joined as in ``cookie-notice``.
 NOISE = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu nav "
                   "navbar navigation newsletter notice notices pagination popup promo promotion related replies respond share sharing sidebar "
                   "social sponsor sponsored subscribe widget toolbar contentinfo complementary search".split())
+CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 PUNCTUATION = re.compile(r"[,.;:!?、。，]")
 THRESHOLD = 0.1
 #: Share of the article's usual block length that the blocks of a content path have at least.
@@ -54,28 +57,35 @@ OWN_LENGTH = 0.5
 SMOOTHING = np.array([0.1, 0.2, 0.4, 0.2, 0.1])
 
 
-def _is_noise(tag: str, attributes: str, within_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not within_article:
+def _attributes(written: str) -> dict[str, str]:
+    """Values by lower-case name; the first of a repeated attribute counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _is_noise(attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden or named as something other than an article."""
+    if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or HIDDEN_STYLE.search(attributes.get("style", "")):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    words = {w for m in ATTRIBUTE.finditer(attributes) for w in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(NOISE) or bool(HIDDEN.search(attributes))
+    names = " ".join(attributes.get(a, "") for a in ("class", "id", "role")).split()
+    return any(words and NOISE.issuperset(words) for words in (re.findall(r"[^\W_]+", CAMEL.sub(" ", name).lower()) for name in names))
 
 
 def blocks(html: str) -> list[tuple[tuple[int, ...], str, str]]:
     """Text blocks in page order: numbers of the elements around each, its tag path, its text."""
-    open_tags: list[tuple[str, int, bool, str]] = []  # name, number, whether its text is left out, name with classes
-    found: list[tuple[tuple[int, ...], str, str]] = []
-    text: list[str] = []
+    # Name, number, whether its text is left out, name with classes, numbers of the elements around it that look like noise.
+    open_tags: list[tuple[str, int, bool, str, tuple[int, ...]]] = []
+    found: list[tuple[tuple[int, ...], str, list[tuple[tuple[int, ...], str]]]] = []
+    text: list[tuple[tuple[int, ...], str]] = []
     number, raw = 0, ""
 
     def end_block() -> None:
-        joined = " ".join("".join(text).split())
-        text.clear()
-        if joined:
+        if any(not t.isspace() for _, t in text):
             around = [t for t in open_tags if t[0] not in INLINE]
-            found.append((tuple(t[1] for t in around), "/".join(t[3] for t in around), joined))
+            found.append((tuple(t[1] for t in around), "/".join(t[3] for t in around), text.copy()))
+        text.clear()
 
     for token in TOKEN.finditer(html):
         cdata, slash, name, attributes, words = token.groups()
@@ -83,7 +93,7 @@ def blocks(html: str) -> list[tuple[tuple[int, ...], str, str]]:
             continue
         if words or cdata:
             if not (open_tags and open_tags[-1][2]):
-                text.append(unescape(words) if words else cdata)
+                text.append((open_tags[-1][4] if open_tags else (), unescape(words) if words else cdata))
             continue
         if not name:
             continue
@@ -109,14 +119,37 @@ def blocks(html: str) -> list[tuple[tuple[int, ...], str, str]]:
             if open_tags[k][0] in SCOPES:
                 break
         number += 1
-        hidden = bool(open_tags and open_tags[-1][2]) or _is_noise(name, attributes, any(t[0] in ("article", "main") for t in open_tags))
-        classes = CLASS.search(attributes) if attributes else None
-        label = f"{name}.{re.sub('[/.]', '_', classes[1] or classes[2] or classes[3] or '')}" if classes else name
-        open_tags.append((name, number, hidden, label))
+        _, _, left_out, _, noise = open_tags[-1] if open_tags else ("", 0, False, "", ())
+        values = _attributes(attributes) if attributes else {}
+        if name in WRAPPERS or name == "header" and not any(t[0] in ("article", "main") for t in open_tags) or (
+                values and name not in ("html", "body", "article", "main") and _is_noise(values)):
+            noise += (number,)
+        label = f"{name}.{re.sub('[/.]', '_', values['class'])}" if values.get("class") else name
+        open_tags.append((name, number, left_out or name in ASIDE, label, noise))
         if name in RAW and not attributes.endswith("/"):
             raw = name
     end_block()
-    return found
+    return _without_noise(found)
+
+
+def _without_noise(found: list[tuple[tuple[int, ...], str, list[tuple[tuple[int, ...], str]]]]) -> list[tuple[tuple[int, ...], str, str]]:
+    """Blocks without the texts in noise.
+
+    An element that holds most of the page's text is none, whatever it is
+    called. A single block, as an advert beside a very short article, is only
+    kept if there is no other text.
+    """
+    held, within, total = defaultdict(int), defaultdict(set), 0
+    for i, (_, _, texts) in enumerate(found):
+        for noise, text in texts:
+            size = sum(map(len, text.split()))
+            total += size
+            for element in noise:
+                held[element] += size
+                within[element].add(i)
+    mistaken = {element for element, size in held.items() if size == total or 2 * size > total and len(within[element]) > 1}
+    joined = [(around, path, " ".join("".join(text for noise, text in texts if mistaken.issuperset(noise)).split())) for around, path, texts in found]
+    return [block for block in joined if block[2]]
 
 
 def main_text(html: str | None) -> str:
