@@ -5,8 +5,9 @@ words. A window and an item match if their weighted five-word shingles (each
 counted as often as it occurs) have a similarity of 75 % or more.
 
 1. A window that similar shares at least six sevenths of the item's shingles.
-   So only windows with that many shingles of any items are looked at. A join of
-   the documents' shingles with those of all items finds them in one pass.
+   So only windows with that many shingles of items of their length are looked
+   at, from each such shingle on. A join of the documents' shingles with those of
+   all items finds them in one pass.
 2. Each window and item gets a 64-bit SimHash of its words. The hashes are cut
    into five blocks. Two hashes that differ in at most 14 bits differ in at most
    two bits of some block, so an index of all items under every block value
@@ -21,7 +22,6 @@ documents that consist of it. Repeated items are reported under each id.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,8 +36,6 @@ SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
 RADIUS = 14
 #: First bit and width of each block.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-#: Where windows may start within a long run of known shingles.
-STRIDE = 3
 
 
 def words(text: Column) -> Column:
@@ -90,21 +88,16 @@ def _near_values(number: int) -> Column:
     return F.array(*[F.lit(m).cast("long") for m in sorted({0, *bits, *(a | b for a in bits for b in bits)})])
 
 
-def _windows(hits: Column, sizes: list[int]) -> Column:
-    """Windows (``first`` word, ``size``) with enough known shingles, from their sorted places.
+def _windows(hits: Column, size: Column) -> Column:
+    """Windows (``first`` word, ``size``) with enough known shingles, from the sorted places of these.
 
-    A window starts where a run of known shingles does, or every few words
-    within it; the last shingle it needs must lie inside it.
+    A window starts at a known shingle, as an earlier start would add none; the
+    last shingle it needs must lie inside it.
     """
-    plans = F.array(*[F.struct(F.lit(n).alias("size"), F.lit(max(n - SHINGLE_WORDS + 1, 1)).alias("shingles"),
-                               F.lit(math.ceil(SHARED * max(n - SHINGLE_WORDS + 1, 1) - 1e-9)).alias("needed")) for n in sizes])
-
-    def at(first: Column, i: Column) -> Column:
-        starts = (i == 0) | (F.get(hits, i - 1) != first - 1) | (first % STRIDE == 0)
-        fits = F.filter(plans, lambda w: F.get(hits, i + w["needed"] - 1) < first + w["shingles"])
-        return F.when(starts, F.transform(fits, lambda w: F.struct(first.alias("first"), w["size"].alias("size"))))
-
-    return F.flatten(F.filter(F.transform(hits, at), lambda w: w.isNotNull()))
+    shingles = F.greatest(size - (SHINGLE_WORDS - 1), F.lit(1))
+    needed = F.ceil(shingles * SHARED - 1e-9).cast("int")
+    starts = F.filter(hits, lambda first, i: F.get(hits, i + needed - 1) < first + shingles)
+    return F.transform(starts, lambda first: F.struct(first.alias("first"), size.alias("size")))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -114,17 +107,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A document and an item are reported once, with their best window.
     """
     items = stage(with_shingles(benchmark.where("item_id is not null").select("item_id", words(F.col("text")).alias("words"))).where("size(words) > 0"), "benchmark-items")
-    known = stage(items.select(F.explode("shingles").alias("h")).distinct(), "benchmark-shingles")
-    sizes = sorted(r.n for r in items.select(F.size("words").alias("n")).distinct().collect())
-    if not sizes:
+    known = stage(items.select(F.size("words").alias("size"), F.explode("shingles").alias("h")).distinct(), "benchmark-shingles")
+    if known.isEmpty():
         return docs.select("doc_id").limit(0).join(items.select("item_id").limit(0), F.lit(True)).selectExpr(
             "doc_id", "item_id", "0d similarity", "0 first_word", "0 n_words")
 
     hits = (with_shingles(docs.select("doc_id", words(F.col("text")).alias("words")))
             # The outer form, as Spark would else compute the shingles within a filter first, word by word.
             .select("doc_id", F.posexplode_outer("shingles").alias("place", "h")).join(small_side(known), "h")
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("hits")))
-    placed = stage(hits.select("doc_id", _windows(F.col("hits"), sizes).alias("windows")).where("size(windows) > 0"), "windows")
+            .groupBy("doc_id", "size").agg(F.sort_array(F.collect_set("place")).alias("hits")))
+    placed = stage(hits.select("doc_id", _windows(F.col("hits"), F.col("size")).alias("windows")).where("size(windows) > 0")
+                   .groupBy("doc_id").agg(F.flatten(F.collect_list("windows")).alias("windows")), "windows")
     cut = (docs.select("doc_id", "text").join(small_side(placed), "doc_id")
            .select("doc_id", "windows", F.explode_outer(F.array(words(F.col("text")))).alias("words"))  # split once, not once a window
            .select("doc_id", F.explode_outer(F.transform("windows", lambda w: F.struct(

@@ -71,6 +71,13 @@ def test_benchmark_passages_are_found(spark):
     assert benchmarks.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_passages_are_found_at_every_place(spark):
+    items = spark.createDataFrame([(1, "what is the name of it"), (2, "so what is the name")], "item_id long, text string")
+    docs = spark.createDataFrame([(k, "x " * k + "so what is the name of it then") for k in range(6)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.first_word, r.similarity) for r in benchmarks.leaks(docs, items).collect()}
+    assert found == {(k, i): (k + (i == 1), 1.0) for k in range(6) for i in (1, 2)}
+
+
 def test_branches_and_round_trip(spark):
     # Made-up messages: 1 is answered by 2 and 3, 3 by 4; 8 and 9 answer each other.
     rows = [("t", 1, None, 0.0, "user", "</s>[INST] \\ <|end|>\n"), ("t", 2, 1, 0.9, "assistant", "short"), ("t", 3, 1, 0.1, "assistant", None),
