@@ -9,9 +9,9 @@ counted as often as it occurs) have a similarity of 75 % or more.
    at, from each such shingle on. A join of the documents' shingles with those of
    all items finds them in one pass.
 2. Each window and item gets a 64-bit SimHash of its words. The hashes are cut
-   into five blocks. Two hashes that differ in at most 14 bits differ in at most
-   two bits of some block, so an index of all items under every block value
-   within two bits finds all items within that radius.
+   into five blocks. Two hashes that differ in at most 19 bits differ in at most
+   three bits of some block, so an index of all items under every block value
+   within three bits finds all items within that radius.
 3. The shingles of the pairs found are compared exactly.
 
 Words are separated by white space and compared in lower case. Everything is made of
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 #: If both sides have n shingles, a similarity of 3/4 means that 6/7 of them are shared.
 SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
-RADIUS = 14
+RADIUS = 19
 #: First bit and width of each block.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
@@ -83,9 +83,9 @@ def _block(simhash: Column, number: int) -> Column:
 
 
 def _near_values(number: int) -> Column:
-    """Masks that change at most two bits of a block."""
-    bits = [1 << k for k in range(BLOCKS[number][1])]
-    return F.array(*[F.lit(m).cast("long") for m in sorted({0, *bits, *(a | b for a in bits for b in bits)})])
+    """Masks that change at most ``RADIUS // len(BLOCKS)`` bits of a block."""
+    masks = [m for m in range(1 << BLOCKS[number][1]) if m.bit_count() <= RADIUS // len(BLOCKS)]
+    return F.expr(f"array({', '.join(f'{m}L' for m in masks)})")
 
 
 def _windows(hits: Column, size: Column) -> Column:

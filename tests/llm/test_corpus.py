@@ -78,6 +78,14 @@ def test_short_benchmark_passages_are_found_at_every_place(spark):
     assert found == {(k, i): (k + (i == 1), 1.0) for k in range(6) for i in (1, 2)}
 
 
+def test_every_simhash_within_the_radius_shares_a_block_value(spark):
+    assert benchmarks.RADIUS >= 19
+    rng, masks = random.Random(4), spark.range(1).select(*[benchmarks._near_values(k).alias(str(k)) for k in range(len(benchmarks.BLOCKS))]).first()
+    for _ in range(500):
+        changed = sum(1 << b for b in rng.sample(range(64), benchmarks.RADIUS))
+        assert any((changed >> first) % (1 << width) in masks[k] for k, (first, width) in enumerate(benchmarks.BLOCKS))
+
+
 def test_branches_and_round_trip(spark):
     # Made-up messages: 1 is answered by 2 and 3, 3 by 4; 8 and 9 answer each other.
     rows = [("t", 1, None, 0.0, "user", "</s>[INST] \\ <|end|>\n"), ("t", 2, 1, 0.9, "assistant", "short"), ("t", 3, 1, 0.1, "assistant", None),
