@@ -7,6 +7,10 @@ priors, and the prior of a word is what is known of its beginning: the odds of
 An unseen inflection of an insult is thus scored by its stem, and a word seen
 once hardly moves away from its stem.
 
+Every letter counts: scripts without spaces between words are read as
+overlapping pairs of characters, and very long words as overlapping parts. Each
+of these is a word in what follows.
+
 A toxic passage is a run of words whose scores sum to a local maximum. All such
 segments of a text are found in one linear scan. How large a sum must be to
 mean anything grows with the text's length; the extreme-value distribution of
@@ -38,21 +42,43 @@ from pyspark.sql import functions as F
 
 from .common import Memo, most_frequent, stage
 
-#: The first seven letters of each word: enough to tell stems apart, and few enough to be seen often.
-WORD = re.compile(r"([^\W\d_]{1,7})[^\W\d_]*")
+#: Letters and vowel signs of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1780-\u17d3\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(r"[^\W\d_]+")
+MIXED_WORD = re.compile(rf"[{UNSPACED}]+|[^\W\d_{UNSPACED}]+")
+#: Enough letters to tell stems apart, and few enough to be seen often.
+LONGEST_STEM = 7
+#: Longer words are read in parts of a stem's length.
+LONGEST_WORD = 2 * LONGEST_STEM
 SHORTEST_STEM = 3
 PRIOR_DOCUMENTS = 10.0
 #: Subtracted from each word's log-odds, so that ordinary text sums to less than zero.
 DRIFT = 2.0
 MAX_DOCUMENTS = 8_000
-MAX_PIECES = 150_000
+MAX_PIECES = 250_000
 #: A document is toxic from this score on.
 THRESHOLD = 0.3
 
 
+def _parts(run: str, length: int) -> list[str]:
+    return [run[k:k + length] for k in range(max(len(run) - length, 0) + 1)]
+
+
+def split_words(text: str | None) -> list[str]:
+    """The words of a text in lower case, with overlapping parts in place of long or unspaced ones."""
+    lower = (text or "").lower()
+    unspaced = not lower.isascii() and HAS_UNSPACED.search(lower)
+    found = (MIXED_WORD if unspaced else WORD).findall(lower)
+    if not unspaced and max(map(len, found), default=0) <= LONGEST_WORD:
+        return found
+    return [part for word in found for part in (
+        _parts(word, 2) if HAS_UNSPACED.match(word) else _parts(word, LONGEST_STEM) if len(word) > LONGEST_WORD else [word])]
+
+
 def pieces(word: str) -> list[str]:
-    """A word's beginnings from the shortest stem on, then the word itself."""
-    return [word[:k] for k in range(SHORTEST_STEM, len(word))] + [word]
+    """A word's beginnings from the shortest to the longest stem, then the word itself."""
+    return [word[:k] for k in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1))] + [word]
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -118,9 +144,9 @@ class ToxicityModel:
 
 
 def passages(text: str | None, memo: Memo) -> tuple[list[tuple[int, int, float]], int]:
-    """The segments of a text in word positions, and its number of words."""
+    """The segments of a text in positions among its ``split_words``, and the number of these."""
     memo.trim()
-    words = WORD.findall((text or "").lower())
+    words = split_words(text)
     return segments(np.fromiter(map(memo.__getitem__, words), float, len(words))), len(words)
 
 
@@ -130,7 +156,7 @@ def _counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             seen: Counter = Counter()
             for text, kind in zip(batch["text"], batch["toxic"] * 2 + batch["half"]):
-                seen.update((piece, kind) for piece in {p for w in set(WORD.findall((text or "").lower())) for p in pieces(w)})
+                seen.update((piece, kind) for piece in {p for w in set(split_words(text)) for p in pieces(w)})
             yield pd.DataFrame([(p, k, n) for (p, k), n in seen.items()], columns=["piece", "kind", "n"])
 
     counted = sample.mapInPandas(count, "piece string, kind int, n long")
