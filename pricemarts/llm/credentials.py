@@ -21,14 +21,21 @@ from pyspark.sql import functions as F
 from .common import small_side, stage
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: A private key up to its END line. Without one it ends with its last line of base64; running text is no part of it.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:"
+               r"[^-.]*+(?:(?:-(?!----)|\.(?!\s))[^-.]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+               r"|(?:(?:\s|\\[nrt]|[\"'+,>|])*+[A-Z][A-Za-z-]{2,20}: [^\s\\]++)*+"
+               r"(?:(?:\s|\\[nrt]|[\"'+,>|])*+[A-Za-z0-9+/]{20,}+={0,2})*+"
+               r"(?:(?<=[A-Za-z0-9+/]{20})(?:\s|\\[nrt]|[\"'+,>|])++[A-Za-z0-9+/]++(?:={1,2}|(?=[\x20\t\r\"',]*(?:\n|\\|\z))))?)")
+#: Searched and replaced in this order: a private key goes first, as others may match parts of it.
 #: Pattern, the group that holds the credential, and a string that every match contains, if there is one.
 PATTERNS = {
+    "private_key": (PRIVATE_KEY, 0, "PRIVATE KEY-----"),
     "assign": (ASSIGN, 2, None),
     "access": ("AKIA[A-Z0-9]{16,}", 0, "AKIA"),
     "hex": ("[0-9a-f]{24,}", 0, None),
     "github": ("gh[opsru]_[A-Za-z0-9]{36,}", 0, "gh"),
     "slack": ("xox[abeoprs]-[A-Za-z0-9-]{10,}", 0, "xox"),
-    "private_key": ("-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, "PRIVATE KEY-----"),
 }
 BASE_KINDS = ("assign", "access", "hex")
 SHORTEST_ASSIGNED = 6
