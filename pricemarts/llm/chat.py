@@ -13,7 +13,7 @@ backslashes are doubled; ``read_back`` undoes both. ``loss_mask`` marks the
 texts of assistant turns by start and length in code points.
 
 Everything is made of DataFrame functions. Defined results: a null text or role
-is empty. A parent that does not exist counts as none. Messages that answer
+is empty. Messages with a null tree form one tree. A parent that does not exist counts as none. Messages that answer
 each other in a circle, and replies to them, belong to no path. Equal scores
 prefer the longer path, then the smaller last message.
 """
@@ -76,6 +76,7 @@ def branches(messages: DataFrame) -> DataFrame:
 
 def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The best ``per_tree`` paths of each tree as ``tree``, ``leaf``, ``formatted`` and ``loss_mask``."""
+    messages = messages.withColumn("tree", F.struct("tree"))  # joins match a null within a struct
     paths = branches(messages)
     turns = paths.join(messages.select("tree", "node", "score", "role", "text"), ["tree", "node"])
     if per_tree is not None:
@@ -91,7 +92,7 @@ def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     mask = F.when(F.col("role") == "assistant", F.struct(F.col("start").cast("int").alias("start"), F.char_length("body").alias("length")))
     return (placed.groupBy("tree", "leaf")
             .agg(F.array_sort(F.collect_list(F.struct((-F.col("up")).alias("place"), F.concat("head", "body", F.lit(TURN_END)).alias("turn"), mask.alias("mask")))).alias("turns"))
-            .select("tree", "leaf", F.array_join("turns.turn", "").alias("formatted"),
+            .select("tree.tree", "leaf", F.array_join("turns.turn", "").alias("formatted"),
                     F.filter("turns.mask", lambda m: m.isNotNull()).alias("loss_mask")))
 
 

@@ -97,3 +97,11 @@ def test_branches_and_round_trip(spark):
         2: [("user", rows[0][5]), ("assistant", "short")], 4: [("user", rows[0][5]), ("assistant", ""), ("", "<|x|>")]}
     assert read[2].learned == "short" and "[INST]" not in read[2].formatted
     assert [r.leaf for r in chat.format_conversations(messages).collect()] == [2]
+
+
+def test_turns_without_a_conversation_id_are_kept(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c")], "conv_id long, turn int, role string, text string")
+    made = chat.format_conversations(chat.linear_replies(turns, "conv_id", ["turn"]))
+    assert {r.tree: r.formatted for r in made.collect()} == {
+        None: "<|user|>\na<|end|>\n<|assistant|>\nb<|end|>\n", 1: "<|user|>\nc<|end|>\n"}
