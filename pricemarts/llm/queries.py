@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import benchmarks, chat, credentials, language, main_text, near_copies, personal, sentencepieces, top_scores, toxicity
+from . import (benchmarks, chat, credentials, language, main_text, near_copies, periodic_runs, personal, sentencepieces,
+               top_scores, toxicity)
 
 #: The vocabulary used when a job names none.
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -113,3 +114,16 @@ def find_credentials(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and its place."""
     return benchmarks.leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic passages of documents (``doc_id``, ``text``): their number, the one repeated most often, and digests of all."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    most = F.aggregate("runs", F.try_element_at("runs", F.lit(1)),
+                       lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), lines.alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", "most.start", "most.length", "most.period",
+        F.floor(F.expr("1000 * most.length div most.period")).cast("long").alias("exponent_milli"),
+        digest(F.col("lines")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"))
