@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (benchmarks, chat, credentials, language, main_text, near_copies, periodic_runs, personal, sentencepieces,
+from . import (benchmarks, chat, credentials, language, main_text, near_copies, ngram_join, periodic_runs, personal, sentencepieces,
                top_scores, toxicity)
 
 #: The vocabulary used when a job names none.
@@ -83,6 +83,11 @@ def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_copies.near_copies(read_table(spark, sf_dir, "documents"))
 
 
+def join_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of documents that links of at least 85 % common n-grams join each document to."""
+    return ngram_join.ngram_join(read_table(spark, sf_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth vector, on a grid of 1/64."""
     vectors = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), top_scores.whole_numbers(F.col("embedding"), 64).alias("v"))
