@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (benchmarks, chat, credentials, language, main_text, near_copies, ngram_join, periodic_runs, personal, sentencepieces,
-               top_scores, toxicity)
+from . import (benchmarks, chat, credentials, hard_negatives, language, main_text, near_copies, ngram_join, periodic_runs,
+               personal, sentencepieces, top_scores, toxicity)
 
 #: The vocabulary used when a job names none.
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -94,6 +94,12 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_scores.top_scores(vectors.where("id % 20 = 0"), vectors, 20).withColumnRenamed("id", "vec_id")
 
 
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector (``vec_id``, ``embedding``, ``label``), on a grid of 1/256."""
+    rows = vectors.select(F.col("vec_id").alias("id"), "label", top_scores.whole_numbers(F.col("embedding"), 256).alias("v"))
+    return hard_negatives.hard_negatives(rows, "id % 100 = 0")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) and describe what the output holds."""
     made = chat.format_conversations(chat.linear_replies(turns, "conv_id", ["turn", "role", "text"]))
