@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, functions as F
 
 
@@ -44,3 +46,8 @@ def plain_decimal(value: Column, max_places: int = 4) -> Column:
 def whole_number(value: Column) -> Column:
     """A whole-valued double as integer text (no '.0')."""
     return value.cast("long").cast("string")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, also where ``use`` needs it for every element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.text import unique_file_key
 from ..operators import standardise as S
+from ..schemas import VENDOR_BAR_COLUMNS
 from ..session import new_run_dir
-from ..sources import landing, tables
+from ..sources import landing, tables, wide_files
 from . import marts as M
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -165,6 +166,30 @@ def ingest_window(spark: SparkSession, vendor: DataFrame, fetch_log: DataFrame,
     return IngestResult(root, bars, dl, lines, series, summary, None)
 
 
+@dataclass
+class WideIngestResult:
+    root: str
+    bars: DataFrame
+    files: DataFrame
+
+
+def ingest_wide_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> WideIngestResult:
+    """Clean daily bars from a folder of vendor files with one column per metric and ticker.
+
+    ``files`` tells which files were refused and why; the others are loaded. Bars
+    are standardised like those of single downloads and have no ``fetch_id``.
+    """
+    root = out_dir or new_run_dir(spark, "ingest_wide_files")
+    files = wide_files.read_files(spark, folder)
+    rows = tables.write_parquet(wide_files.wide_to_long(files), f"{root}/rows")
+    judged = tables.write_parquet(wide_files.judge_files(files, rows), f"{root}/files")
+    loaded = rows.join(judged.where("reason is null"), "file_name", "left_semi")
+    bars = S.standardise_rows(loaded.withColumn("fetch_id", F.lit(None).cast("long")))
+    bars = tables.write_parquet(bars.select([c for c in VENDOR_BAR_COLUMNS if c != "fetch_id"]), f"{root}/bars", sort_within=["ticker", "date"])
+    require_rows(bars, "file with a bar")
+    return WideIngestResult(root, bars, judged)
+
+
 # ---------------------------------------------------------------------------
 # Runnable jobs over a folder of input tables.
 
