@@ -32,8 +32,8 @@ def round_vendor(c: Column | str, places: int = 4) -> Column:
 
 
 def to_price(c: Column | str) -> Column:
-    """A double or text value as the stored price type decimal(14,4)."""
-    return col_of(c).cast(PRICE)
+    """A double or text value as the stored price type decimal(14,4); null if it does not fit."""
+    return col_of(c).try_cast(PRICE)
 
 
 def pct_change(new: Column | str, base: Column | str, places: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.dates import csv_date
 from ..functions.text import header_name
-from ..schemas import PRICE
+from ..schemas import PRICE, TICKER_LENGTH
 
 TARGET_COLUMNS = ["date", "ticker", "open", "high", "low", "close", "adjusted_close", "volume"]
 PRICE_TEXT = ["open", "high", "low", "close", "adjusted_close"]
@@ -82,7 +82,7 @@ def reject_reason() -> Column:
     vol = F.col("v_volume")  # the exact decimal: large doubles have no fraction to test
     fractional = F.coalesce(vol != F.floor(vol), F.lit(False))
     return (F.when((F.trim("t_date") != "") & F.col("d_date").isNull(), F.lit("bad_date"))
-             .when(F.length(F.col("t_ticker")) > 10, F.lit("ticker_too_long"))
+             .when(F.length(F.col("t_ticker")) > TICKER_LENGTH, F.lit("ticker_too_long"))
              .when(overflow, F.lit("price_overflow"))
              .when(fractional, F.lit("fractional_volume")))
 

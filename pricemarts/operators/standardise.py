@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.dates import iso_prefix_date
 from ..functions.numeric import missing_float, round_vendor
-from ..schemas import VENDOR_BAR_COLUMNS
+from ..schemas import PRICE, TICKER_LENGTH, VENDOR_BAR_COLUMNS
 
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
@@ -29,15 +29,25 @@ def all_values_missing() -> Column:
     return cond
 
 
+def too_large() -> Column:
+    """True when a price or the volume, as standardised, does not fit the price table."""
+    def beyond(c: str, limit: float) -> Column:
+        return F.coalesce(F.abs(round_vendor(c)) >= limit, F.lit(False))
+
+    prices = [beyond(c, 10.0 ** (PRICE.precision - PRICE.scale)) for c in ("open", "high", "low", "close", "adj_close")]
+    return F.greatest(*prices, beyond("volume", 2.0 ** 63))
+
+
 def download_stats(vendor: DataFrame) -> DataFrame:
-    """Per download: rows, rows with an unparseable date, rows kept, rows with adj_close."""
+    """Per download: rows, rows with an unparseable date, rows kept, rows with adj_close or with too large a value."""
     bad_date = iso_prefix_date(F.col("bar_date")).isNull()
     return (vendor.groupBy("fetch_id")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(bad_date).alias("bad_dates"),
                  F.count_if(~all_values_missing()).alias("kept_rows"),
                  F.count_if(~missing_float(F.col("adj_close"))).alias("adj_rows"),
-                 F.count_if(missing_float(F.col("volume")) & ~all_values_missing()).alias("missing_volume_rows")))
+                 F.count_if(missing_float(F.col("volume")) & ~all_values_missing()).alias("missing_volume_rows"),
+                 F.count_if(too_large() & ~all_values_missing()).alias("too_large_rows")))
 
 
 def downloads(vendor: DataFrame, fetch_log: DataFrame) -> DataFrame:
@@ -46,6 +56,8 @@ def downloads(vendor: DataFrame, fetch_log: DataFrame) -> DataFrame:
     A download is usable when its status is 'ok', every bar_date starts with
     a real YYYY-MM-DD day, and at least one row survives the empty-bar drop.
     ``parsed`` marks 'ok' downloads whose dates all parse (usable or not).
+    ``reason`` tells why a download cannot be stored: 'failed', 'bad_date',
+    'no_bars', 'ticker_too_long' or 'too_large'; it is null for one that can.
     """
     return classify_downloads(download_stats(vendor), fetch_log)
 
@@ -56,6 +68,9 @@ def classify_downloads(stats: DataFrame, fetch_log: DataFrame) -> DataFrame:
                            "end_date", "fetched_at", "status")
     joined = log.join(stats, "fetch_id", "left")
     parsed = (F.col("status") == "ok") & (F.coalesce("bad_dates", F.lit(0)) == 0)
+    reason = (F.when(~F.col("status").eqNullSafe("ok"), "failed").when(F.col("bad_dates") > 0, "bad_date")
+              .when(F.coalesce("kept_rows", F.lit(0)) == 0, "no_bars").when(F.length("symbol") > TICKER_LENGTH, "ticker_too_long")
+              .when(F.col("too_large_rows") > 0, "too_large"))
     return joined.select(
         "fetch_id", "symbol", "ticker", "start_date", "end_date", "fetched_at", "status",
         F.coalesce("rows", F.lit(0)).alias("rows"),
@@ -63,10 +78,10 @@ def classify_downloads(stats: DataFrame, fetch_log: DataFrame) -> DataFrame:
         (F.coalesce("adj_rows", F.lit(0)) > 0).alias("has_adj_close"),
         (F.coalesce("missing_volume_rows", F.lit(0)) > 0).alias("has_missing_volume"),
         parsed.alias("parsed"),
-        (parsed & (F.coalesce("kept_rows", F.lit(0)) > 0)).alias("usable"))
+        (parsed & (F.coalesce("kept_rows", F.lit(0)) > 0)).alias("usable"), reason.alias("reason"))
 
 
-STAT_COLUMNS = ["rows", "bad_dates", "kept_rows", "adj_rows", "missing_volume_rows"]
+STAT_COLUMNS = ["rows", "bad_dates", "kept_rows", "adj_rows", "missing_volume_rows", "too_large_rows"]
 
 
 def combine_stats(stats: DataFrame) -> DataFrame:

@@ -56,14 +56,15 @@ def as_batch(bars: DataFrame, dl: DataFrame) -> DataFrame:
         *[to_price(c).alias(c) for c in ("open", "high", "low", "close")],
         F.when(F.col("has_adj_close"), to_price("adjusted_close")).otherwise(to_price("close"))
          .alias("adjusted_close"),
-        F.col("volume").cast("long").alias("volume"))
+        F.col("volume").try_cast("long").alias("volume"))
     best = F.max(F.struct(*BATCH_PREFERENCE)).alias("v")
     return (values.groupBy("fetch_id", "date", "ticker").agg(best)
                   .select("fetch_id", "date", "ticker", *[F.col(f"v.{c}").alias(c) for c in VALUE_ORDER]))
 
 
 def refresh_batch(vendor: DataFrame, dl: DataFrame, tickers: DataFrame, as_of, years: int) -> DataFrame:
-    """The batch a refresh merges: listed tickers' latest fitting downloads, windowed."""
+    """The batch a refresh merges: listed tickers' latest fitting downloads that can be stored, windowed."""
+    dl = dl.where("reason is null")
     return as_batch(window_bars(vendor, dl, tickers, as_of, years), dl).drop("fetch_id")
 
 
@@ -78,7 +79,7 @@ def refresh(spark: SparkSession, stored: DataFrame | None, vendor: DataFrame, fe
     root = out_dir or new_run_dir(spark, "refresh")
     now = now or utc_now()
     stored = stored if stored is not None else empty_price_table(spark)
-    dl = tables.write_parquet(S.downloads(vendor, fetch_log), f"{root}/downloads")
+    dl = tables.write_parquet(S.downloads(vendor, fetch_log), f"{root}/downloads").where("reason is null")
     listed = watchlist.select("ticker")
     bars = tables.write_parquet(window_bars(vendor, dl, listed, as_of, years), f"{root}/bars",
                                 sort_within=["ticker", "date"])
@@ -120,13 +121,13 @@ def replay_winners(vendor: DataFrame, dl: DataFrame, *more: str) -> DataFrame:
 
 
 def winners_from_bars(bars: DataFrame, dl: DataFrame, *more: str) -> DataFrame:
-    """Latest usable download wins each key of standardised ``bars``; ``more`` adds ``fetch_id``.
+    """Latest download that can be stored wins each key of standardised ``bars``; ``more`` adds ``fetch_id``.
 
     ``ingested_at`` is that download's fetched_at read as UTC without zone.
     The reduction is a grouped max_by, combined map-side, so a key fetched by
     thousands of downloads (a benchmark symbol) never meets in one place whole.
     """
-    usable = dl.where("usable")
+    usable = dl.where("reason is null")
     rows = as_batch(bars.join(usable.select("fetch_id"), "fetch_id", "left_semi"), usable).join(
         usable.select("fetch_id", "fetched_at"), "fetch_id")
     latest = F.max_by(F.struct("open", "high", "low", "close", "adjusted_close", "volume",
@@ -140,28 +141,34 @@ def replay(spark: SparkSession, stored: DataFrame, vendor: DataFrame, fetch_log:
            out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
     """Stored history after applying every usable download in time order.
 
-    ``state_dir`` keeps which downloads were applied and the row that won each
-    key. A later call with the same folder reads only the downloads that are
-    not among them; one that landed late still yields to newer ones. The two
-    parts of a state count once the second is written, so a stopped run is
-    repeated from the state before it.
+    ``state_dir`` keeps which downloads were applied, with their numbers of rows,
+    and the row that won each key. A later call with the same folder applies the
+    downloads that are not among them or have more rows by now; one that landed
+    late still yields to newer ones. If later rows spoil a download that was
+    applied, all are applied anew. The two parts of a state count once the second
+    is written, so a stopped run is repeated from the state before it.
     """
     root = out_dir or new_run_dir(spark, "replay")
     state_dir = state_dir or f"{root}/state"
     dl = tables.write_parquet(S.downloads(vendor, fetch_log), f"{root}/downloads")
     before = tables.committed_children(spark, f"{state_dir}/winners")
     version = new_run_dir(spark, "state").rsplit("/", 1)[1]
-    usable = dl.where("usable").select("fetch_id")
+    applying = dl.where("reason is null").select("fetch_id", "rows")
+    if before:
+        applied = spark.read.schema(applying.schema).parquet(f"{state_dir}/applied/{before[-1].rsplit('/', 1)[1]}")
+        grown = dl.join(applied.withColumnRenamed("rows", "applied_rows"), "fetch_id").where("rows > coalesce(applied_rows, 0)")
+        if not grown.where("reason is not null").isEmpty():
+            before = []
     if before:
-        applied = spark.read.parquet(f"{state_dir}/applied/{before[-1].rsplit('/', 1)[1]}")
-        dl = dl.join(applied, "fetch_id", "left_anti")
+        dl = dl.join(applied.join(grown, "fetch_id", "left_anti"), "fetch_id", "left_anti")
     winners = replay_winners(vendor, dl, "fetch_id")
     if before:
         row = F.struct(*[c for c in winners.columns if c not in KEY])
-        winners = (winners.unionByName(spark.read.parquet(before[-1])).groupBy(*KEY)
-                   .agg(F.max_by(row, F.struct("ingested_at", "fetch_id")).alias("w")).select(*KEY, "w.*"))
-        usable = usable.union(applied).distinct()
-    tables.write_parquet(usable, f"{state_dir}/applied/{version}")
+        earlier = spark.read.parquet(before[-1]).withColumn("now", F.lit(False))
+        winners = (winners.withColumn("now", F.lit(True)).unionByName(earlier).groupBy(*KEY)
+                   .agg(F.max_by(row, F.struct("ingested_at", "fetch_id", "now")).alias("w")).select(*KEY, "w.*"))
+        applying = applying.unionByName(applied).groupBy("fetch_id").agg(F.max("rows").alias("rows"))
+    tables.write_parquet(applying, f"{state_dir}/applied/{version}")
     winners = tables.write_parquet(winners, f"{state_dir}/winners/{version}")
     return tables.write_price_table(upsert(stored, winners), f"{root}/price_table")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, types as T
 
 PRICE = T.DecimalType(14, 4)
+#: Longest ticker that the price table takes.
+TICKER_LENGTH = 10
 PRICE_COLUMNS = ["open", "high", "low", "close", "adjusted_close"]
 KEY = ["date", "ticker"]
 

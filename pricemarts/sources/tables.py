@@ -11,6 +11,8 @@ the whole plan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import (CSV_LINES, FETCH_LOG, PRICE_TABLE, PRICE_TABLE_COLUMNS, RAW_VENDOR_BARS,
@@ -66,23 +68,48 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+def _layout(spark: SparkSession, name: str) -> tuple:
+    """The columns and buckets that the catalog knows of a table."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").where("col_name in ('Num Buckets', 'Bucket Columns', 'Sort Columns')")
+    return spark.table(name).schema.simpleString(), sorted(map(tuple, details.select("col_name", "data_type").collect()))
+
+
 def replace_table(df: DataFrame, path: str, name: str, sort_by: list[str], bucket_by: str | None = None,
                   buckets: int = 0) -> DataFrame:
     """Write ``df`` to a new folder, let the catalog's table ``name`` point to it, and return a scan.
 
     Whoever reads the table by name, in this or a later session on the same
     catalog, gets the new content as a whole; the files of the version before
-    stay for readers that still use them. Scans of a table bucketed by a column
-    keep its hash layout, so later windows or joins on it need no shuffle. Rows
-    are first partitioned the same way, so each task writes one file per bucket.
+    stay for readers that still use them. The name moves in one catalog call once
+    all files are written, so a stop at any point leaves the old or the new
+    table. Only a version with other columns or buckets takes a new entry.
+
+    Scans of a table bucketed by a column keep its hash layout, so later windows
+    or joins on it need no shuffle. Rows are first partitioned the same way, so
+    each task writes one file per bucket.
     """
+    spark = df.sparkSession
     if bucket_by:
         writer = df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(*sort_by)
     else:
         writer = df.sortWithinPartitions(*sort_by).write
-    df.sparkSession.catalog.dropTempView(name)  # a view of that name would hide the table
-    writer.mode("overwrite").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark.catalog.dropTempView(name)  # a view of that name would hide the table
+    if not spark.catalog.tableExists(name):
+        writer.option("path", path).saveAsTable(name)
+        return spark.table(name)
+    version = f"{name}_{uuid.uuid4().hex}"
+    writer.option("path", path).saveAsTable(version)
+    if _layout(spark, name) == _layout(spark, version):
+        _move(spark, name, path)
+        spark.sql(f"DROP TABLE `{version}`")  # the entry alone, the files belong to ``name`` now
+    else:
+        spark.sql(f"DROP TABLE `{name}`")
+        spark.sql(f"ALTER TABLE `{version}` RENAME TO `{name}`")
+    return spark.table(name)
+
+
+def _move(spark: SparkSession, name: str, path: str) -> None:
+    spark.sql(f"ALTER TABLE `{name}` SET LOCATION {{path}}", path=path)
 
 
 def write_price_table(df: DataFrame, path: str) -> DataFrame:
@@ -92,9 +119,14 @@ def write_price_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def name_table(spark: SparkSession, path: str, name: str) -> None:
-    """Let the catalog's table ``name`` point to the Parquet files at ``path``; files it pointed to before stay."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path, "parquet")
+    """Let the catalog's table ``name`` point to the Parquet files at ``path``, which have its columns.
+
+    This is one catalog call, so a stop leaves the old or the new table. Files it pointed to before stay.
+    """
+    if spark.catalog.tableExists(name):
+        _move(spark, name, path)
+    else:
+        spark.catalog.createTable(name, path, "parquet")
 
 
 def current_prices(spark: SparkSession) -> DataFrame:

@@ -31,7 +31,7 @@ from ..schemas import KEY, PRICE_TABLE_COLUMNS, RAW_VENDOR_BARS, VENDOR_BAR_COLU
 from . import epochs as E
 
 STATS_SCHEMA = "fetch_id bigint, rows bigint, bad_dates bigint, kept_rows bigint, adj_rows bigint, " \
-               "missing_volume_rows bigint"
+               "missing_volume_rows bigint, too_large_rows bigint"
 # Stored candidate rows carry a hash bucket of the ticker and are written in
 # bucket ranges, sorted; Parquet's min/max statistics then let a batch skip
 # the files and row groups of buckets whose tickers it did not touch.
@@ -128,7 +128,7 @@ def record_changes(epoch: E.Epoch, received: DataFrame, fetch_log: DataFrame, st
     shows through again. Returns False if there is no such download.
     """
     number = F.lit(epoch.number).cast("long").alias("epoch")
-    dl = S.classify_downloads(S.combine_stats(epoch.read("stats", STATS_SCHEMA)), fetch_log)
+    dl = S.classify_downloads(S.combine_stats(epoch.read("stats", STATS_SCHEMA)), fetch_log).withColumn("usable", F.col("reason").isNull())
     before = epoch.read("judged", JUDGED_SCHEMA).groupBy("fetch_id").agg(F.max_by("usable", "epoch").alias("was_usable"))
     judged = (dl.select("fetch_id", "usable").join(before, "fetch_id", "left")
               .join(received.withColumn("received", F.lit(True)), "fetch_id", "left")
