@@ -38,10 +38,10 @@ def too_large() -> Column:
     return F.greatest(*prices, beyond("volume", 2.0 ** 63))
 
 
-def download_stats(vendor: DataFrame) -> DataFrame:
-    """Per download: rows, rows with an unparseable date, rows kept, rows with adj_close or with too large a value."""
+def download_stats(vendor: DataFrame, *by: str) -> DataFrame:
+    """Per download, or by the columns named: rows, rows with an unparseable date, rows kept, rows with adj_close or with too large a value."""
     bad_date = iso_prefix_date(F.col("bar_date")).isNull()
-    return (vendor.groupBy("fetch_id")
+    return (vendor.groupBy(*(by or ["fetch_id"]))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(bad_date).alias("bad_dates"),
                  F.count_if(~all_values_missing()).alias("kept_rows"),

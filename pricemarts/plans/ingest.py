@@ -119,11 +119,16 @@ def split_mismatches(stg: DataFrame, latest_bars: DataFrame, max_factor: int = 5
                  F.min("date").alias("first_date"), F.max("date").alias("last_date")))
 
 
-def window_bars(vendor: DataFrame, dl: DataFrame, tickers: DataFrame, as_of, years: int) -> DataFrame:
-    """For each listed ticker, its latest fitting download cut to the requested window."""
+def chosen_downloads(dl: DataFrame, tickers: DataFrame, as_of, years: int) -> DataFrame:
+    """``fetch_id`` and ``ticker`` of each listed ticker's latest fitting download."""
     listed = tickers.select(F.col(tickers.columns[0]).alias("ticker")).distinct()
     fitting = S.fitting_downloads(dl, as_of, years).join(listed, "ticker", "left_semi")
-    chosen = S.latest_download_per_ticker(fitting).select("fetch_id", "ticker")
+    return S.latest_download_per_ticker(fitting).select("fetch_id", "ticker")
+
+
+def window_bars(vendor: DataFrame, dl: DataFrame, tickers: DataFrame, as_of, years: int) -> DataFrame:
+    """For each listed ticker, its latest fitting download cut to the requested window."""
+    chosen = chosen_downloads(dl, tickers, as_of, years)
     rows = S.standardise_rows(vendor)
     rows = rows.join(chosen, ["fetch_id", "ticker"], "left_semi").select(rows.columns)
     return S.in_window(rows, as_of, years)

@@ -21,10 +21,10 @@ from ..operators.quality import DataQualityError, failed_checks
 from ..operators.upsert import changes, stamp, upsert
 from ..schemas import KEY, empty_price_table
 from ..session import new_run_dir, utc_now
-from ..sources import tables
+from ..sources import download_index, tables
 from ..sources.landing import read_csv_folder
 from .build import build_and_test
-from .ingest import DEFAULT_AS_OF, ingest_window, land_and_export, require_rows, window_bars
+from .ingest import DEFAULT_AS_OF, chosen_downloads, ingest_window, land_and_export, require_rows, window_bars
 from .load import load_price_csvs
 
 
@@ -70,18 +70,23 @@ def refresh_batch(vendor: DataFrame, dl: DataFrame, tickers: DataFrame, as_of, y
 
 def refresh(spark: SparkSession, stored: DataFrame | None, vendor: DataFrame, fetch_log: DataFrame,
             watchlist: DataFrame, as_of=DEFAULT_AS_OF, years: int = 1, now: dt.datetime | None = None,
-            out_dir: str | None = None, strict: bool = True) -> RefreshResult:
+            out_dir: str | None = None, strict: bool = True, index_dir: str | None = None) -> RefreshResult:
     """Merge the trailing window into history, rebuild every model, run the checks.
 
     ``stored`` None starts from an empty table (a backfill). With ``strict`` a
-    failed check raises after the tables are published.
+    failed check raises after the tables are published. ``vendor`` is a scan of
+    landed files. ``index_dir`` keeps how their downloads were judged: a later
+    refresh with the same folder reads only files that landed since, and those
+    that hold the downloads it merges.
     """
     root = out_dir or new_run_dir(spark, "refresh")
     now = now or utc_now()
     stored = stored if stored is not None else empty_price_table(spark)
-    dl = tables.write_parquet(S.downloads(vendor, fetch_log), f"{root}/downloads").where("reason is null")
+    index = download_index.update(vendor, index_dir or f"{root}/index")
+    dl = tables.write_parquet(S.classify_downloads(S.combine_stats(index), fetch_log), f"{root}/downloads").where("reason is null")
     listed = watchlist.select("ticker")
-    bars = tables.write_parquet(window_bars(vendor, dl, listed, as_of, years), f"{root}/bars",
+    needed = download_index.rows_of(vendor, index, chosen_downloads(dl, listed, as_of, years))
+    bars = tables.write_parquet(window_bars(needed, dl, listed, as_of, years), f"{root}/bars",
                                 sort_within=["ticker", "date"])
     require_rows(bars, "watchlist ticker with a fitting download")
     land_and_export(spark, bars, dl, root)
