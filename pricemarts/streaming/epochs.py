@@ -10,11 +10,15 @@ neither loses nor repeats rows.
 
 The marker's name tells the epoch, the attempt and its outputs, so one listing
 of one folder finds all that counts.
+
+An output that is kept by key can be compacted: an epoch then also stores what all
+parts so far amount to, and later readers start from there.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -29,6 +33,10 @@ DELTA_SCHEMA = ("date date, ticker string, open decimal(14,4), high decimal(14,4
                 "present boolean, epoch bigint")
 
 
+#: An output is compacted once it has this many parts.
+COMPACT_AFTER = 16
+
+
 def hash_bucket(col, buckets: int) -> F.Column:
     """A stable bucket number of ``col`` in [0, buckets), stored with rows to skip by bucket."""
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int").alias("bucket")
@@ -64,6 +72,13 @@ def finished(spark: SparkSession, root: str) -> list[Finished]:
     return sorted(found, key=lambda e: e.number)
 
 
+def output_paths(epochs: list[Finished], output: str) -> list[str]:
+    """Where to find an output: its last compacted form and every part since."""
+    whole = [k for k, e in enumerate(epochs) if f"{output}_whole" in e.outputs]
+    later = epochs[whole[-1] + 1:] if whole else epochs
+    return [f"{epochs[k].path}/{output}_whole" for k in whole[-1:]] + [f"{e.path}/{output}" for e in later if output in e.outputs]
+
+
 def read_paths(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     """One scan over many folders, which keeps the plan the same size however many epochs exist."""
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
@@ -71,7 +86,7 @@ def read_paths(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
 
 def read_output(spark: SparkSession, root: str, output: str, schema: str, last: bool = False) -> DataFrame:
     """An output of every finished epoch, or of the last one only (empty when there is none)."""
-    paths = [f"{e.path}/{output}" for e in finished(spark, root) if output in e.outputs]
+    paths = output_paths(finished(spark, root), output)
     return read_paths(spark, paths[-1:] if last else paths, schema)
 
 
@@ -93,9 +108,16 @@ class Epoch:
         self.outputs.append(output)
         return written
 
-    def read(self, output: str, schema: str) -> DataFrame:
-        paths = [f"{e.path}/{output}" for e in self.earlier if output in e.outputs]
-        return read_paths(self.spark, paths + [f"{self.path}/{output}"] * (output in self.outputs), schema)
+    def read(self, output: str, schema: str, only: set[int] | None = None) -> DataFrame:
+        """An output of all epochs so far, or of those numbered in ``only``."""
+        earlier = [e for e in self.earlier if only is None or e.number in only]
+        own = output in self.outputs and (only is None or self.number in only)
+        return read_paths(self.spark, output_paths(earlier, output) + [f"{self.path}/{output}"] * own, schema)
+
+    def compact(self, output: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what all parts of an output amount to, if there are many by now."""
+        if len(output_paths(self.earlier, output)) >= COMPACT_AFTER:
+            self.write(f"{output}_whole", merge(self.read(output, schema)))
 
     def has_earlier(self, output: str) -> bool:
         return any(output in e.outputs for e in self.earlier)

@@ -8,9 +8,12 @@ from the sum of the statistics and the log as it is then, never from one batch.
 
 The merged price table is maintained incrementally: a step can change the
 winner only of keys held by downloads that received rows or whose usability
-changed. Those keys are recomputed from every stored candidate of theirs
-(latest usable download wins) and written as the step's delta; the current
-table is the stored table overlaid with each key's latest delta. The per-ticker
+changed. Their rows are compared with the one winner kept per key, the latest
+usable download winning, so a step reads in proportion to what it received and
+not to the history. Only when a download that was usable no longer is do its
+keys need every stored candidate again. New winners are the step's delta; the
+current table is the stored table overlaid with each key's latest delta, and
+outputs kept by key are compacted now and then. The per-ticker
 marts are recomputed for the tickers of the changed keys only, again as deltas.
 Each step therefore writes in proportion to what it changes, not to the table.
 All outputs of a step count together once it has finished (see ``epochs``), and
@@ -38,9 +41,10 @@ STATS_SCHEMA = "fetch_id bigint, rows bigint, bad_dates bigint, kept_rows bigint
 CANDIDATE_BUCKETS = 64
 CANDIDATE_SCHEMA = ("fetch_id bigint, ticker string, date date, open double, high double, low double, "
                     "close double, adjusted_close double, volume double, bucket int")
-# Which buckets hold rows of a download, and how each download was last judged.
-HELD_SCHEMA = "fetch_id bigint, bucket int"
-JUDGED_SCHEMA = "fetch_id bigint, usable boolean, epoch bigint"
+# Which epochs and buckets hold rows of a download, and how each download was last judged.
+HELD_SCHEMA = "fetch_id bigint, bucket int, epoch bigint"
+JUDGED_SCHEMA = "fetch_id bigint, usable boolean, was_usable boolean, epoch bigint"
+WINNER_SCHEMA = f"{E.DELTA_SCHEMA}, fetch_id bigint"
 MARTS = {
     "mart_moving_averages": (M.mart_moving_averages,
                              "date date, ticker string, close decimal(14,4), sma_7d decimal(14,4), sma_30d decimal(14,4), "
@@ -49,6 +53,7 @@ MARTS = {
                         "date date, ticker string, close decimal(14,4), daily_return_pct decimal(24,6), "
                         "volatility_30d_pct double, annualised_volatility_pct double, avg_return_30d_pct decimal(24,6)"),
 }
+MARK_SCHEMA = "ticker string, epoch bigint"
 # Batches are numbered in these steps, which leaves room for steps between them.
 BATCH_STEP = 1_000_000
 
@@ -79,7 +84,7 @@ def store_rows(batch: DataFrame, epoch: E.Epoch) -> DataFrame:
     bucket = E.hash_bucket(F.col("ticker"), CANDIDATE_BUCKETS)
     rows = S.standardise_rows(batch).where(F.col("date").isNotNull()).select(*VENDOR_BAR_COLUMNS, bucket)
     written = epoch.write("candidates", E.clustered(rows, "bucket", "ticker", "date"))
-    epoch.write("held", written.select("fetch_id", "bucket").distinct())
+    epoch.write("held", written.select("fetch_id", "bucket", F.lit(epoch.number).cast("long").alias("epoch")).distinct())
     return epoch.write("stats", S.download_stats(batch))
 
 
@@ -106,6 +111,7 @@ def merge_batch(batch: DataFrame, batch_id: int, fetch_log: DataFrame, stored: D
         stats = store_rows(batch, epoch)
         record_changes(epoch, stats.select("fetch_id"), fetch_log, stored, refresh_marts)
         epoch.finish()
+        compact(E.Epoch(epoch.spark, state.root, epoch.number + 1))
 
 
 def catch_up(spark: SparkSession, fetch_log: DataFrame, stored: DataFrame, state: VendorState,
@@ -133,23 +139,66 @@ def record_changes(epoch: E.Epoch, received: DataFrame, fetch_log: DataFrame, st
     judged = (dl.select("fetch_id", "usable").join(before, "fetch_id", "left")
               .join(received.withColumn("received", F.lit(True)), "fetch_id", "left")
               .where(F.col("received").isNotNull() | (F.col("usable") != F.coalesce("was_usable", F.lit(False)))))
-    touched = epoch.write("judged", judged.select("fetch_id", "usable", number))
+    touched = epoch.write("judged", judged.select("fetch_id", "usable", F.coalesce("was_usable", F.lit(False)).alias("was_usable"), number))
     if touched.isEmpty():
         return False
     held = epoch.read("held", HELD_SCHEMA).join(touched, "fetch_id", "left_semi")
-    buckets = [r.bucket for r in held.select("bucket").distinct().collect()]
-    candidates = epoch.read("candidates", CANDIDATE_SCHEMA).where(F.col("bucket").isin(buckets)).drop("bucket")
-    affected = candidates.join(touched, "fetch_id", "left_semi").select(*KEY).distinct()
-    winners = winners_from_bars(candidates.join(affected, KEY, "left_semi"), dl)
-    delta = (affected.join(winners, KEY, "left")
-             .select(*PRICE_TABLE_COLUMNS, F.col("ingested_at").isNotNull().alias("present"), number))
-    changed = epoch.write("table", delta)
+    if touched.where("was_usable and not usable").isEmpty():
+        delta = new_winners(epoch, held, touched.where("usable"), dl)
+    else:
+        delta = all_winners(epoch, held, touched, dl)
+    changed = epoch.write("table", delta.select(*PRICE_TABLE_COLUMNS, "present", number, "fetch_id"))
     if refresh_marts:
         table = E.overlay(stored, epoch.read("table", E.DELTA_SCHEMA))
         refresh_ticker_marts(table, changed.select(normalise_ticker(F.col("ticker")).alias("ticker")).distinct(), epoch)
     return True
 
 
+def new_winners(epoch: E.Epoch, held: DataFrame, received: DataFrame, dl: DataFrame) -> DataFrame:
+    """Winners among the ``received`` downloads that beat the winner so far; reads only the epochs that hold them."""
+    parts = {r.epoch for r in held.join(received, "fetch_id", "left_semi").select("epoch").distinct().collect()}
+    rows = epoch.read("candidates", CANDIDATE_SCHEMA, parts).drop("bucket").join(received, "fetch_id", "left_semi")
+    winners = winners_from_bars(rows, dl, "fetch_id").withColumn("present", F.lit(True))
+    so_far = latest_by_key(epoch.read("table", WINNER_SCHEMA).join(winners.select(*KEY), KEY, "left_semi")).where("present")
+    so_far = so_far.select(*KEY, F.struct("ingested_at", "fetch_id").alias("so_far"))
+    rank = F.struct("ingested_at", "fetch_id")
+    return winners.join(so_far, KEY, "left").where(F.col("so_far").isNull() | (rank >= F.col("so_far")))
+
+
+def all_winners(epoch: E.Epoch, held: DataFrame, touched: DataFrame, dl: DataFrame) -> DataFrame:
+    """The winners of every key of the ``touched`` downloads, from all stored candidates."""
+    buckets = [r.bucket for r in held.select("bucket").distinct().collect()]
+    candidates = epoch.read("candidates", CANDIDATE_SCHEMA).where(F.col("bucket").isin(buckets)).drop("bucket")
+    affected = candidates.join(touched, "fetch_id", "left_semi").select(*KEY).distinct()
+    winners = winners_from_bars(candidates.join(affected, KEY, "left_semi"), dl, "fetch_id")
+    return affected.join(winners, KEY, "left").withColumn("present", F.col("ingested_at").isNotNull())
+
+
+def latest_by_key(deltas: DataFrame) -> DataFrame:
+    values = F.struct(*[c for c in deltas.columns if c not in KEY])
+    return deltas.groupBy(*KEY).agg(F.max_by(values, "epoch").alias("w")).select(*KEY, "w.*")
+
+
+def compact(epoch: E.Epoch) -> None:
+    """Keep one row per download, key or ticker in the outputs that every step reads; a step of its own."""
+    latest = lambda df: df.groupBy("fetch_id").agg(F.max_by(F.struct("usable", "was_usable", "epoch"), "epoch").alias("j")).select("fetch_id", "j.*")
+    epoch.compact("stats", STATS_SCHEMA, S.combine_stats)
+    epoch.compact("judged", JUDGED_SCHEMA, latest)
+    epoch.compact("held", HELD_SCHEMA, DataFrame.distinct)
+    epoch.compact("table", WINNER_SCHEMA, latest_by_key)
+    marks = latest_marks(epoch.read("mart_tickers", MARK_SCHEMA))
+    for name, (_, schema) in MARTS.items():
+        epoch.compact(name, f"{schema}, epoch bigint", lambda rows: rows.join(marks, ["ticker", "epoch"], "left_semi").select(rows.columns))
+    epoch.compact("mart_tickers", MARK_SCHEMA, latest_marks)
+    if epoch.outputs:
+        epoch.finish()
+
+
+def latest_marks(marks: DataFrame) -> DataFrame:
+    """The last epoch that recomputed each ticker's marts."""
+    return marks.groupBy("ticker").agg(F.max("epoch").alias("epoch"))
+
+
 def refresh_ticker_marts(table: DataFrame, tickers: DataFrame, epoch: E.Epoch) -> None:
     """Recompute the per-ticker marts of ``tickers`` (every ticker the first time).
 
@@ -199,7 +248,6 @@ def current_table(spark: SparkSession, stored: DataFrame, state: VendorState) ->
 
 def current_mart(spark: SparkSession, state: VendorState, name: str) -> DataFrame:
     """Each ticker's rows from the last epoch that recomputed it."""
-    marks = E.read_output(spark, state.root, "mart_tickers", "ticker string, epoch bigint")
-    latest = marks.groupBy("ticker").agg(F.max("epoch").alias("epoch"))
+    latest = latest_marks(E.read_output(spark, state.root, "mart_tickers", MARK_SCHEMA))
     rows = E.read_output(spark, state.root, name, f"{MARTS[name][1]}, epoch bigint")
     return rows.join(latest, ["ticker", "epoch"], "left_semi").select([c for c in rows.columns if c != "epoch"])

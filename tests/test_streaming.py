@@ -13,7 +13,7 @@ from pricemarts.operators.upsert import upsert
 from pricemarts.plans import load as L
 from pricemarts.plans import marts as M
 from pricemarts.plans import refresh as RF
-from pricemarts.schemas import CSV_LINES
+from pricemarts.schemas import CSV_LINES, FETCH_LOG, RAW_VENDOR_BARS, empty_price_table
 from pricemarts.sources import tables
 from pricemarts.streaming import csv_load, status
 from pricemarts.streaming import vendor as V
@@ -156,3 +156,32 @@ def test_csv_stream_keeps_the_time_of_unchanged_winners(spark, make_prices, tmp_
         row = csv_load.current_table(spark, start, state).where("ticker = 'AAA'").first()
         stamps.append((int(row.close), row.ingested_at))
     assert stamps == [(3, first), (3, first), (3, third)]
+
+
+def test_steps_read_what_they_receive_and_outputs_are_compacted(spark, tmp_path, monkeypatch):
+    """Downloads are made up for the test: each day's covers all days so far, and one is spoiled in the end."""
+    monkeypatch.setattr(V.E, "COMPACT_AFTER", 2)
+    days = [dt.date(2024, 1, d) for d in range(1, 8)]
+    log = spark.createDataFrame([(k, "AAA", days[0], days[-1], dt.datetime(2024, 2, k), "ok", None) for k in range(1, 8)], FETCH_LOG)
+    bar = lambda k, day: (k, "AAA", str(day), float(k), float(k), float(k), float(k), None, 1.0)
+    state, read = V.VendorState(str(tmp_path)), []
+    read_paths = V.E.read_paths
+
+    def counting(spark, paths, schema):
+        read.extend(p for p in paths if "/candidates" in p or "/table" in p)
+        return read_paths(spark, paths, schema)
+
+    monkeypatch.setattr(V.E, "read_paths", counting)
+    stored, rows = empty_price_table(spark), []
+    for k in range(1, 8):
+        batch = [bar(k, d) for d in days[:3]] + [bar(1, days[5])] * (k == 7)  # the last one also brings a late row of the first
+        rows += batch
+        read.clear()
+        V.merge_batch(spark.createDataFrame(batch, RAW_VENDOR_BARS), k, log, stored, state, refresh_marts=k > 4)
+        assert len(set(read)) <= 7
+    vendor = spark.createDataFrame(rows, RAW_VENDOR_BARS)
+    same_rows(V.current_table(spark, stored, state), RF.replay_winners(vendor, S.downloads(vendor, log)).select(stored.columns))
+    spoiled = (7, "AAA", "no date", 1.0, 1.0, 1.0, 1.0, None, 1.0)
+    V.merge_batch(spark.createDataFrame([spoiled], RAW_VENDOR_BARS), 8, log, stored, state)
+    assert {(r.date, int(r.close)) for r in V.current_table(spark, stored, state).collect()} == {(days[0], 6), (days[1], 6), (days[2], 6), (days[5], 1)}
+    assert V.current_mart(spark, state, "mart_volatility").count() == 3
