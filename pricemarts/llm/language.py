@@ -6,8 +6,8 @@ n-gram counts, falling back to shorter ones, down to single letters. The
 language with the largest sum wins, and its share of the total likelihood is
 the score.
 
-The classifier is fitted on at most ``per_language`` documents of each language
-and keeps at most ``MAX_WORDS`` words and ``MAX_GRAMS`` n-grams.
+The classifier is fitted on about ``per_language`` documents of each language,
+which bounds its size, and keeps every word and n-gram that they hold twice.
 
 Defined results: a text that is null or has no letter gets ``und`` and score 0.
 Equal sums go to the language that comes first in the alphabet. Without any
@@ -26,14 +26,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import most_frequent, stage
+from .common import stage
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs such as ½ and ² that belong to words for a pattern, but are no letters.
+NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 PER_LANGUAGE = 1_000
-MAX_WORDS = 60_000
-MAX_GRAMS = 60_000
 
 
 def gram_codes(text: str, size: int) -> np.ndarray:
@@ -118,12 +118,12 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
                                                   F.collect_list(F.struct("lang", "n")).alias("by_language"))
                     .where("total > 1"), "language-pieces")
 
-    def table(kind: str, limit: int) -> dict:
-        found = most_frequent(counted.where(F.col("kind") == kind), "total", limit).to_pydict()
+    def table(kind: str) -> dict:
+        found = counted.where(F.col("kind") == kind).select("piece", "by_language").toArrow().to_pydict()
         found["by_language"] = [[(x["lang"], x["n"]) for x in pairs] for pairs in found["by_language"]]
         return found
 
-    words, grams = table("word", MAX_WORDS), table("gram", MAX_GRAMS)
+    words, grams = table("word"), table("gram")
     languages = sorted({lang for pairs in grams["by_language"] for lang, _ in pairs})
     if not languages:
         return LanguageModel()
