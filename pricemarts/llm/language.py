@@ -30,12 +30,19 @@ from .common import stage
 
 #: Signs such as ½ and ² that belong to words for a pattern, but are no letters.
 NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORD, WORD_OR_SIGN = re.compile(rf"[^\W\d_{NUMERALS}]+"), re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 PER_LANGUAGE = 1_000
 
 
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters of a text in lower case."""
+    text = (text or "").lower()
+    words = WORD_OR_SIGN.findall(text)  # much the faster pattern, and nearly always right
+    return words if "".join(words).isalpha() else WORD.findall(text)
+
+
 def gram_codes(text: str, size: int) -> np.ndarray:
     """The n-gram that ends at each character, as one number; 0 where the text is too short."""
     characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) & np.uint64(0xFFFF)
@@ -70,7 +77,7 @@ class LanguageModel:
         return total / LONGEST_GRAM  # each character is in that many n-grams
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = WORD.findall((text or "").lower())
+        words = words_of(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0
         rows = list(map(self.words.get, words))
@@ -102,7 +109,7 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
         for batch in batches:
             words: Counter = Counter()
             for text, lang in zip(batch["text"], batch["lang"]):
-                words.update((w, lang) for w in WORD.findall((text or "").lower()))
+                words.update((w, lang) for w in words_of(text))
             grams: Counter = Counter()
             for (word, lang), n in words.items():
                 marked = f" {word} "
