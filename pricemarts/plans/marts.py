@@ -78,7 +78,22 @@ def with_anchor(fact: DataFrame) -> DataFrame:
 
 def mart_performance_comparison(fact: DataFrame) -> DataFrame:
     """Close rebased to 100 at the first bar, cumulative return, and the daily rank."""
-    anchored = with_anchor(fact.select("date", "ticker", "close"))
+    return performance(with_anchor(fact.select("date", "ticker", "close")))
+
+
+def latest_performance(fact: DataFrame) -> DataFrame:
+    """``mart_performance_comparison`` on the latest date alone.
+
+    Each ticker's first close is an aggregate that tasks build from their own rows,
+    so one row per ticker and task is shuffled instead of all history.
+    """
+    rows = fact.select("date", "ticker", "close")
+    first = rows.groupBy("ticker").agg(F.min_by("close", F.struct("date", "close")).alias("anchor_close"))
+    return performance(latest_rows(rows).join(first, "ticker"))
+
+
+def performance(anchored: DataFrame) -> DataFrame:
+    """Bars with their ``anchor_close`` as rebased performance, cumulative return and daily rank."""
     ratio = exact_ratio("close", "anchor_close")
     by_date = Window.partitionBy("date").orderBy(F.col("_ratio").desc_nulls_first())
     return (anchored.withColumn("_ratio", ratio)
@@ -102,7 +117,12 @@ def leaderboard_position(df: DataFrame) -> DataFrame:
 
 def top_performers(perf: DataFrame) -> DataFrame:
     """Leaderboard on the latest date by growth since each ticker's first stored bar."""
-    board = latest_rows(perf).select(
+    return leaderboard(latest_rows(perf))
+
+
+def leaderboard(latest: DataFrame) -> DataFrame:
+    """The leaderboard from the performance rows of one date."""
+    board = latest.select(
         "ticker",
         F.round("indexed_performance", 2).cast("decimal(21,2)").alias("indexed_performance"),
         F.round("cumulative_return_pct", 2).cast("decimal(21,2)").alias("total_return_pct"),
@@ -158,7 +178,7 @@ def run_mart_performance_comparison(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def run_top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_performers(mart_performance_comparison(fact(spark, tables_dir)))
+    return leaderboard(latest_performance(fact(spark, tables_dir)))
 
 
 def run_distinct_bar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def run_stream_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stream_top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, table = _merge(spark, tables_dir, refresh_marts=False)
-    return M.top_performers(M.mart_performance_comparison(M.fact_stock_prices(M.stg_stock_prices(table))))
+    return M.leaderboard(M.latest_performance(M.fact_stock_prices(M.stg_stock_prices(table))))
 
 
 def run_stream_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

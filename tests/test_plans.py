@@ -61,3 +61,11 @@ def test_marts_on_bucketed_fact_need_no_ticker_shuffle(spark, sf0001):
         p = plan(df)
         assert "Bucketed: true" in p and "Exchange" not in p
     assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan(M.mart_performance_comparison(models.fact))) == ["date"]
+
+
+def test_leaderboard_shuffles_first_closes_and_no_history(spark, sf001):
+    fact = M.fact(spark, sf001)
+    latest = M.latest_performance(fact)
+    p = plan(latest)
+    assert "partial_min_by" in p and set(re.findall(r"windowspecdefinition\((\w+)#", p)) == {"date"}  # only the rank, on one date
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, M.latest_rows(M.mart_performance_comparison(fact)).collect()))
