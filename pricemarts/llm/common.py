@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,18 +46,3 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     Beyond the limit the join shuffles both sides, which gives the same result.
     """
     return F.broadcast(df) if df.count() <= rows else df
-
-
-def most_frequent(df: DataFrame, count: str, limit: int) -> pa.Table:
-    """The rows of a staged table with the largest counts, at most ``limit`` of them.
-
-    The cut is a count: rows that tie at the cut are all left out, so the
-    result depends on the data alone. ``limit`` is a model's capacity and
-    bounds what reaches the driver.
-    """
-    kept, cut = 0, None
-    for value, rows in sorted(df.groupBy(count).count().collect(), reverse=True):
-        if kept + rows > limit:
-            break
-        kept, cut = kept + rows, value
-    return df.where(F.lit(False) if cut is None else F.col(count) >= cut).toArrow()

@@ -11,7 +11,12 @@ that short paragraphs and headings beside long ones are kept.
 Elements that never hold article text are left out beforehand: scripts, styles,
 forms, navigation, page headers and footers, asides, and hidden blocks or those
 whose class, id or role says so (adverts, notices, comments and so on). Hidden
-or named blocks, forms and headers stay if they hold most of the page's text.
+or named blocks, forms and headers stay if they hold most of the page's text;
+reader comments, which can be longer than the article, only if they hold its
+title too.
+
+Every element knows the one around it, so the work grows with the length of a
+page, however deep its elements lie in each other.
 
 Defined results: a null or empty page, or one without text, gives an empty
 text. Broken markup is read as browsers do: unclosed elements end with their
@@ -23,6 +28,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 
 import numpy as np
@@ -45,10 +51,14 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 NOT_IN_PARAGRAPH = frozenset("p div article section main header footer nav aside ul ol dl table pre form h1 h2 h3 h4 h5 h6 blockquote hr figure".split())
 SCOPES = frozenset("html body div article section main ul ol dl table td th blockquote".split())
-#: Classes, ids and roles that mark what does not belong to an article, alone or joined as in ``cookie-notice``.
-NOISE = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu nav "
-                  "navbar navigation newsletter notice notices pagination popup promo promotion related replies respond share sharing sidebar "
-                  "social sponsor sponsored subscribe widget toolbar contentinfo complementary search".split())
+#: Reader comments.
+DISCUSSION = frozenset("comment comments disqus replies respond".split())
+#: Classes, ids and roles that mark what does not belong to an article, alone or at either end as in ``cookie-notice`` and ``ad-slot``.
+NOISE = DISCUSSION | frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav "
+                               "navbar navigation newsletter notice notices pagination popup promo promotion related share sharing sidebar "
+                               "social sponsor sponsored subscribe widget toolbar contentinfo complementary search".split())
+#: Names such as ``has-sidebar`` speak of something beside the element.
+BESIDE = frozenset("has no with without".split())
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 PUNCTUATION = re.compile(r"[,.;:!?、。，]")
 THRESHOLD = 0.1
@@ -65,26 +75,117 @@ def _attributes(written: str) -> dict[str, str]:
     return found
 
 
-def _is_noise(attributes: dict[str, str]) -> bool:
-    """Whether an element is hidden or named as something other than an article."""
+def _noise(attributes: dict[str, str]) -> frozenset[str]:
+    """What marks an element as something other than an article: the noise words of its names, or that it is hidden."""
     if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or HIDDEN_STYLE.search(attributes.get("style", "")):
-        return True
-    names = " ".join(attributes.get(a, "") for a in ("class", "id", "role")).split()
-    return any(words and NOISE.issuperset(words) for words in (re.findall(r"[^\W_]+", CAMEL.sub(" ", name).lower()) for name in names))
+        return frozenset(["hidden"])
+    found: set[str] = set()
+    for name in " ".join(attributes.get(a, "") for a in ("class", "id", "role")).split():
+        words = re.findall(r"[^\W\d_]+", CAMEL.sub(" ", name).lower())
+        if words and BESIDE.isdisjoint(words):
+            found |= NOISE & {words[0], words[-1]}
+    return frozenset(found)
+
+
+class _OpenTags:
+    """The open tags of a page, with the places of each name, so that the tag that an end tag or a new one ends is found at once."""
+
+    def __init__(self) -> None:
+        self.tags: list[tuple[str, int, int, bool]] = []  # name, element, noise around it, whether its text is left out
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    @staticmethod
+    def _kinds(name: str) -> list[str]:
+        return [name] + ["/block"] * (name not in INLINE) + ["/scope"] * (name in SCOPES)
+
+    def last(self, name: str) -> int:
+        return self.places[name][-1] if self.places.get(name) else -1
+
+    def open(self, name: str, element: int, noise: int, left_out: bool) -> None:
+        for kind in self._kinds(name):
+            self.places[kind].append(len(self.tags))
+        self.tags.append((name, element, noise, left_out))
+
+    def cut(self, place: int) -> None:
+        while len(self.tags) > place:
+            for kind in self._kinds(self.tags.pop()[0]):
+                self.places[kind].pop()
+
+    def end(self, name: str) -> None:
+        """An end tag; that of an inline element reaches no further than the block it stands in."""
+        place = self.last(name)
+        if place >= 0 and (name not in INLINE or place > self.last("/block")):
+            self.cut(place)
+
+    def make_room(self, name: str) -> None:
+        """End the element that a new one of this name cannot stand in."""
+        place = max(map(self.last, CLOSES.get(name, ())), default=-1)
+        if name in NOT_IN_PARAGRAPH:
+            place = max(place, self.last("p"))
+        if place >= 0 and place >= self.last("/scope"):
+            self.cut(place)
+
+
+@dataclass
+class Page:
+    """Elements by number, each behind the one around it, and text blocks in page order. Element 0 is the page."""
+
+    around: list[int] = field(default_factory=lambda: [0])
+    names: list[str] = field(default_factory=lambda: [""])
+    paths: list[int] = field(default_factory=lambda: [0])  # number of the element's tag path
+    blocks: list[tuple[int, str]] = field(default_factory=list)  # element and text
 
 
-def blocks(html: str) -> list[tuple[tuple[int, ...], str, str]]:
-    """Text blocks in page order: numbers of the elements around each, its tag path, its text."""
-    # Name, number, whether its text is left out, name with classes, numbers of the elements around it that look like noise.
-    open_tags: list[tuple[str, int, bool, str, tuple[int, ...]]] = []
-    found: list[tuple[tuple[int, ...], str, list[tuple[tuple[int, ...], str]]]] = []
-    text: list[tuple[tuple[int, ...], str]] = []
-    number, raw = 0, ""
+@dataclass
+class _Noise:
+    """Elements that look like noise, each behind the one around it. Number 0 stands for none."""
+
+    around: list[int] = field(default_factory=lambda: [0])
+    discussion: list[bool] = field(default_factory=lambda: [False])
+    titled: list[bool] = field(default_factory=lambda: [False])
+
+    def add(self, around: int, words: frozenset[str]) -> int:
+        self.around.append(around)
+        self.discussion.append(not DISCUSSION.isdisjoint(words))
+        self.titled.append(False)
+        return len(self.around) - 1
+
+    def kept(self, found: list[tuple[int, list[tuple[int, str]]]]) -> list[bool]:
+        """By number, whether text in it belongs to the page nevertheless.
+
+        An element that holds most of the page's text is no noise, whatever it
+        is called, unless it holds comments without the title. A single block,
+        as an advert beside a very short article, is only kept if there is no
+        other text.
+        """
+        count = len(self.around)
+        held, first, last, titled = [0] * count, [len(found)] * count, [-1] * count, self.titled.copy()
+        for i, (_, texts) in enumerate(found):
+            for noise, text in texts:
+                held[noise] += sum(map(len, text.split()))
+                first[noise], last[noise] = min(first[noise], i), i
+        for k in range(count - 1, 0, -1):
+            up = self.around[k]
+            held[up] += held[k]
+            first[up], last[up], titled[up] = min(first[up], first[k]), max(last[up], last[k]), titled[up] or titled[k]
+        kept = [True] * count
+        for k in range(1, count):
+            most = 2 * held[k] > held[0] and first[k] < last[k] and (titled[k] or not self.discussion[k])
+            kept[k] = kept[self.around[k]] and (held[k] == held[0] or most)
+        return kept
+
+
+def read_page(html: str) -> Page:
+    """The elements and text blocks of a page, without those in noise."""
+    page, marks, tags = Page(), _Noise(), _OpenTags()
+    numbers: dict[tuple[int, str], int] = {}  # of tag paths, by the path around and the last tag with its classes
+    found: list[tuple[int, list[tuple[int, str]]]] = []
+    text: list[tuple[int, str]] = []
+    raw = ""
 
     def end_block() -> None:
         if any(not t.isspace() for _, t in text):
-            around = [t for t in open_tags if t[0] not in INLINE]
-            found.append((tuple(t[1] for t in around), "/".join(t[3] for t in around), text.copy()))
+            found.append((tags.tags[-1][1] if tags.tags else 0, text.copy()))
         text.clear()
 
     for token in TOKEN.finditer(html):
@@ -92,8 +193,9 @@ def blocks(html: str) -> list[tuple[tuple[int, ...], str, str]]:
         if raw and not (slash and name.lower() == raw):
             continue
         if words or cdata:
-            if not (open_tags and open_tags[-1][2]):
-                text.append((open_tags[-1][4] if open_tags else (), unescape(words) if words else cdata))
+            _, _, noise, left_out = tags.tags[-1] if tags.tags else ("", 0, 0, False)
+            if not left_out:
+                text.append((noise, unescape(words) if words else cdata))
             continue
         if not name:
             continue
@@ -102,63 +204,42 @@ def blocks(html: str) -> list[tuple[tuple[int, ...], str, str]]:
             end_block()
         if slash:
             raw = ""
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == name:
-                    del open_tags[k:]
-                    break
-                if name in INLINE and open_tags[k][0] not in INLINE:
-                    break
+            tags.end(name)
             continue
         if name in VOID:
             continue
-        closes = CLOSES.get(name, frozenset()) | ({"p"} if name in NOT_IN_PARAGRAPH else frozenset())
-        for k in range(len(open_tags) - 1, -1, -1):
-            if open_tags[k][0] in closes:
-                del open_tags[k:]
-                break
-            if open_tags[k][0] in SCOPES:
-                break
-        number += 1
-        _, _, left_out, _, noise = open_tags[-1] if open_tags else ("", 0, False, "", ())
+        tags.make_room(name)
+        _, element, noise, left_out = tags.tags[-1] if tags.tags else ("", 0, 0, False)
         values = _attributes(attributes) if attributes else {}
-        if name in WRAPPERS or name == "header" and not any(t[0] in ("article", "main") for t in open_tags) or (
-                values and name not in ("html", "body", "article", "main") and _is_noise(values)):
-            noise += (number,)
-        label = f"{name}.{re.sub('[/.]', '_', values['class'])}" if values.get("class") else name
-        open_tags.append((name, number, left_out or name in ASIDE, label, noise))
+        words = _noise(values) if values and name not in ("html", "body", "article", "main") else frozenset()
+        if words or name in WRAPPERS or name == "header" and tags.last("article") == tags.last("main") == -1:
+            noise = marks.add(noise, words)
+        if name == "h1":
+            marks.titled[noise] = True
+        if name not in INLINE:
+            path = page.paths[element], f"{name}.{values.get('class', '')}"
+            page.around.append(element)
+            page.names.append(name)
+            page.paths.append(numbers.setdefault(path, len(numbers) + 1))
+            element = len(page.around) - 1
+        tags.open(name, element, noise, left_out or name in ASIDE)
         if name in RAW and not attributes.endswith("/"):
             raw = name
     end_block()
-    return _without_noise(found)
-
-
-def _without_noise(found: list[tuple[tuple[int, ...], str, list[tuple[tuple[int, ...], str]]]]) -> list[tuple[tuple[int, ...], str, str]]:
-    """Blocks without the texts in noise.
-
-    An element that holds most of the page's text is none, whatever it is
-    called. A single block, as an advert beside a very short article, is only
-    kept if there is no other text.
-    """
-    held, within, total = defaultdict(int), defaultdict(set), 0
-    for i, (_, _, texts) in enumerate(found):
-        for noise, text in texts:
-            size = sum(map(len, text.split()))
-            total += size
-            for element in noise:
-                held[element] += size
-                within[element].add(i)
-    mistaken = {element for element, size in held.items() if size == total or 2 * size > total and len(within[element]) > 1}
-    joined = [(around, path, " ".join("".join(text for noise, text in texts if mistaken.issuperset(noise)).split())) for around, path, texts in found]
-    return [block for block in joined if block[2]]
+    kept = marks.kept(found)
+    joined = ((element, " ".join("".join(t for noise, t in texts if kept[noise]).split())) for element, texts in found)
+    page.blocks = [block for block in joined if block[1]]
+    return page
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by spaces."""
-    found = blocks(html or "")
-    if not found:
+    page = read_page(html or "")
+    if not page.blocks:
         return ""
+    paths = [page.paths[element] for element, _ in page.blocks]
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for _, path, text in found:
+    for path, (_, text) in zip(paths, page.blocks):
         length[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         count[path] += 1
@@ -166,40 +247,48 @@ def main_text(html: str | None) -> str:
     def smooth(values: list[float]) -> np.ndarray:
         return np.convolve(np.pad(values, 2, mode="edge"), SMOOTHING, mode="valid")
 
-    ratio = smooth([length[p] / count[p] for _, p, _ in found]) * (1 + smooth([marks[p] / count[p] for _, p, _ in found]))
+    ratio = smooth([length[p] / count[p] for p in paths]) * (1 + smooth([marks[p] / count[p] for p in paths]))
     by_path = defaultdict(float)
-    for (_, path, _), r in zip(found, ratio):
+    for path, r in zip(paths, ratio):
         by_path[path] = max(by_path[path], r)
     cut = THRESHOLD * (max(by_path.values()) + np.std(list(by_path.values())))
     # Smoothing lifts what stands beside the article, so a path also needs long blocks of its own.
     typical = max((length[p], length[p] / count[p]) for p, r in by_path.items() if r >= cut)[1]
     content = {p for p, r in by_path.items() if r >= cut and length[p] / count[p] >= OWN_LENGTH * typical}
-    return " ".join(found[i][2] for i in _with_surroundings(found, content))
+    return " ".join(page.blocks[i][1] for i in _with_surroundings(page, content))
 
 
-def _with_surroundings(found: list[tuple[tuple[int, ...], str, str]], content: set[str]) -> list[int]:
+def _with_surroundings(page: Page, content: set[int]) -> list[int]:
     """Places of the blocks on content paths and of those that belong to them, such as headings and short paragraphs."""
-    marked = {path: [(k, name == "article") for k, name in enumerate(re.findall(r"(?:^|/)([^/.]+)", path)) if name in ("article", "main")]
-              for path in {path for _, path, _ in found}}
-    homes, loose, held = set(), [], defaultdict(int)
-    for i, (around, path, text) in enumerate(found):
-        if path in content and marked[path]:
-            homes.add(around[marked[path][-1][0]])
-        elif path in content:
-            loose.append(i)
-            for depth, element in enumerate(around[:-1] or around):
-                held[depth, element] += len(text)
-    # Content outside article and main elements is bounded by the smallest element around most of it.
-    total = sum(len(found[i][2]) for i in loose)
-    bound = max((k for k, n in held.items() if 2 * n > total), default=(0, 0))[1]
-    above = next((around[:around.index(bound)] for around, _, _ in found if bound in around), ())
-    homes |= {bound} | {found[i][0][-2] for i in loose if len(found[i][0]) > 1 and found[i][0][-2] not in above}
+    around, count = page.around, len(page.around)
+    bounds, articles = [0] * count, [0] * count  # the nearest article or main element, and the nearest article
+    for k in range(1, count):
+        bounds[k] = k if page.names[k] in ("article", "main") else bounds[around[k]]
+        articles[k] = k if page.names[k] == "article" else articles[around[k]]
 
-    def belongs(around: tuple[int, ...], path: str) -> bool:
-        articles = [around[k] for k, is_article in marked[path] if is_article]
-        return not homes.isdisjoint(articles or around)  # an article without content is a teaser, wherever it stands
+    on_path = [page.paths[element] in content for element, _ in page.blocks]
+    homes = {bounds[element] for (element, _), chosen in zip(page.blocks, on_path) if chosen}
+    # Content outside article and main elements is bounded by the smallest element around most of it.
+    loose = [(around[element] or element, len(text)) for (element, text), chosen in zip(page.blocks, on_path) if chosen and not bounds[element]]
+    held = [0] * count
+    for element, size in loose:
+        held[element] += size
+    for k in range(count - 1, 0, -1):
+        held[around[k]] += held[k]
+    bound = max((k for k in range(1, count) if 2 * held[k] > held[0]), default=0)
+    above, k = set(), around[bound]
+    while k:
+        above.add(k)
+        k = around[k]
+    homes |= {bound} | {element for element, _ in loose if element not in above}
+    homes.discard(0)
 
-    return [i for i, (around, path, _) in enumerate(found) if path in content or belongs(around, path)]
+    within, of_article = [False] * count, [False] * count
+    for k in range(1, count):
+        within[k] = k in homes or within[around[k]]
+        of_article[k] = k in homes and page.names[k] == "article" or of_article[around[k]]
+    # An article without content is a teaser, wherever it stands.
+    return [i for i, (element, _) in enumerate(page.blocks) if on_path[i] or (of_article if articles[element] else within)[element]]
 
 
 def extract(html: Column) -> Column:

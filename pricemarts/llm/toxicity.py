@@ -8,8 +8,8 @@ An unseen inflection of an insult is thus scored by its stem, and a word seen
 once hardly moves away from its stem.
 
 Every letter counts: scripts without spaces between words are read as
-overlapping pairs of characters, and very long words as overlapping parts. Each
-of these is a word in what follows.
+overlapping pairs of characters, and very long words both whole and as the
+overlapping parts behind their stem. Each of these is a word in what follows.
 
 A toxic passage is a run of words whose scores sum to a local maximum. All such
 segments of a text are found in one linear scan. How large a sum must be to
@@ -18,8 +18,9 @@ the largest sums in clean documents says by how much. The documents' evidence
 (the sum of what their segments exceed it by, and the largest one) is mapped to
 a probability by a logistic curve.
 
-The classifier is fitted on at most ``max_documents`` labelled documents; word
-scores used for calibration come from the other half of that sample.
+The classifier is fitted on at most ``max_documents`` labelled documents and
+knows every word that two of them hold; word scores used for calibration come
+from the other half of that sample.
 
 Defined results: a null or empty text, or one without letters, has no segment
 and gets the score of a document without evidence. Labels other than 0 and 1
@@ -40,7 +41,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import Memo, most_frequent, stage
+from .common import Memo, stage
 
 #: Letters and vowel signs of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
 UNSPACED = "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1780-\u17d3\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
@@ -49,14 +50,13 @@ WORD = re.compile(r"[^\W\d_]+")
 MIXED_WORD = re.compile(rf"[{UNSPACED}]+|[^\W\d_{UNSPACED}]+")
 #: Enough letters to tell stems apart, and few enough to be seen often.
 LONGEST_STEM = 7
-#: Longer words are read in parts of a stem's length.
+#: Longer words are compounds or run together, and are read in parts of a stem's length too.
 LONGEST_WORD = 2 * LONGEST_STEM
 SHORTEST_STEM = 3
 PRIOR_DOCUMENTS = 10.0
 #: Subtracted from each word's log-odds, so that ordinary text sums to less than zero.
 DRIFT = 2.0
 MAX_DOCUMENTS = 8_000
-MAX_PIECES = 250_000
 #: A document is toxic from this score on.
 THRESHOLD = 0.3
 
@@ -73,7 +73,8 @@ def split_words(text: str | None) -> list[str]:
     if not unspaced and max(map(len, found), default=0) <= LONGEST_WORD:
         return found
     return [part for word in found for part in (
-        _parts(word, 2) if HAS_UNSPACED.match(word) else _parts(word, LONGEST_STEM) if len(word) > LONGEST_WORD else [word])]
+        _parts(word, 2) if HAS_UNSPACED.match(word) else
+        [word, *_parts(word, LONGEST_STEM)[1:]] if len(word) > LONGEST_WORD else [word])]  # the first part is the stem of the whole
 
 
 def pieces(word: str) -> list[str]:
@@ -185,7 +186,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS
     toxic, clean = (sum(n for (t, _), n in sizes.items() if t == k) for k in (1, 0))
     if not toxic or not clean:
         return ToxicityModel()
-    table = most_frequent(stage(_counts(sample), "toxicity-pieces"), "total", MAX_PIECES).to_pydict()
+    table = _counts(sample).toArrow().to_pydict()
 
     def model(halves: tuple[int, ...]) -> ToxicityModel:
         bad = np.sum([table[f"n{2 + h}"] for h in halves], axis=0).tolist()
@@ -203,16 +204,17 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS
                 rows.append((bad, words, [s for _, _, s in found]))
             yield pd.DataFrame(rows, columns=["toxic", "words", "sums"])
 
-    measured = sample.mapInPandas(measure, "toxic int, words long, sums array<double>").toArrow().to_pydict()
+    measured = stage(sample.mapInPandas(measure, "toxic int, words long, sums array<double>"), "toxicity-sums").select(
+        "toxic", "sums", F.log(F.greatest("words", F.lit(1))).alias("n"))
     fitted = model((0, 1))
-    y = np.array(measured["toxic"], float)
-    n = np.log(np.maximum(measured["words"], 1))
-    top = np.array([max(s, default=0.0) for s in measured["sums"]])
+    y, n, top = measured.select("toxic", "n", F.coalesce(F.array_max("sums"), F.lit(0.0))).toPandas().to_numpy(float).T
     # The largest sum of a clean text of n words follows a Gumbel distribution around ln(K n) / lambda.
     fitted.scale = float(np.pi / (np.sqrt(6) * max(np.std(top[y == 0]), 0.1)))
     fitted.log_rate = float(fitted.scale * top[y == 0].mean() - n[y == 0].mean() - np.euler_gamma)
-    found = [fitted.evidence(s, w) for s, w in zip(measured["sums"], measured["words"])]
-    fitted.weights = _logistic(np.log1p(np.array(found)), y)
+    over = F.filter(F.transform("sums", lambda s: s * fitted.scale - fitted.log_rate - F.col("n")), lambda x: x > 0)
+    best, every = F.coalesce(F.array_max("over"), F.lit(0.0)), F.aggregate("over", F.lit(0.0), lambda a, b: a + b)
+    found = measured.select("toxic", over.alias("over")).select("toxic", F.log1p(best), F.log1p(every)).toPandas().to_numpy(float)
+    fitted.weights = _logistic(found[:, 1:], found[:, 0])
     return fitted
 
 
