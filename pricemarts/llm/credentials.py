@@ -41,6 +41,8 @@ BASE_KINDS = ("assign", "access", "hex")
 SHORTEST_ASSIGNED = 6
 #: From this many owners on, a candidate is taken for an example that was copied.
 COPIED_OWNERS = 3
+SPANS = "array<struct<start:int,place:int,kind:string,end:int,fingerprint:string>>"
+PART = 128
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -56,16 +58,35 @@ def _fingerprint(match: Column, kind: str) -> Column:
     return F.when(F.length(value) >= SHORTEST_ASSIGNED, F.sha2(value.cast("binary"), 256))
 
 
-def _placed(place: int, kind: str) -> Callable[[Column, Column], Column]:
-    """Adds a match behind its gap to those before it."""
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["match"])
-        one = F.struct(start.alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), end.alias("end"),
-                       _fingerprint(pair["match"], kind).alias("fingerprint"))
-        return F.struct(end.alias("at"), F.concat(done["all"], F.array(one)).alias("all"))
+def _running(values: Column) -> Column:
+    """The total of an array (``sum``) and its running totals (``all``)."""
+    begin = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("all"))
+    return F.aggregate(values, begin, lambda done, x: F.struct((done["sum"] + x).alias("sum"), F.concat(done["all"], F.array(done["sum"] + x)).alias("all")))
 
-    return add
+
+def _ends(lengths: Column) -> Column:
+    """Running totals of a long array.
+
+    An aggregate that appends copies its array each time. So totals are taken
+    within parts of ``PART`` elements, then over the parts: the work for a text
+    with many matches stays close to their number.
+    """
+    def in_parts(all_lengths: Column) -> Column:
+        last = F.floor((F.size(all_lengths) - 1) / PART).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda k: _running(F.slice(all_lengths, k * PART + 1, PART)))
+
+    def joined(parts: Column) -> Column:
+        until = _running(F.transform(parts, lambda part: part["sum"]))["all"]
+        return F.flatten(F.zip_with(parts, until, lambda part, end: F.transform(part["all"], lambda x: x + end - part["sum"])))
+
+    # Arrays of one element, as a lambda's argument is worked out once for all its uses.
+    return F.transform(F.transform(F.array(lengths), in_parts), joined)[0]
+
+
+def _span(place: int, kind: str) -> Callable[[Column, Column], Column]:
+    """A match and where it ends, as a candidate."""
+    return lambda end, match: F.struct((end - F.char_length(match)).alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"),
+                                       end.alias("end"), _fingerprint(match, kind).alias("fingerprint"))
 
 
 def _hidden(live: Column, kind: str) -> Callable[[Column], Column]:
@@ -83,11 +104,10 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     searched = docs.withColumns({f"_{kind}": _matches(text, kind) for kind in PATTERNS})  # columns, so that each search runs once
     for place, kind in enumerate(PATTERNS):
         matches = F.col(f"_{kind}")
-        gaps = F.split(text, PATTERNS[kind][0], -1)
-        empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,place:int,kind:string,end:int,fingerprint:string>>").alias("all"))
-
-        pairs = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-        found.append(F.when(F.size(matches) > 0, F.aggregate(pairs, empty, _placed(place, kind), lambda done: done["all"])).otherwise(empty["all"]))
+        gaps = F.slice(F.split(text, PATTERNS[kind][0], -1), 1, F.size(matches))
+        lengths = F.zip_with(gaps, matches, lambda gap, match: F.char_length(gap) + F.char_length(match))
+        spans = F.zip_with(_ends(lengths), matches, _span(place, kind))
+        found.append(F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPANS)))
     every = F.array_sort(F.filter(F.concat(*found), lambda f: f["fingerprint"].isNotNull()))
     return searched.withColumn("found", every).drop(*[f"_{kind}" for kind in PATTERNS])
 
