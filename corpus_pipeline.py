@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it
 kept. Stages that remove documents do so by id and keep every column.
+
+Defined results: documents without an id or text stay, and only encoding gives
+them null ids of pieces; rows with the same id stay or go together, unless their
+texts alone decide, as for toxicity. Further columns pass through unchanged,
+whatever their names. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -39,11 +44,13 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     scanned = credentials.scan(docs, owner="source")
     live = stage(scanned.select("doc_id", F.array_except(F.array_distinct("found.fingerprint"), F.col("copied")).alias("live"))
                  .where("size(live) > 0").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("live"))).alias("live")), "live-credentials")
-    live = live.select(F.col("doc_id").alias("_owner_of_live"), F.col("live").alias("_live"))
-    changed = credentials.redact(docs.join(small_side(live), docs["doc_id"] == F.col("_owner_of_live"), "left"), "_live")
+    # The row travels as one column, so its own columns cannot clash with those of the search.
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).join(small_side(live), "doc_id", "left")
+    changed = credentials.redact(rows, "live").withColumn("row", F.col("row").withField("text", F.col("text")))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_live").isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return changed.select(docs.columns)
+        n_chars = F.when(F.col("live").isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("row.n_chars"))
+        changed = changed.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return changed.select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
