@@ -103,18 +103,37 @@ def rescale(marked: DataFrame) -> DataFrame:
 
 
 def seams(marked: DataFrame) -> DataFrame:
-    """Each jump of a ticker: the last date before it, the first behind it, and what earlier prices are divided by."""
+    """Each jump of a ticker: the last date before it, the first behind it, and what earlier prices are divided by.
+
+    Those of tickers that ``rescale`` leaves as they are count too; ``repaired_seams`` leaves them out.
+    """
     divisor = F.when(F.col("factor") > 0, F.col("factor").cast("double")).otherwise(-1 / F.col("factor"))
     return marked.where("factor is not null").select("ticker", F.col("since").alias("until_date"), F.col("date").alias("from_date"),
                                                      divisor.alias("divisor"))
 
 
+def repaired_seams(marked: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The seams of tickers with a changed price or volume.
+
+    A ticker's rows change together or not at all, so it is enough to compare
+    totals of its values' hashes.
+    """
+    def content(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("ticker").agg(F.sum(F.xxhash64("date", *PRICE_COLUMNS, "volume").cast("decimal(38,0)")).alias(name))
+
+    found = seams(marked)
+    tickers = found.select("ticker").distinct()
+    changed = (content(marked.join(tickers, "ticker"), "was").join(content(repaired.join(tickers, "ticker"), "is"), "ticker")
+               .where(F.col("was") != F.col("is")).select("ticker"))
+    return found.join(changed, "ticker", "left_semi")
+
+
 def repair_split_history(spark: SparkSession, stored: DataFrame, out_dir: str | None = None) -> Repair:
-    """Write the repaired history as a new version of the price table, list its seams, and rebuild all models."""
+    """Write the repaired history as a new version of the price table, list the seams it no longer has, and rebuild all models."""
     root = out_dir or new_run_dir(spark, "repair")
     marked = tables.write_parquet(with_seams(stored), f"{root}/marked")
-    found = tables.write_parquet(seams(marked), f"{root}/seams")
     table = tables.write_price_table(rescale(marked), f"{root}/price_table")
+    found = tables.write_parquet(repaired_seams(marked, table), f"{root}/seams")
     tables.name_table(spark, f"{root}/price_table", tables.PRICES)
     return Repair(root, table, found, build_models(spark, table, f"{root}/models"))
 

@@ -92,3 +92,5 @@ def test_split_repair(spark):
     assert {k: got[k] for k in untouched} == untouched and len(got) == stored.count()
     assert {(r.ticker, r.from_date.day, round(r.divisor, 3)) for r in repair.seams(marked).collect()} == {
         ("TWO", 3, 2.0), ("TWO", 4, 0.333), ("HUGE", 2, 10.0), ("ZERO", 2, 3.0)}
+    listed = repair.repaired_seams(marked, repair.rescale(marked)).collect()
+    assert sorted((r.ticker, r.from_date.day) for r in listed) == [("TWO", 3), ("TWO", 4), ("ZERO", 2)]

@@ -7,6 +7,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricemarts.operators import standardise as S
 from pricemarts.plans import ingest as I
@@ -98,6 +99,21 @@ def test_database_round_trip(spark, make_prices):
     assert not any(isinstance(v, float) and math.isnan(v) for r in back.collect() for v in r)
 
 
+def test_a_stopped_database_load_keeps_the_earlier_content(spark, make_prices):
+    url = embedded_database_url(spark, "test_db")
+    first, second = (make_prices([("AAA", "2024-01-02", 1, 2, 0.5, close)]) for close in (1.5, 1.75))
+    jdbc.sync_prices(first, url, "PRICES")
+    failing = second.union(second.withColumn("ticker", F.raise_error(F.lit("lost")).cast("string")))
+    with pytest.raises(Exception, match="lost"):
+        jdbc.write_prices(failing, url, "PRICES")
+    assert jdbc.read_prices(spark, url, "PRICES").exceptAll(first).count() == 0
+    back = jdbc.sync_prices(second, url, "PRICES", connections=1)
+    assert [r.close for r in back.collect()] == [r.close for r in second.collect()]
+    with pytest.raises(Exception):  # nothing to swap in: the table stays
+        jdbc.swap_table(spark, url, "MISSING", "PRICES")
+    assert jdbc.read_prices(spark, url, "PRICES").count() == 1
+
+
 def test_a_download_gives_rows_of_its_own_ticker_only(spark, data_root):
     """A download of one symbol can hold a row of another; the merged table must keep one row per key."""
     from pricemarts.plans import refresh
