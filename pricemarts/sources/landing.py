@@ -8,15 +8,22 @@ A folder of such files reads back as the same rows.
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, functions as F, types as T
 
 from ..functions.text import file_key, plain_decimal, whole_number
 from ..session import new_run_dir
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
 
+#: The file of lines that have no file name, as Spark names it in partitioned writes.
+NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 SERIES_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("dates", T.ArrayType(T.StringType())),
@@ -61,25 +68,60 @@ def csv_lines(bars: DataFrame, flags: DataFrame, stem: Column | None = None) ->
     return headers.unionByName(numbered.select("file_name", "line_no", "line"))
 
 
+def _file_writer(folder: str) -> Callable[[Iterator[Row]], None]:
+    """A function for tasks that writes each row's text under its ``file_name`` in a folder.
+
+    A file is written under a hidden name, then takes its own. The function travels with the job, so executors need no copy of the package.
+    """
+    def put(name: str, content: bytes) -> None:
+        hidden = os.path.join(folder, f".{uuid.uuid4().hex}")
+        with open(hidden, "xb") as file:
+            file.write(content)
+        os.replace(hidden, os.path.join(folder, name))
+
+    def write(rows: Iterator[Row]) -> None:
+        for row in rows:
+            checksum = f".{row.file_name}.crc"
+            if os.path.exists(os.path.join(folder, checksum)):
+                put(checksum, b"")  # Hadoop would hold the new text against the sums of the old one
+            put(row.file_name, row.text)
+
+    return write
+
+
 def land_csv_lines(lines: DataFrame, landing_dir: str) -> None:
     """Write each file's lines in order as one text file named ``file_name``.
 
-    Spark writes the files beside each other in a new folder; each is then
-    moved to its name, over an earlier file of that name. Other files stay. A
-    stopped run leaves whole files only, and a rerun replaces them all. The
-    moves are one metadata call a file.
+    Each file takes its name as a whole, over an earlier file of that name. Other
+    files stay. A stopped run leaves whole files only, and a rerun replaces them all.
+    In a folder on a file system of the machines, which all of them share, the tasks
+    write the files in place, as each of Hadoop's calls would start a process there.
+    Elsewhere Spark writes them to a new folder, and one metadata call a file moves them.
     """
     spark = lines.sparkSession
-    written = new_run_dir(spark, "landing")
     # One row a file, as a partitioned write may order the rows of a partition anew.
-    texts = lines.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("rows"))
-    (texts.select("file_name", F.array_join("rows.line", "\n").alias("text"))
-          .write.mode("errorifexists").option("maxRecordsPerFile", 0)
+    texts = (lines.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("rows"))
+             .select("file_name", F.array_join("rows.line", "\n").alias("text")))
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    target = hadoop.Path(landing_dir)
+    system = target.getFileSystem(conf)
+    system.mkdirs(target)
+    if system.getUri().getScheme() == "file":
+        folder = system.makeQualified(target).toUri().getPath()
+        named = texts.select(F.coalesce("file_name", F.lit(NO_NAME)).alias("file_name"), F.concat("text", F.lit("\n")).cast("binary").alias("text"))
+        named.foreachPartition(_file_writer(folder))
+    else:
+        _write_and_move(texts, target)
+
+
+def _write_and_move(texts: DataFrame, target: JavaObject) -> None:
+    """Write the texts beside each other in a new folder, then move each to its name in the folder ``target``."""
+    spark = texts.sparkSession
+    written = new_run_dir(spark, "landing")
+    (texts.write.mode("errorifexists").option("maxRecordsPerFile", 0)
           .partitionBy("file_name").text(written))
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     hadoop, conf = jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
-    target = hadoop.Path(landing_dir)
-    target.getFileSystem(conf).mkdirs(target)
     files = hadoop.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
     rename = getattr(hadoop, "Options$Rename")
     options = gateway.new_array(rename, 1)

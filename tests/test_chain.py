@@ -35,6 +35,19 @@ def test_landing_replaces_only_its_own_files(spark, tmp_path):
     assert got == [("A_B.csv", 1, "old"), ("A_B.csv", 2, ""), ("^X.csv", 1, "new")]
 
 
+def test_landing_leaves_nothing_beside_the_files(spark, tmp_path):
+    lines = spark.range(600).selectExpr("concat('T', id % 300, '.csv') as file_name", "cast(id div 300 + 1 as int) as line_no", "cast(id as string) as line")
+    landing.land_csv_lines(lines, str(tmp_path / "new"))
+    assert {p.name: p.read_text() for p in (tmp_path / "new").iterdir()} == {f"T{i}.csv": f"{i}\n{i + 300}\n" for i in range(300)}
+
+
+def test_landing_replaces_files_that_have_checksums(spark, tmp_path):
+    (tmp_path / "A.csv").write_text("old\n")
+    (tmp_path / ".A.csv.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))  # made up for the test
+    landing.land_csv_lines(spark.createDataFrame([("A.csv", 1, "new")], CSV_LINES), str(tmp_path))
+    assert [tuple(r) for r in landing.read_csv_folder(spark, str(tmp_path)).collect()] == [("A.csv", 1, "new")]
+
+
 def test_volume_style_follows_the_rows_of_the_file(spark):
     day = dt.date(2024, 1, 2)
     bars = spark.createDataFrame([(1, "AAA", day, 1.0, 1.0, 1.0, 1.0, None, 5.0), (2, "BBB", day, 1.0, 1.0, 1.0, 1.0, None, 5.0),
