@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from .common import stage
 
 BINS = 256
-CANDIDATE_BLOCK, QUERY_BLOCK = 4096, 1024
+CANDIDATE_BLOCK, QUERY_BLOCK = 8192, 8192
 LOWEST = -2**62
 
 
@@ -59,17 +59,22 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
             yield {n: batch.column(n)[k].values.to_numpy(zero_copy_only=False) for n in batch.schema.names if n not in ("candidate", "query")}
 
 
-def _scores(row: dict[str, np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
-    """Slices of a row's queries with their scores; a query's own row scores lowest."""
+def _best(row: dict[str, np.ndarray], k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of queries and candidates in a row, with scores, that reach the query's ``k``-th best score in it; never a query's own id."""
     ids, own = row["candidate_id"], row["query_id"]
     c, q = row["candidate_v"].reshape(len(ids), -1), row["query_v"].reshape(len(own), -1)
-    if float(np.abs(c).max(initial=0)) * float(np.abs(q).max(initial=0)) * max(1, c.shape[1]) < 2**53:
-        c, q = c.astype(float), q.astype(float)  # exact in doubles, and much faster
+    largest = float(np.abs(c).max(initial=0)) * float(np.abs(q).max(initial=0)) * max(1, c.shape[1])
+    if largest < 2**53:  # exact in floats, and much faster
+        kind = np.float32 if largest < 2**24 else np.float64
+        c, q = c.astype(kind), q.astype(kind)
+    shared = np.flatnonzero(np.isin(ids, own))
     for first in range(0, len(own), 256):
-        part = slice(first, first + 256)
-        scores = (q[part] @ c.T).astype(np.int64)
-        scores[own[part][:, None] == ids[None, :]] = LOWEST
-        yield part, scores
+        scores = q[first:first + 256] @ c.T
+        same, at = np.nonzero(own[first:first + 256, None] == ids[None, shared])
+        scores[same, shared[at]] = LOWEST
+        least = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else LOWEST
+        found, candidate = np.nonzero((scores >= least) & (scores > LOWEST))
+        yield found + first, candidate, scores[found, candidate].astype(np.int64)
 
 
 def top_scores(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -89,23 +94,23 @@ def top_scores(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     packed = stage(_packed(candidates.select("id", even), "candidate", CANDIDATE_BLOCK, rows), "candidate-blocks")
     blocks, query_blocks = max(1, -(-rows // CANDIDATE_BLOCK)), max(1, -(-asked // QUERY_BLOCK))
-    spread = packed.withColumn("query", _numbers(query_blocks))
+    dealt = lambda df: df.repartition(blocks * query_blocks, "candidate", "query")  # a task holds few pairs of blocks
+    spread = dealt(packed.withColumn("query", _numbers(query_blocks)))
 
     def meet(state: DataFrame) -> DataFrame:
         asked_blocks = _packed(state, "query", QUERY_BLOCK, asked, ("low",))
-        each = asked_blocks.withColumn("candidate", _numbers(blocks))
-        return spread.join(each, ["candidate", "query"])
+        each = dealt(asked_blocks.withColumn("candidate", _numbers(blocks)))
+        # Spark judges the blocks by their small files and would broadcast every copy of them.
+        return spread.join(each.hint("shuffle_hash"), ["candidate", "query"])
 
     def histogram(step: int):
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                for part, scores in _scores(row):
-                    low, ids = row["query_low"][part], row["query_id"][part]
-                    bins = np.where(scores >= low[:, None], np.minimum((scores - low[:, None]) // step, BINS), -1) + 1
-                    counts = np.bincount((bins + np.arange(len(ids))[:, None] * (BINS + 2)).ravel(), minlength=len(ids) * (BINS + 2)).reshape(len(ids), -1)[:, 1:]
-                    above = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
-                    q, b = np.nonzero((counts > 0) & (above < k))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(b), pa.array(counts[q, b])], ["id", "bin", "n"])
+                for q, _, scores in _best(row, k):
+                    bins = (scores - row["query_low"][q]) // step
+                    kept = bins >= 0
+                    places, counts = np.unique(q[kept] * (BINS + 1) + np.minimum(bins[kept], BINS), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(row["query_id"][places // (BINS + 1)]), pa.array(places % (BINS + 1)), pa.array(counts)], ["id", "bin", "n"])
         return count
 
     state, step = queries.select("id", even, F.lit(-bound).cast("long").alias("low")), 2 * bound + 1
@@ -119,15 +124,12 @@ def top_scores(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            candidate = row["candidate_id"]
-            for part, scores in _scores(row):
-                ids = row["query_id"][part]
-                q, c = np.nonzero((scores >= row["query_low"][part][:, None]) & (scores > LOWEST))
-                order = np.lexsort((candidate[c], -scores[q, c], q))
-                q, c = q[order], c[order]
-                kept = np.arange(len(q)) - np.searchsorted(q, q) < k
-                q, c = q[kept], c[kept]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(candidate[c]), pa.array(scores[q, c])], ["query_id", "id", "score"])
+            for q, c, scores in _best(row, k):
+                reached = scores >= row["query_low"][q]
+                q, ids, scores = q[reached], row["candidate_id"][c[reached]], scores[reached]
+                order = np.lexsort((ids, -scores, q))
+                order = order[np.arange(len(q)) - np.searchsorted(q, q) < k]  # ``q`` ascends before and after
+                yield pa.RecordBatch.from_arrays([pa.array(row["query_id"][q[order]]), pa.array(ids[order]), pa.array(scores[order])], ["query_id", "id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (meet(state).mapInArrow(select, "query_id long, id long, score long")

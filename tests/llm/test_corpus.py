@@ -21,6 +21,13 @@ def test_top_scores_match_brute_force(spark):
     assert top_scores.top_scores(df.limit(0), df, 5).count() == 0
 
 
+def test_top_scores_never_broadcast_blocks(spark):
+    """Small files may hold blocks that are copied for every pair, too much for one machine."""
+    vectors = spark.range(300).selectExpr("id", "array(id % 7, id % 5) as v")
+    found = top_scores.top_scores(vectors.where("id % 20 = 0"), vectors, 5)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def brute_components(texts):
     sets = {}
     for i, t in texts.items():
