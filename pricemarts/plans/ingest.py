@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.text import unique_file_key
 from ..operators import standardise as S
@@ -87,12 +87,19 @@ def fetch_status(dl: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def vendor_revisions(bars: DataFrame, dl: DataFrame) -> DataFrame:
-    """How the vendor's close for each (ticker, date) varied across downloads."""
-    rows = (bars.where(F.col("close").isNotNull())
+    """How the vendor's close for each (ticker, date) varied across downloads.
+
+    Distinct downloads and closes are counted by their dense ranks. Several distinct
+    counts in one aggregate would copy every row for each and sort the copies before the shuffle.
+    """
+    rows = (bars.where(F.col("close").isNotNull()).select("ticker", "date", "close", "fetch_id")
                 .join(dl.select("fetch_id", "fetched_at"), "fetch_id"))
-    return (rows.groupBy("ticker", "date")
-            .agg(F.countDistinct("fetch_id").cast("long").alias("downloads"),
-                 F.countDistinct("close").cast("long").alias("versions"),
+    key = Window.partitionBy("ticker", "date")
+    ranked = rows.select("*", F.dense_rank().over(key.orderBy("fetch_id")).alias("nth_download"),
+                         F.dense_rank().over(key.orderBy("close")).alias("nth_version"))
+    return (ranked.groupBy("ticker", "date")
+            .agg(F.max("nth_download").cast("long").alias("downloads"),
+                 F.max("nth_version").cast("long").alias("versions"),
                  F.min("close").alias("min_close"), F.max("close").alias("max_close"),
                  F.max_by("close", F.struct("fetched_at", "fetch_id")).alias("latest_close")))
 

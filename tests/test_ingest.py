@@ -127,3 +127,12 @@ def test_split_factors_at_the_edges(spark):
     stored = spark.createDataFrame([("A", day, 50.5), ("B", day, 9e10), ("C", day, 2.0), ("D", day, 51.0)], "ticker string, date date, close double")
     fresh = stored.withColumn("close", stored["close"] * 0 + 1)
     assert {(r.ticker, r.factor) for r in I.split_mismatches(stored, fresh).collect()} == {("A", 50), ("C", 2)}
+
+
+def test_revisions_count_distinct_downloads_and_closes_without_copies_of_rows(spark, log):
+    day = lambda fetch, close: (fetch, "BRK-B", "2024-01-02", 1.0, 1.0, 1.0, close, None, 1.0)
+    vendor = spark.createDataFrame([day(1, 3.0), day(1, 5.0), day(1, 5.0), day(2, 4.0), day(2, 4.0), day(2, NAN)], RAW_VENDOR_BARS)
+    dl = S.downloads(vendor, log)
+    found = I.vendor_revisions(S.usable_bars(vendor, dl), dl)
+    assert [tuple(r)[2:] for r in found.collect()] == [(2, 3, 3.0, 5.0, 4.0)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
