@@ -37,7 +37,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(folder).select(name)
     texts = (spark.read.option("pathGlobFilter", "*.csv*").option("ignoreCorruptFiles", True)
              .text(folder, wholetext=True).select(name, F.col("value").alias("content")))
-    return listed.join(texts, "file_name", "left")
+    unread = listed.join(texts.select("file_name"), "file_name", "left_anti")  # only names are shuffled, never the texts
+    return texts.unionByName(unread.withColumn("content", F.lit(None).cast("string")))
 
 
 def ticker_columns(names: Column) -> Column:
@@ -95,6 +96,7 @@ def judge_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     """
     found = rows.groupBy("file_name").agg(F.count_if(~all_values_missing()).alias("bars"), F.max("bad_number").alias("bad_number"),
                                           F.max(iso_prefix_date(F.col("bar_date")).isNull()).alias("bad_date"))
-    reason = (F.when(F.col("content").isNull(), F.lit("unreadable")).when(F.col("bad_date"), F.lit("bad_date"))
+    reason = (F.when(F.col("unreadable"), F.lit("unreadable")).when(F.col("bad_date"), F.lit("bad_date"))
               .when(F.col("bad_number"), F.lit("bad_number")).when(F.coalesce("bars", F.lit(0)) == 0, F.lit("no_bars")))
-    return files.join(found, "file_name", "left").select("file_name", F.coalesce("bars", F.lit(0)).alias("bars"), reason.alias("reason"))
+    known = files.select("file_name", F.col("content").isNull().alias("unreadable"))
+    return known.join(found, "file_name", "left").select("file_name", F.coalesce("bars", F.lit(0)).alias("bars"), reason.alias("reason"))

@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from pricemarts.plans.ingest import NoUsableDownloads, ingest_wide_files
+from pricemarts.sources.wide_files import read_files, wide_to_long
 
 GOOD = {
     "dates.csv": "Close:ABC,Date,Volume:ABC\n1.23456,2024-01-02,10\n",
@@ -41,3 +42,9 @@ def test_a_file_that_cannot_be_read_is_skipped_with_a_reason(spark, tmp_path):
 def test_a_folder_without_bars_fails(spark, tmp_path):
     with pytest.raises(NoUsableDownloads):
         ingest_wide_files(spark, land(tmp_path, {"a.csv": "Date\n2024-01-02\n"}), str(tmp_path / "out"))
+
+
+def test_texts_of_files_are_parsed_where_they_are_read(spark, tmp_path):
+    rows = wide_to_long(read_files(spark, land(tmp_path, GOOD)))
+    assert rows.count() == 5
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
