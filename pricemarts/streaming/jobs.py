@@ -53,7 +53,8 @@ def run_stream_top_performers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_stream_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state, table = _merge(spark, tables_dir)
+    state, merged = _merge(spark, tables_dir)
+    table = tables.write_price_table(merged, f"{new_run_dir(spark, 'quality_checks')}/price_table")  # every check reads it
     stg = M.stg_stock_prices(table)
     fact = M.fact_stock_prices(stg)
     relations = {"raw": table, "stg_stock_prices": stg, "fact_stock_prices": fact,

@@ -31,6 +31,7 @@ from ..operators import standardise as S
 from ..plans import marts as M
 from ..plans.refresh import winners_from_bars
 from ..schemas import KEY, PRICE_TABLE_COLUMNS, RAW_VENDOR_BARS, VENDOR_BAR_COLUMNS
+from ..sources import tables
 from . import epochs as E
 
 STATS_SCHEMA = "fetch_id bigint, rows bigint, bad_dates bigint, kept_rows bigint, adj_rows bigint, " \
@@ -209,15 +210,21 @@ def refresh_ticker_marts(table: DataFrame, tickers: DataFrame, epoch: E.Epoch) -
     stg = M.stg_stock_prices(table)
     if epoch.has_earlier("mart_tickers"):
         stg = stg.join(tickers, "ticker", "left_semi")
+        fact = stored_fact(stg, epoch)
     else:
-        tickers = stg.select("ticker").distinct()
-    fact = M.fact_stock_prices(stg)
+        fact = stored_fact(stg, epoch)
+        tickers = fact.select("ticker").distinct()
     number = F.lit(epoch.number).cast("long").alias("epoch")
     for name, (builder, _) in MARTS.items():
         epoch.write(name, builder(fact).select("*", number))
     epoch.write("mart_tickers", tickers.select("ticker", number))
 
 
+def stored_fact(stg: DataFrame, epoch: E.Epoch) -> DataFrame:
+    """The fact rows of a step, written once, so that each mart reads them instead of merging the table anew."""
+    return tables.write_parquet(M.fact_stock_prices(stg), f"{epoch.path}/fact")
+
+
 def run_standardise_stream(spark: SparkSession, source: DataFrame, fetch_log: DataFrame,
                            state: VendorState) -> DataFrame:
     """Run the standardising stream over everything available; return the rows so far."""

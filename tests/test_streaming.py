@@ -185,3 +185,20 @@ def test_steps_read_what_they_receive_and_outputs_are_compacted(spark, tmp_path,
     V.merge_batch(spark.createDataFrame([spoiled], RAW_VENDOR_BARS), 8, log, stored, state)
     assert {(r.date, int(r.close)) for r in V.current_table(spark, stored, state).collect()} == {(days[0], 6), (days[1], 6), (days[2], 6), (days[5], 1)}
     assert V.current_mart(spark, state, "mart_volatility").count() == 3
+
+
+def test_checks_read_the_merged_table_and_do_not_merge_it_anew(spark, tmp_path):
+    """The downloads are made up for the test."""
+    from pricemarts.streaming import jobs
+    days = [dt.date(2024, 1, d) for d in range(1, 4)]
+    bars = [(1, "AAA", str(day), 1.0, 1.0, 1.0, 2.0, None, 1.0) for day in days]
+    inputs = {"vendor_bars": spark.createDataFrame(bars, RAW_VENDOR_BARS), "price_history": empty_price_table(spark),
+              "fetch_log": spark.createDataFrame([(1, "AAA", days[0], days[-1], dt.datetime(2024, 2, 1), "ok", None)], FETCH_LOG),
+              "watchlist": spark.createDataFrame([("BBB",)], "ticker string")}
+    for name, rows in inputs.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    report = jobs.run_stream_quality_checks(spark, str(tmp_path))
+    assert [(r.relation, r.check_name, r.failures) for r in report.where("not passed").collect()] == [
+        (relation, "accepted_values", 1) for relation in ("raw", "stg_stock_prices", "fact_stock_prices")]
+    assert report.count() == 23
+    assert not [path for path in report.inputFiles() if "/epochs/" in path and "/table/" in path]
