@@ -19,12 +19,11 @@ def iso_prefix_date(text: Column) -> Column:
     ``2024-01-02 23:30:00-05:00`` is 2 January: the local calendar day is kept
     instead of converting the instant to UTC.
     """
-    return F.when(text.rlike(ISO_PREFIX),
-                  F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_PREFIX), F.substring(text, 1, 10).try_cast("date"))
 
 
 def csv_date(text: Column) -> Column:
     """A landed CSV date: YYYY-MM-DD with optional trailing text, or MM/DD/YYYY."""
-    return (F.when(text.rlike(ISO_PREFIX), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    return (F.when(text.rlike(ISO_PREFIX), F.substring(text, 1, 10).try_cast("date"))
             .when(text.rlike(US_DATE), F.try_to_date(text, "MM/dd/yyyy")))
 

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricemarts.functions.dates import csv_date, iso_prefix_date
 from pricemarts.plans import marts as M
 from pricemarts.plans import reports as R
 
@@ -69,3 +71,10 @@ def test_leaderboard_shuffles_first_closes_and_no_history(spark, sf001):
     p = plan(latest)
     assert "partial_min_by" in p and set(re.findall(r"windowspecdefinition\((\w+)#", p)) == {"date"}  # only the rank, on one date
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, M.latest_rows(M.mart_performance_comparison(fact)).collect()))
+
+
+def test_vendor_days_are_cast_without_a_date_pattern(spark):
+    days = spark.createDataFrame([("2024-02-29 00:00:00-05:00",), ("2024-02-30",), ("0000-00-00",), ("2024-2-01",), (None,)], "day string")
+    for parse in (iso_prefix_date, csv_date):
+        assert [r[0] and str(r[0]) for r in days.select(parse(F.col("day"))).collect()] == ["2024-02-29", None, None, None, None]
+    assert "gettimestamp" not in plan(days.select(iso_prefix_date(F.col("day")))).lower()
