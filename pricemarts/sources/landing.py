@@ -52,7 +52,7 @@ def csv_lines(bars: DataFrame, flags: DataFrame, stem: Column | None = None) ->
     rows = (bars.join(flags.select("fetch_id", "has_adj_close"), "fetch_id").withColumn("file_name", name)
             .withColumn("lacks_volume", F.max(F.col("volume").isNull()).over(Window.partitionBy("file_name"))))
     volume = F.when(F.col("lacks_volume"), plain_decimal(F.col("volume"))).otherwise(whole_number(F.col("volume")))
-    head = [F.date_format("date", "yyyy-MM-dd")] + [_cell(plain_decimal(F.col(c))) for c in PRICE_FIELDS]
+    head = [F.col("date").cast("string")] + [_cell(plain_decimal(F.col(c))) for c in PRICE_FIELDS]
     tail = [_cell(volume), _cell(F.col("ticker"))]
     line = F.when(F.col("has_adj_close"),
                   F.concat_ws(",", *head, _cell(plain_decimal(F.col("adjusted_close"))), *tail)) \
@@ -156,7 +156,7 @@ def ticker_series(bars: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("date", "close", "volume"))).alias("rows"))
     return grouped.select(
         "ticker",
-        F.transform("rows", lambda r: F.date_format(r["date"], "yyyy-MM-dd")).alias("dates"),
+        F.transform("rows", lambda r: r["date"].cast("string")).alias("dates"),
         F.transform("rows", lambda r: r["close"]).alias("close"),
         F.transform("rows", lambda r: F.coalesce(r["volume"].cast("long"), F.lit(0).cast("long"))).alias("volume"))
 

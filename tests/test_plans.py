@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricemarts.functions.dates import csv_date, iso_prefix_date
+from pricemarts.functions.text import plain_decimal
 from pricemarts.plans import marts as M
 from pricemarts.plans import reports as R
 
@@ -73,6 +74,11 @@ def test_leaderboard_shuffles_first_closes_and_no_history(spark, sf001):
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, M.latest_rows(M.mart_performance_comparison(fact)).collect()))
 
 
+def test_prices_are_made_text_once_a_value(spark):
+    text = plan(spark.range(1).select(plain_decimal(F.rand(1))))
+    assert text.count("decimal(38,4)") == 1
+
+
 def test_vendor_days_are_cast_without_a_date_pattern(spark):
     days = spark.createDataFrame([("2024-02-29 00:00:00-05:00",), ("2024-02-30",), ("0000-00-00",), ("2024-2-01",), (None,)], "day string")
     for parse in (iso_prefix_date, csv_date):
