@@ -84,3 +84,12 @@ def test_vendor_days_are_cast_without_a_date_pattern(spark):
     for parse in (iso_prefix_date, csv_date):
         assert [r[0] and str(r[0]) for r in days.select(parse(F.col("day"))).collect()] == ["2024-02-29", None, None, None, None]
     assert "gettimestamp" not in plan(days.select(iso_prefix_date(F.col("day")))).lower()
+
+
+def test_daily_ranks_compare_doubles_before_long_decimals(make_prices):
+    # The two growths differ by 4e-18, which doubles cannot tell apart.
+    raw = make_prices([("AAA", "2024-01-02", 1, 2, 1, "50000.0001"), ("AAA", "2024-01-03", 1, 2, 1, "50000.0002"),
+                       ("BBB", "2024-01-02", 1, 2, 1, "50000.0000"), ("BBB", "2024-01-03", 1, 2, 1, "50000.0001")])
+    ranked = M.mart_performance_comparison(M.fact_stock_prices(M.stg_stock_prices(raw)))
+    assert {r.ticker: r.rank_on_date for r in ranked.where("date = '2024-01-03'").collect()} == {"AAA": 2, "BBB": 1}
+    assert re.search(r"rank\(_double#\d+, _ratio#\d+\)", plan(ranked))
