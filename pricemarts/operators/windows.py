@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..functions.numeric import rounded_quotient
 from ..schemas import PRICE
 
 
@@ -58,10 +59,17 @@ def trailing_sum_count(prefix: str, n: int) -> tuple[Column, Column]:
     return frame_sum, frame_cnt
 
 
+def with_trailing_totals(df: DataFrame, prefix: str, *sizes: int) -> DataFrame:
+    """Add the sum and non-null count of each trailing frame from running totals, so that each is looked up once a row."""
+    totals = {}
+    for n in sizes:
+        totals[f"{prefix}_sum_{n}"], totals[f"{prefix}_cnt_{n}"] = trailing_sum_count(prefix, n)
+    return df.withColumns(totals)
+
+
 def trailing_mean(prefix: str, n: int, places: int) -> Column:
-    """Exact mean of the non-null values in the trailing n-row frame, rounded."""
-    frame_sum, frame_cnt = trailing_sum_count(prefix, n)
-    return F.when(frame_cnt > 0, F.round(frame_sum / frame_cnt, places))
+    """Exact mean of the non-null values in the trailing n-row frame, rounded, from ``with_trailing_totals``."""
+    return rounded_quotient(F.col(f"{prefix}_sum_{n}"), F.col(f"{prefix}_cnt_{n}"), places)
 
 
 def previous(col: str, order=SERIES_ORDER) -> Column:
@@ -77,9 +85,9 @@ def moving_averages(fact: DataFrame, sizes: tuple[int, ...] = (7, 30, 90),
                     warmup: int = 30) -> DataFrame:
     """Simple moving averages of close over each size, plus the warm-up row count."""
     base = with_running_totals(fact.select("date", "ticker", "close"), "close", "c")
-    out = base.select(
+    out = with_trailing_totals(base, "c", *dict.fromkeys([*sizes, warmup])).select(
         "date", "ticker", "close",
         *[trailing_mean("c", n, 4).cast(PRICE).alias(f"sma_{n}d") for n in sizes],
-        trailing_sum_count("c", warmup)[1].cast("long").alias(f"window_{warmup}d_rows"),
+        F.col(f"c_cnt_{warmup}").cast("long").alias(f"window_{warmup}d_rows"),
     )
     return out
